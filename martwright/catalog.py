@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,9 +34,16 @@ _MODULES = (
     streams,
 )
 
+
+def public_functions(module: ModuleType) -> dict[str, Callable]:
+    """The functions that a module itself defines and does not keep private, in their order."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
 QUERIES: dict[str, Query] = {
-    name: function
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
+    name: query for module in _MODULES for name, query in public_functions(module).items()
 }

@@ -21,13 +21,14 @@ from martwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# One task fits at most this many centres. Two levels give 65,536, or 100 MB at 384 values.
-CENTRES_PER_TASK = 256
-MAX_CENTRES = CENTRES_PER_TASK**2
+# At 384 values, this many centres take 100 MB.
+MAX_CENTRES = 65_536
+CENTRES_PER_TASK = 128
 
 _SAMPLE_PER_CENTRE = 100
+_SEEDING_PER_CENTRE = 40
 _SEED_TRIALS = 16
-_LOCAL_PASSES = 25
+_LOCAL_PASSES = 15
 _MAX_PASSES = 200
 _SCORES_AT_ONCE = 2**23
 
@@ -43,7 +44,7 @@ def sampled_centres(entries: DataFrame, count: int, per_task: int = CENTRES_PER_
     if count <= per_task:
         return _fit_parts(sample.selectExpr("*", "'all' AS part", f"{count} AS share"))
 
-    coarse = sampled_centres(entries, min(per_task, 32 * count // per_task), per_task)
+    coarse = sampled_centres(entries, max(per_task // 2, count // 16), per_task)
     divided = materialize(sample.withColumn("coarse", nearest_cells(coarse, 1)[0]))
     shares = (
         divided.groupBy("coarse")
@@ -52,7 +53,7 @@ def sampled_centres(entries: DataFrame, count: int, per_task: int = CENTRES_PER_
     )
     # There is one share per coarse centre. A part too large for one task is cut at random.
     parts = divided.join(F.broadcast(shares), "coarse").selectExpr(
-        "id", "vector", "array(coarse, pmod(hash(id), cuts)) AS part", "ceil(wanted / cuts) AS share"
+        "*", "array(coarse, pmod(hash(id), cuts)) AS part", "ceil(wanted / cuts) AS share"
     )
     return _fit_parts(parts)
 
@@ -122,20 +123,20 @@ def _fit_parts(sample: DataFrame) -> np.ndarray:
     """Fit each ``part`` of a sample with its ``share`` of centres."""
 
     def fit(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("id")
+        rows = rows.sort_by([("shuffled", "ascending"), ("id", "ascending")])
         centres = _k_means(to_matrix(rows["vector"]), rows["share"][0].as_py())
         # The centres borrow ids from their part, which puts them in a repeatable order.
         return pa.table({"id": rows["id"][: len(centres)], "vector": from_matrix(centres)})
 
     schema = sample.select("id", "vector").schema.toNullable()
-    fitted = sample.groupBy("part").applyInArrow(fit, schema).toArrow()
-    return to_matrix(fitted.sort_by("id")["vector"])
+    parts = sample.withColumn("shuffled", F.hash("id")).groupBy("part")
+    return to_matrix(parts.applyInArrow(fit, schema).toArrow().sort_by("id")["vector"])
 
 
 def _k_means(vectors: np.ndarray, count: int) -> np.ndarray:
-    """At most ``count`` centres of a sample that fits in memory."""
+    """At most ``count`` centres of a shuffled sample that fits in memory."""
     vectors = vectors.astype(np.float64)
-    centres = _seeds(vectors, count)
+    centres = _seeds(vectors[: count * _SEEDING_PER_CENTRE], count)
     for _ in range(_LOCAL_PASSES):
         sizes, sums = _cell_sums(vectors, _nearest(vectors, centres), len(centres))
         previous, centres = centres, sums[sizes > 0] / sizes[sizes > 0, None]
@@ -160,8 +161,8 @@ def _seeds(vectors: np.ndarray, count: int) -> np.ndarray:
 
 
 def _cell_sums(vectors: np.ndarray, cells: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    members = (cells == np.arange(count)[:, None]).astype(np.float64)
-    return members.sum(axis=1), members @ vectors
+    sums = [vectors[cells == cell].sum(axis=0) for cell in range(count)]
+    return np.bincount(cells, minlength=count), np.stack(sums)
 
 
 def _cell_means(

@@ -44,7 +44,7 @@ def advance_history(
     is_open = F.isnotnull("_old") & F.isnull("valid_to")
     is_newer = F.coalesce(changed_at > F.col("_old")[updated_at], F.lit(False))
     opens = in_source & (~is_open | is_newer)
-    opens_at = F.greatest(changed_at.cast("timestamp_ntz"), valid_from, valid_to)
+    opens_at = F.greatest(changed_at.cast("timestamp_ntz"), F.coalesce(valid_to, valid_from))
     never = F.lit(None).cast("timestamp_ntz")
     closes_at = F.coalesce(
         valid_to,

@@ -254,8 +254,8 @@ CHURN_NEAREST_INTERSECTION = f"""
     sites AS (FROM {well_formed("turning_movement")} WHERE intid IS NOT NULL AND {_ON_THE_MAP}),
     near AS (
         SELECT points.*, intid, 2 * 6371000 * asin(sqrt(least(1,
-                   sin(radians(latitude - lat) / 2) ** 2 + cos(radians(lat))
-                   * cos(radians(latitude)) * sin(radians(longitude - lon) / 2) ** 2))) AS distance_m
+            sin(radians(latitude - lat) / 2) ** 2 + cos(radians(lat)) * cos(radians(latitude))
+            * sin(radians(longitude - lon) / 2) ** 2))) AS distance_m
         FROM points JOIN sites ON latitude BETWEEN lat - 0.02 AND lat + 0.02
         WHERE distance_m <= 2000
         QUALIFY row_number() OVER (
@@ -282,7 +282,8 @@ FIRST_RENEWALS = f"""
     FROM ({STG_CUSTOMER})"""
 
 BOUNDED_AGES = f"""
-    SELECT individual_id, if(age_in_years IS NULL, NULL, least(100, greatest(0, age_in_years))) AS age
+    SELECT individual_id,
+           if(age_in_years IS NULL, NULL, least(100, greatest(0, age_in_years))) AS age
     FROM ({STG_CUSTOMER})"""
 
 REFRESHED_TERMINATIONS = "FROM termination_staging"

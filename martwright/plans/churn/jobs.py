@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 
 from martwright.operators.checks import NotNull
@@ -16,7 +16,6 @@ from martwright.plans.churn.marts import FACT_KEY
 from martwright.plans.churn.staging import RAW_FEEDS, Staged
 from martwright.plans.feeds.jobs import reload_feed
 from martwright.reporting import report
-from martwright.scratch import cached
 from martwright.session import run_together
 from martwright.sinks.audits import run_checks
 from martwright.sinks.loads import incremental_load, replace_by_key
@@ -122,13 +121,12 @@ def merge_arrivals(warehouse: Warehouse, staged: Staged, arrivals: DataFrame) ->
 
 def train_propensity(warehouse: Warehouse, extract: DataFrame) -> None:
     """Fit the churn model on the wide extract and store it."""
-    with cached(propensity.labelled_people(extract)) as people:
-        warehouse.save_model(PROPENSITY_MODEL, propensity.train(people))
+    warehouse.save_model(PROPENSITY_MODEL, propensity.train(propensity.labelled_people(extract)))
 
 
 def score_propensity(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
     """Publish everyone's score under the stored model, and log its quality on held-out people."""
-    model = warehouse.load_model(PROPENSITY_MODEL, LogisticRegressionModel)
+    model = warehouse.load_model(PROPENSITY_MODEL, GeneralizedLinearRegressionModel)
     scores = propensity.score(model, propensity.labelled_people(extract))
     stored = warehouse.publish("analytics.churn_propensity", scores)
     report("churn model quality", propensity.quality(stored))

@@ -5,15 +5,15 @@ It never sees ids or the suspension date, which gives the label away.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.numbers import clamp, finite
 from martwright.operators.frames import stack
 from martwright.plans.churn.marts import TENURE_BANDS
+from martwright.scratch import cached
 
 # Amounts, each with the range that is plausible for it. They enter on a log scale from -1 to 1.
 AMOUNTS = {
@@ -28,8 +28,8 @@ CATEGORIES = ["marital_status", "home_market_value", "state", "county"]
 
 HELD_OUT_EVERY = 5
 
-_HASHED_FEATURES = 2**12
-_PENALTY = 10.0
+_CATEGORY_SLOTS = 256
+_PENALTY = 20.0
 
 
 def labelled_people(extract: DataFrame) -> DataFrame:
@@ -41,25 +41,25 @@ def labelled_people(extract: DataFrame) -> DataFrame:
     return people.where("n_rows = 1").drop("n_rows").withColumn("held_out", held_out)
 
 
-def train(people: DataFrame) -> LogisticRegressionModel:
-    """Fit on the people who are not held out and have a label of 0 or 1.
+def train(people: DataFrame) -> GeneralizedLinearRegressionModel:
+    """Fit on the people who are not held out and have a label of 0 or 1, in a handful of passes.
 
     One blank example of each label acts as a prior, so a model exists even if a label never
     occurs. The penalty is fixed in total and so fades as the examples grow in number.
     """
     prior = people.sparkSession.range(0, 2, numPartitions=1).selectExpr("double(id) AS churn")
-    examples = stack([people.where("NOT held_out AND churn IN (0, 1)"), prior])
-    learner = LogisticRegression(
-        labelCol="churn", regParam=_PENALTY / examples.count(), standardization=False, maxIter=50
-    )
-    return learner.fit(_with_features(examples))
+    labelled = stack([people.where("NOT held_out AND churn IN (0, 1)"), prior])
+    with cached(_with_features(labelled).select("features", "churn")) as examples:
+        learner = GeneralizedLinearRegression(
+            family="binomial", labelCol="churn", regParam=_PENALTY / examples.count(), tol=1e-4
+        )
+        return learner.fit(examples)
 
 
-def score(model: LogisticRegressionModel, people: DataFrame) -> DataFrame:
+def score(model: GeneralizedLinearRegressionModel, people: DataFrame) -> DataFrame:
     """Everyone's ``probability`` of leaving, also where inputs or the label are missing."""
-    chance = vector_to_array(F.col("probability"))[1].alias("probability")
     scored = model.transform(_with_features(people))
-    return scored.select("individual_id", "held_out", "churn", chance)
+    return scored.selectExpr("individual_id", "held_out", "churn", "prediction AS probability")
 
 
 def quality(scores: DataFrame) -> DataFrame:
@@ -82,13 +82,16 @@ def quality(scores: DataFrame) -> DataFrame:
 
 
 def _with_features(people: DataFrame) -> DataFrame:
-    """Hash all inputs into one vector. A missing input adds nothing, which stands for average."""
-    inputs = {"tenure_band": TENURE_BANDS.label("days_tenure")}
+    """Add the vector ``features``. A missing number counts as 0, the middle of its range."""
+    numbers = {}
     for name, (low, high) in AMOUNTS.items():
-        inputs[f"log_{name}"] = 2 * F.log(high / low, clamp(finite(name), low, high) / low) - 1
+        place = F.log(high / low, clamp(finite(name), low, high) / low)
+        numbers[f"log_{name}"] = F.zeroifnull(2 * place - 1)
     for name in FLAGS:
-        inputs[f"is_{name}"] = F.expr(f"CASE {name} WHEN 1 THEN 1D WHEN 0 THEN -1D END")
+        numbers[f"is_{name}"] = F.expr(f"CASE {name} WHEN 1 THEN 1 WHEN 0 THEN -1 ELSE 0 END")
+    inputs = people.withColumns(numbers | {"tenure_band": TENURE_BANDS.label("days_tenure")})
     hasher = FeatureHasher(
-        inputCols=[*inputs, *CATEGORIES], outputCol="features", numFeatures=_HASHED_FEATURES
+        inputCols=[*CATEGORIES, "tenure_band"], outputCol="categories", numFeatures=_CATEGORY_SLOTS
     )
-    return hasher.transform(people.withColumns(inputs))
+    assembler = VectorAssembler(inputCols=[*numbers, "categories"], outputCol="features")
+    return assembler.transform(hasher.transform(inputs))

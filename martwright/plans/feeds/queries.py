@@ -10,23 +10,18 @@ from pyspark.sql import functions as F
 from martwright.operators.frames import spread, stack, stack_labelled
 from martwright.plans.feeds import jobs
 from martwright.scratch import cached
-from martwright.session import run_together
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources import csv_feeds
 from martwright.sources.landing import land_files, table_lines
 from martwright.sources.schemas import FEEDS
 from martwright.sources.tables import read_source
-from martwright.streaming.feeds import load_whole_files
-
-SESSION_FEEDS = ("user_session_channel", "session_timestamp")
+from martwright.streaming.feeds import SESSION_FEEDS, load_session_files, load_whole_files
 
 
 def session_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both raw session tables, loaded from landed files; a file with a bad record is refused."""
-    warehouse = Warehouse.temporary(spark)
     landing = land_files(_lines(spark, data_dir), SESSION_FEEDS)
-    loads = [partial(load_whole_files, warehouse, landing, feed) for feed in SESSION_FEEDS]
-    return stack_labelled("feed", dict(zip(SESSION_FEEDS, run_together(spark, *loads))))
+    return load_session_files(Warehouse.temporary(spark), landing)
 
 
 def reloaded_session_times(spark: SparkSession, data_dir: str) -> DataFrame:

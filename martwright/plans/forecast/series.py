@@ -78,6 +78,6 @@ def timeline(
     Forecast rows show their symbol without double quotes. ``series`` keeps the label unchanged,
     so that they can still be joined to their bars.
     """
-    predicted = forecasts.withColumnRenamed("ts", "date").withColumn("symbol", strip_quotes("series"))
-    rows = stack([actuals(bars), predicted])
+    predicted = forecasts.withColumnRenamed("ts", "date")
+    rows = stack([actuals(bars), predicted.withColumn("symbol", strip_quotes("series"))])
     return rows if symbols is None else rows.where(F.col("symbol").isin(*symbols))

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.evaluation import once
 from martwright.plans.forecast.series import MIN_POINTS, points
+from martwright.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 ALPHAS = tuple(step / 20 for step in range(1, 21))
 
@@ -19,8 +23,14 @@ _TIE = 1e-9
 def tune(observed: DataFrame, alphas: Sequence[float] = ALPHAS) -> DataFrame:
     """Each series' best ``alpha`` by one-step squared error, with its ``forecast`` and ``rmse``.
 
-    Every alpha is folded over the series' whole history, which the calendar bounds.
+    The recursion runs over each series' whole history, which the calendar bounds. Spark would
+    interpret it step by step; NumPy advances all series and alphas of a batch together.
     """
+
+    @F.arrow_udf("alpha double, level double, errors double")
+    def best_run(histories: pa.Array) -> pa.Array:
+        return _best_runs(histories, np.sort(alphas).astype(np.float64))
+
     histories = (
         points(observed)
         .groupBy("series")
@@ -29,27 +39,29 @@ def tune(observed: DataFrame, alphas: Sequence[float] = ALPHAS) -> DataFrame:
             F.expr("sort_array(collect_list(struct(ts, value))).value AS history"),
         )
         .where(F.col("n_points") >= MIN_POINTS)
-        .withColumn("alphas", F.lit(sorted(map(float, alphas))))
     )
-    trials = F.expr("""
-        transform(alphas, alpha -> aggregate(
-            history,
-            struct(history[0] AS level, 0D AS errors),
-            (run, value) -> struct(
-                run.level + alpha * (value - run.level) AS level,
-                run.errors + (value - run.level) * (value - run.level) AS errors),
-            run -> struct(alpha AS alpha, run.level AS level, run.errors AS errors)))""")
-    best = F.expr(
-        f"filter(trials, trial -> trial.errors <= array_min(trials.errors) * (1 + {_TIE}))[0]"
+    return histories.withColumn("best", best_run("history")).selectExpr(
+        "series",
+        "n_points",
+        "best.alpha",
+        "best.level AS forecast",
+        "sqrt(best.errors / (n_points - 1)) AS rmse",
     )
-    return (
-        histories.select("series", "n_points", once(trials).alias("trials"))
-        .withColumn("best", best)
-        .selectExpr(
-            "series",
-            "n_points",
-            "best.alpha",
-            "best.level AS forecast",
-            "sqrt(best.errors / (n_points - 1)) AS rmse",
-        )
+
+
+def _best_runs(histories: pa.Array, alphas: np.ndarray) -> pa.Array:
+    values, lengths = histories.flatten().to_numpy(), histories.value_lengths().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    levels = np.repeat(values[starts, None], len(alphas), axis=1)
+    errors = np.zeros_like(levels)
+    for step in range(1, lengths.max()):
+        running = np.flatnonzero(lengths > step)
+        error = values[starts[running] + step, None] - levels[running]
+        levels[running] += alphas * error
+        errors[running] += error * error
+
+    winners = (errors <= errors.min(axis=1, keepdims=True) * (1 + _TIE)).argmax(axis=1)
+    best = np.arange(len(histories)), winners
+    return pa.StructArray.from_arrays(
+        [alphas[winners], levels[best], errors[best]], ["alpha", "level", "errors"]
     )

@@ -157,7 +157,9 @@ def paired_closes(quoted: DataFrame, delivered: DataFrame, how: str = "left") ->
     )
 
 
-def reconcile_sources(quoted: DataFrame, delivered: DataFrame, tolerance: float = 1e-5) -> DataFrame:
+def reconcile_sources(
+    quoted: DataFrame, delivered: DataFrame, tolerance: float = 1e-5
+) -> DataFrame:
     """Per symbol, how many quoted days the second vendor lacks, contradicts or confirms."""
     difference = F.expr("abs(quoted_close - delivered_close)")
     days = paired_closes(quoted, delivered).withColumn("difference", difference)

@@ -20,7 +20,6 @@ from martwright.sources.tables import read_source
 
 BAR_KEY = ["symbol", "date"]
 PRICES = ["open", "high", "low", "close"]
-BAR_COLUMNS = [*BAR_KEY, *PRICES, "volume"]
 BAR_SCHEMA = (
     "symbol string not null, date date not null, "
     "open double, high double, low double, close double, volume bigint"

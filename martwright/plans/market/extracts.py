@@ -81,7 +81,10 @@ def warmed_up_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def intraday_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's distance from open to close, its range and its midpoint."""
     return read_bars(spark, data_dir).selectExpr(
-        *BAR_KEY, "abs(close - open) AS move", "high - low AS spread", "(high + low) / 2 AS midpoint"
+        *BAR_KEY,
+        "abs(close - open) AS move",
+        "high - low AS spread",
+        "(high + low) / 2 AS midpoint",
     )
 
 

@@ -96,7 +96,8 @@ def export_stock_input(
 ) -> DataFrame:
     """Drop and rewrite the database table ``stock_input`` with the keyed trailing bars."""
     rows = price_bars.with_key(price_bars.trailing_bars(deliveries, as_of, days, symbols))
-    database.replace_table("stock_input", rows, "symbol_date_key varchar(4000), symbol varchar(4000)")
+    text_types = "symbol_date_key varchar(4000), symbol varchar(4000)"
+    database.replace_table("stock_input", rows, text_types)
     return database.read_table(
         deliveries.sparkSession, "stock_input", "date", as_of - timedelta(days), as_of
     )

@@ -13,6 +13,7 @@ from martwright.operators.keys import compare_counts
 from martwright.plans.forecast import jobs as forecast_jobs
 from martwright.plans.market import analysis, bars, indicators, jobs
 from martwright.plans.market.bars import read_bars, read_quotes
+from martwright.scratch import cached
 from martwright.sinks.database import Database
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.tables import read_source
@@ -59,7 +60,8 @@ def stock_input_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_indicators_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published and tested table of moving averages, trend, RSI and daily return."""
-    return jobs.build_indicators(Warehouse.temporary(spark), read_bars(spark, data_dir)).drop("date")
+    stored = jobs.build_indicators(Warehouse.temporary(spark), read_bars(spark, data_dir))
+    return stored.drop("date")
 
 
 def stock_indicators_dated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,12 +71,13 @@ def stock_indicators_dated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_analytics_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published analytics table, with last week's forecasts beside the closes that followed."""
-    warehouse, current = Warehouse.temporary(spark), read_bars(spark, data_dir)
-    known = current.where(F.col("date") <= FORECAST_MADE_ON)
-    forecast_jobs.train(warehouse, known)
-    forecast_jobs.predict(warehouse, after=F.lit(FORECAST_MADE_ON))
-    forecast_jobs.publish_timeline(warehouse, known)
-    return jobs.build_analytics(warehouse, current)
+    warehouse = Warehouse.temporary(spark)
+    with cached(read_bars(spark, data_dir).select("symbol", "date", "close")) as current:
+        known = current.where(F.col("date") <= FORECAST_MADE_ON)
+        forecast_jobs.train(warehouse, known)
+        forecast_jobs.predict(warehouse, after=F.lit(FORECAST_MADE_ON))
+        forecast_jobs.publish_timeline(warehouse, known)
+        return jobs.build_analytics(warehouse, current)
 
 
 def stock_indicators_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

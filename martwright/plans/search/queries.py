@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +10,9 @@ from martwright.operators.frames import spread
 from martwright.operators.similarity import exact_top_k
 from martwright.plans.search import articles, jobs
 from martwright.plans.search.cell_index import CellIndex
-from martwright.plans.search.encoders import hashed_encoder, model_encoder, word_encoder
+from martwright.plans.search.encoders import hashed_encoder, word_encoder
 from martwright.plans.search.index import VectorIndex
-from martwright.plans.search.sentence_model import MODEL_SETTING, SentenceModel
+from martwright.plans.search.sentence_model import MODEL_SETTING, sentence_encoder
 from martwright.reporting import log
 from martwright.scratch import materialize, scratch_folder
 from martwright.sinks.csv_files import export_csv
@@ -76,7 +74,7 @@ def embed_text_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     texts = spread(_texts(spark, data_dir))
     if folder := spark.conf.get(MODEL_SETTING, None):
-        encoder = model_encoder(partial(SentenceModel, folder))
+        encoder = sentence_encoder(folder)
     else:
         log.warning("%s is not set; encoding with learned word weights instead", MODEL_SETTING)
         encoder = jobs.train_word_encoder(Warehouse.temporary(spark), texts)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 
 from martwright.functions.vectors import unit_rows
+from martwright.plans.search.encoders import Encoder, model_encoder
 from martwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -61,3 +63,8 @@ class SentenceModel:
         }
         inputs = {needed.name: known[needed.name] for needed in self._network.get_inputs()}
         return (self._network.run(None, inputs)[0] * present[:, :, None]).sum(axis=1)
+
+
+def sentence_encoder(folder: str) -> Encoder:
+    """The encoder of the sentence model in a folder."""
+    return model_encoder(partial(SentenceModel, folder))

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.ordering import top_rows
+from martwright.sources.tables import read_source
 
 SUMMARY_COLUMNS = ["userid", "sessionid", "channel", "ts"]
 
 
+def read_sessions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The channel rows and the time rows in a folder of raw tables."""
+    channels = read_source(spark, data_dir, "user_session_channel")
+    return channels, read_source(spark, data_dir, "session_timestamp")
+
+
 def clean_channels(channels: DataFrame) -> DataFrame:
     """The channel rows that name a session."""
     return channels.where("sessionid IS NOT NULL").select("userid", "sessionid", "channel")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright.operators.column_rules import violation
 from martwright.operators.frames import stack_labelled
 from martwright.plans.sessions import analysis, jobs, models
+from martwright.plans.sessions.models import read_sessions
 from martwright.sinks.audits import CheckError
 from martwright.sinks.loads import incremental_load, take_snapshot
 from martwright.sinks.warehouse import Warehouse
@@ -33,12 +34,12 @@ def session_timestamp_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session summary as one lazy query, with nothing stored."""
-    return models.session_summary(*_both(spark, data_dir))
+    return models.session_summary(*read_sessions(spark, data_dir))
 
 
 def joined_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The session summary including the rows whose time is null."""
-    return models.session_summary(*_both(spark, data_dir), require_ts=False)
+    return models.session_summary(*read_sessions(spark, data_dir), require_ts=False)
 
 
 def all_channel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,13 +61,13 @@ def busiest_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_summary_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published and tested session summary."""
-    return jobs.build_summary(Warehouse.temporary(spark), *_both(spark, data_dir))
+    return jobs.build_summary(Warehouse.temporary(spark), *read_sessions(spark, data_dir))
 
 
 def audited_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary of the unambiguous sessions, published behind the duplicate checks."""
     warehouse = Warehouse.temporary(spark)
-    jobs.publish_summary(warehouse, models.unambiguous_summary(*_both(spark, data_dir)))
+    jobs.publish_summary(warehouse, models.unambiguous_summary(*read_sessions(spark, data_dir)))
     return warehouse.read(jobs.SUMMARY)
 
 
@@ -74,7 +75,7 @@ def session_summary_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the duplicate checks make of the screened summary, and then of the raw one."""
     warehouse = Warehouse.temporary(spark)
     summaries = {
-        "screened": models.unambiguous_summary(*_both(spark, data_dir)),
+        "screened": models.unambiguous_summary(*read_sessions(spark, data_dir)),
         "raw": joined_sessions(spark, data_dir),
     }
     outcomes = {name: _try_publishing(warehouse, rows) for name, rows in summaries.items()}
@@ -83,7 +84,7 @@ def session_summary_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_summary_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type-2 history of the session summary after four runs, the last of which sees all rows."""
-    warehouse, sources = Warehouse.temporary(spark), _both(spark, data_dir)
+    warehouse, sources = Warehouse.temporary(spark), read_sessions(spark, data_dir)
     for run_on, cutoff in zip(RUNS, [*RUNS[:-1], None]):
         seen = (loaded_before(source, cutoff) for source in sources)
         history = jobs.snapshot_summary(warehouse, *seen, run_at=run_on)
@@ -119,27 +120,27 @@ def direct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active users and sessions per week, by channel and overall."""
-    return analysis.weekly_active_users(*_both(spark, data_dir))
+    return analysis.weekly_active_users(*read_sessions(spark, data_dir))
 
 
 def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each week's new users that is active in each later week."""
-    return analysis.cohort_retention(*_both(spark, data_dir))
+    return analysis.cohort_retention(*read_sessions(spark, data_dir))
 
 
 def rolling_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated daily, 7-day and 30-day active users."""
-    return analysis.rolling_active_users(*_both(spark, data_dir))
+    return analysis.rolling_active_users(*read_sessions(spark, data_dir))
 
 
 def user_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's first, last and most used channel."""
-    return analysis.channel_attribution(models.first_sessions(*_both(spark, data_dir)))
+    return analysis.channel_attribution(models.first_sessions(*read_sessions(spark, data_dir)))
 
 
 def channel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How users move between channels from one session to the next."""
-    return analysis.channel_transitions(models.first_sessions(*_both(spark, data_dir)))
+    return analysis.channel_transitions(models.first_sessions(*read_sessions(spark, data_dir)))
 
 
 def _channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,10 +151,6 @@ def _times(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "session_timestamp")
 
 
-def _both(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return _channels(spark, data_dir), _times(spark, data_dir)
-
-
 def _try_publishing(warehouse: Warehouse, summary: DataFrame) -> DataFrame:
     """One row on an attempt to publish: what was staged, the verdict, and the table afterwards."""
     try:

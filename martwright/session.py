@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 
 # Joins leave hot keys to adaptive execution. Unless forced, it declines to split a skewed
 # partition when the next join uses the same key, which is the usual shape of the marts.
-SKEW_SETTINGS = {
+_ADAPTIVE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -32,24 +32,25 @@ def build_session(
         "spark.ui.enabled": "false",
         # Recording the Python call site of every column expression slows plan building a lot.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A job's batches repeat more generated classes than the default cache of 100 holds.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
-    spark = builder.config(map={**own, **(settings or {})}).getOrCreate()
-    apply_defaults(spark, SKEW_SETTINGS)
-    return spark
+    return prepare(builder.config(map={**own, **(settings or {})}).getOrCreate())
 
 
-def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply the settings that the session's owner has not chosen, and return their names."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
+def prepare(spark: SparkSession) -> SparkSession:
+    """Give any session the settings that the jobs count on, unless its owner chose otherwise."""
+    # By default, listing many small folders starts one task for each of them.
+    listing_tasks = str(max(spark.sparkContext.defaultParallelism, 16))
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
+    _apply_defaults(spark, _ADAPTIVE_SETTINGS | listing)
+    return spark
 
 
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply default settings for the length of a ``with`` block."""
-    applied = apply_defaults(spark, settings)
+    applied = _apply_defaults(spark, settings)
     try:
         yield
     finally:
@@ -70,3 +71,11 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session's owner has not chosen, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

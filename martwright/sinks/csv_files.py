@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
@@ -11,7 +13,6 @@ _DIALECT = {
     "header": True,
     "escape": '"',
     "multiLine": True,
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -24,7 +25,7 @@ def export_csv(rows: DataFrame, path: str) -> None:
     """Write rows to a new folder as CSV files with a header. Nested values become JSON text."""
     as_json = {field.name: F.to_json(field.name) for field in _nested(rows.schema)}
     writer = rows.withColumns(as_json).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
-    writer.options(**_DIALECT).csv(path)
+    writer.options(**_DIALECT).csv(path, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -32,7 +33,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
     Nested columns of the schema are parsed as JSON; cell text is never evaluated as code.
     """
-    reader = spark.read.options(**_DIALECT)
+    # An empty cell is null whatever the marker; the default marker would also swallow "".
+    reader = spark.read.options(**_DIALECT, nullValue=uuid4().hex)
     if schema is None:
         return reader.csv(path, inferSchema=True)
     nested = _nested(schema)

@@ -13,7 +13,7 @@ from martwright.operators.frames import stack
 from martwright.operators.history import HISTORY_COLUMNS, advance_history
 from martwright.operators.ordering import newest_rows
 from martwright.scratch import cached
-from martwright.sinks.table import Table
+from martwright.sinks.table import Partitioning, Table
 
 _LATEST_VERSIONS = {1}
 
@@ -75,6 +75,6 @@ def take_snapshot(
     added to the other and never read or written again.
     """
     schema = StructType([*source.schema.toNullable(), *StructType.fromDDL(HISTORY_COLUMNS)])
-    table.create(schema, partition_by="int(is_latest)")
+    table.create(schema, Partitioning("int(is_latest)", gather=False))
     versions = advance_history(table.read(_LATEST_VERSIONS), source, keys, updated_at, deleted_at)
     return table.overwrite(versions, _LATEST_VERSIONS)

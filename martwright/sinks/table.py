@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,24 +28,46 @@ class MissingTableError(LookupError):
     """The table has not been created yet."""
 
 
-def by_month(column: str) -> str:
+class Partitioning(NamedTuple):
+    """A SQL expression with a modest number of whole-number values, which divides a table.
+
+    With ``gather``, writes shuffle each partition into few files, yet split a large one over
+    tasks. That is not worth it for only two or three partitions.
+    """
+
+    expression: str
+    gather: bool = True
+
+
+def by_month(column: str) -> Partitioning:
     """Partition by a date's month, so that a load of recent days rewrites only recent months."""
-    return f"coalesce(year(`{column}`) * 100 + month(`{column}`), 0)"
+    return Partitioning(f"coalesce(year(`{column}`) * 100 + month(`{column}`), 0)")
 
 
-def by_hash(column: str, buckets: int) -> str:
+def by_quarter(column: str) -> Partitioning:
+    """Partition by a date's quarter, for tables whose loads each reach back several months."""
+    return Partitioning(f"coalesce(year(`{column}`) * 10 + quarter(`{column}`), 0)")
+
+
+def by_hash(column: str, buckets: int) -> Partitioning:
     """Partition by a key's hash, so that a load of a few keys rewrites only their buckets."""
-    return f"pmod(xxhash64(`{column}`), {buckets})"
+    return Partitioning(f"pmod(xxhash64(`{column}`), {buckets})")
 
 
 @dataclass(frozen=True)
 class _Version:
     schema: dict[str, Any]
-    partition_by: str | None = None
+    partition_by: Partitioning | None = None
     properties: dict[str, Any] = field(default_factory=dict)
     folders: dict[str, int] = field(default_factory=dict)
     last_load: str | None = None
 
+    @classmethod
+    def from_json(cls, text: str) -> _Version:
+        stored = json.loads(text)
+        partition_by = stored.pop("partition_by")
+        return cls(partition_by=partition_by and Partitioning(*partition_by), **stored)
+
     @property
     def columns(self) -> StructType:
         return StructType.fromJson(self.schema)
@@ -70,14 +92,13 @@ class Table:
     def create(
         self,
         schema: StructType | str,
-        partition_by: str | None = None,
+        partition_by: Partitioning | None = None,
         properties: Mapping[str, Any] | None = None,
         reset: bool = False,
     ) -> Table:
         """Create the table empty if it is absent, or in any case with ``reset``.
 
-        Later writes must obey the schema's column rules. ``partition_by`` is a SQL expression
-        with a modest number of whole-number values, such as :func:`by_month`.
+        Later writes must obey the schema's column rules.
         """
         if reset or not self.exists():
             columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -89,11 +110,12 @@ class Table:
         return self._rows(self._current(), partitions)
 
     def partitions_of(self, rows: DataFrame) -> set[int] | None:
-        """The partitions that rows belong to; None, meaning everything, if there are none."""
+        """The partitions that rows belong to; None, meaning everything, in an undivided table."""
         partition_by = self._current().partition_by
         if partition_by is None:
             return None
-        return {number for (number,) in rows.selectExpr(partition_by).distinct().collect()}
+        numbers = rows.selectExpr(partition_by.expression).distinct()
+        return {number for (number,) in numbers.collect()}
 
     def replace(self, rows: DataFrame, audit: Callable[[DataFrame], Any] | None = None) -> Table:
         """Create or replace the table from a query, columns included.
@@ -133,14 +155,15 @@ class Table:
         self._publish(replace(version, folders=version.folders | written))
         return self
 
-    def _write(self, rows: DataFrame, partition_by: str | None) -> dict[str, int]:
+    def _write(self, rows: DataFrame, partition_by: Partitioning | None) -> dict[str, int]:
         """Write rows where no reader looks yet, and return the new folders with their partition."""
         name = f"rows-{uuid4().hex}"
         if partition_by is None:
             rows.write.parquet(self.folder / name)
             return {name: 0}
-        # Rebalancing gathers each partition into few files, yet splits a large one over tasks.
-        placed = rows.withColumn(_PARTITION, F.expr(partition_by)).hint("rebalance", _PARTITION)
+        placed = rows.withColumn(_PARTITION, F.expr(partition_by.expression))
+        if partition_by.gather:
+            placed = placed.hint("rebalance", _PARTITION)
         placed.write.partitionBy(_PARTITION).parquet(self.folder / name)
         parts = self.folder.names(f"{name}/{_PARTITION}=*")
         return {f"{name}/{part}": int(part.partition("=")[2]) for part in parts}
@@ -162,7 +185,7 @@ class Table:
         name = self.folder.last_name("version-*.json")
         if name is None:
             raise MissingTableError(self.folder.path)
-        return _Version(**json.loads(self.folder.read_text(name)))
+        return _Version.from_json(self.folder.read_text(name))
 
     def _publish(self, version: _Version) -> None:
         name = f"version-{self._version_number() + 1:010d}.json"

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martwright.folder import Folder
 from martwright.scratch import scratch_folder
-from martwright.session import SKEW_SETTINGS, apply_defaults
-from martwright.sinks.table import Table, by_hash
+from martwright.session import prepare
+from martwright.sinks.table import Partitioning, Table, by_hash
 
 Model = TypeVar("Model", bound=MLReadable)
 
@@ -25,8 +25,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        apply_defaults(spark, SKEW_SETTINGS)
-        self.spark = spark
+        self.spark = prepare(spark)
         self.folder = Folder(spark, path)
         self.buckets = buckets or spark.sparkContext.defaultParallelism
 
@@ -63,7 +62,7 @@ class Warehouse:
         """Create or replace a table from a query, and return the stored rows."""
         return self.table(name).replace(rows).read()
 
-    def by_key(self, column: str) -> str:
+    def by_key(self, column: str) -> Partitioning:
         """The partitioning for a new table that is updated by ``column``."""
         return by_hash(column, self.buckets)
 

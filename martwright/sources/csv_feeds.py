@@ -95,7 +95,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
     """
     split = lines.select("*", once(F.expr(split_fields("line"))).alias("fields"))
     cells = split.where("line <> ''").selectExpr(
-        "feed", "file_name", "is_header", "size(fields) AS width", "posexplode(fields) AS (at, cell)"
+        "*", "size(fields) AS width", "posexplode(fields) AS (at, cell)"
     )
     place = ["feed", "file_name", "width", "at"]
     tallies = cells.groupBy(*place, F.expr("if(is_header, cell, NULL) AS column_name")).agg(

@@ -7,14 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.session import SKEW_SETTINGS, apply_defaults
+from martwright.session import prepare
 from martwright.sources.schemas import RAW_TABLES
 
 
 def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared schema."""
-    apply_defaults(spark, SKEW_SETTINGS)
-    return spark.read.schema(RAW_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return prepare(spark).read.schema(RAW_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def loaded_between(rows: DataFrame, start: date | None, end: date | None) -> DataFrame:

@@ -6,17 +6,28 @@ Files are remembered by path, refused ones too, so a corrected file must land un
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from martwright.operators.frames import stack_labelled
 from martwright.reporting import log
 from martwright.scratch import cached
+from martwright.session import run_together
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources import csv_feeds
 from martwright.sources.landing import mark_headers, scan_files
 from martwright.sources.schemas import FEEDS, raw_feed_schema
 from martwright.streaming.runner import append_batch, catch_up, stream_reader
 
+SESSION_FEEDS = ("user_session_channel", "session_timestamp")
+
+
+def load_session_files(warehouse: Warehouse, landing: str) -> DataFrame:
+    """Load the sound new files of both session feeds, and return both raw tables as one."""
+    loads = [partial(load_whole_files, warehouse, landing, feed) for feed in SESSION_FEEDS]
+    return stack_labelled("feed", dict(zip(SESSION_FEEDS, run_together(warehouse.spark, *loads))))
+
 
 def load_whole_files(warehouse: Warehouse, landing: str, feed: str) -> DataFrame:
     """Append the new files without any bad record, and list the others with a reason.

@@ -13,7 +13,7 @@ from martwright.plans.market.bars import BAR_KEY, BAR_SCHEMA, clean_deliveries
 from martwright.scratch import cached
 from martwright.session import run_together
 from martwright.sinks.loads import replace_by_key, upsert_newest
-from martwright.sinks.table import by_month
+from martwright.sinks.table import by_month, by_quarter
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.quotes import parse_payloads, quoted_bars
 from martwright.streaming.runner import append_batch, catch_up
@@ -28,7 +28,7 @@ _LATEST_SCHEMA = """
 def ingest_quotes(warehouse: Warehouse, payloads: DataFrame) -> DataFrame:
     """Build price history from a stream of responses; the latest response wins each day."""
     table = warehouse.table("raw.quote_history")
-    table.create(f"{BAR_SCHEMA}, payload_id bigint", by_month("date"))
+    table.create(f"{BAR_SCHEMA}, payload_id bigint", by_quarter("date"))
 
     def ingest(batch: DataFrame, batch_id: str) -> None:
         with cached(parse_payloads(batch)) as parsed:

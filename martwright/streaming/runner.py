@@ -38,20 +38,20 @@ def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> Da
 
 
 def arrivals(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with a raw table's declared schema."""
-    return stream_reader(spark, files_per_batch).schema(RAW_TABLES[name]).parquet(folder)
+    """The Parquet files arriving in ``<inbox>/<name>``, as a stream with that table's schema."""
+    reader = stream_reader(spark, files_per_batch)
+    return reader.schema(RAW_TABLES[name]).parquet(f"{inbox}/{name}")
 
 
 def replay(
     spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """A whole raw table as a stream of several batches in no particular order, for a backfill."""
-    rows, folder = read_source(spark, data_dir, name), f"{scratch_folder(spark, 'replay')}/{name}"
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    files = len(Folder(spark, folder).names("*.parquet"))
-    return arrivals(spark, folder, name, math.ceil(files / batches))
+    rows, inbox = read_source(spark, data_dir, name), Folder(spark, scratch_folder(spark, "inbox"))
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(inbox / name)
+    return arrivals(spark, inbox.path, name, math.ceil(inbox.count(f"{name}/*.parquet") / batches))
 
 
 def catch_up(

@@ -9,6 +9,7 @@ from martwright.functions.dates import hour_start
 from martwright.operators.frames import stack
 from martwright.operators.history import chain_versions
 from martwright.plans.sessions import models
+from martwright.scratch import cached
 from martwright.sinks.loads import replace_by_key
 from martwright.sinks.warehouse import Warehouse
 from martwright.streaming.runner import catch_up
@@ -21,15 +22,27 @@ _HISTORY_SCHEMA = (
 def join_sessions(warehouse: Warehouse, channels: DataFrame, times: DataFrame) -> DataFrame:
     """Join two streams into a summary without duplicates, whichever side arrives first.
 
-    Each side drops its repeats before the join, so every pair is emitted exactly once.
+    The distinct rows of both sides are kept in one append-only table. A batch pairs the rows of
+    its own sessions and appends the pairs of which at least one row is new. A stream-stream join
+    would hold the same rows as state, but could not split a hot session over tasks.
     """
-    summary = models.session_summary(
-        models.clean_channels(channels).distinct(),
-        models.clean_times(models.timed_events(times)).distinct(),
-    )
-    table = warehouse.table("analytics.distinct_sessions").create(summary.schema)
-    catch_up(warehouse, "distinct_sessions", summary, table.append)
-    return table.read()
+    sides = stack([models.clean_channels(channels), models.clean_times(models.timed_events(times))])
+    seen = warehouse.table("raw.distinct_session_rows").create(sides.schema)
+    summary = warehouse.table("analytics.distinct_sessions").create(sides.schema)
+
+    def pair(batch: DataFrame, batch_id: str) -> None:
+        earlier = seen.read().join(batch.select("sessionid").distinct(), "sessionid", "left_semi")
+        rows = stack([earlier.withColumn("stored", F.lit(True)), batch])
+        with cached(rows.groupBy(*sides.columns).agg(F.expr("count(stored) = 0 AS new"))) as known:
+            users = known.where("ts IS NULL").drop("ts")
+            moments = known.where("ts IS NOT NULL").selectExpr("sessionid", "ts", "new AS new_ts")
+            pairs = users.join(moments, "sessionid").where("new OR new_ts")
+            # In this order, a stop between the two appends leaves the rows new for the repeat.
+            summary.append(pairs.select(*sides.columns), batch_id)
+            seen.append(known.where("new").drop("new"), batch_id)
+
+    catch_up(warehouse, "distinct_sessions", sides, pair)
+    return summary.read()
 
 
 def count_hourly(warehouse: Warehouse, times: DataFrame, grace_days: int = 3) -> DataFrame:

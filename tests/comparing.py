@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
 
+from martwright.catalog import QUERIES
 from martwright.sources.schemas import RAW_TABLES
 
 _SPARK_TYPES = {
@@ -19,6 +21,12 @@ _SPARK_TYPES = {
 }
 
 
+def expected_sql(name: str) -> str | None:
+    """The SQL that states what a query returns, if there is any."""
+    package = QUERIES[name].__module__.rpartition(".")[0]
+    return getattr(import_module(f"{package}.expected_sql"), name.upper(), None)
+
+
 def duckdb_over(data_dir: Path | str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with each raw table of a folder under its name."""
     connection = duckdb.connect()

@@ -9,6 +9,7 @@ import pytest
 
 from martwright.session import build_session
 from martwright.sinks.warehouse import Warehouse
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +19,8 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "8g",
+            # Queries this small end before the JVM's optimizing compiler pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
@@ -28,9 +31,27 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample tables at each scale."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    """The sample tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir() -> str:
+    """Sample tables with enough rows to judge a model's accuracy."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """Small tables full of nulls, repeats, boundary values and corrupted text."""
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """All raw tables, without any row."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
 @pytest.fixture

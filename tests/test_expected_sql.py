@@ -1,21 +1,31 @@
-"""Every query whose result SQL can state is compared with that SQL on the sample tables."""
+"""Every query whose result SQL can state is compared with that SQL, on sample and on odd tables."""
 
 from __future__ import annotations
 
-from importlib import import_module
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from martwright.catalog import QUERIES
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, expected_sql
 
 
-def expected_sql(name: str) -> str | None:
-    package = QUERIES[name].__module__.rpartition(".")[0]
-    return getattr(import_module(f"{package}.expected_sql"), name.upper(), None)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir):
+    """The selected comparisons, run side by side: on tiny tables one query leaves cores idle."""
 
+    def compare(name: str, tables: str) -> None:
+        data_dir = {"sample": sample_dir, "odd": odd_dir}[tables]
+        result = QUERIES[name](spark.newSession(), data_dir)
+        assert_matches_sql(result, expected_sql(name), data_dir)
 
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {item.nodeid: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if expected_sql(name)])
-def test_query_matches_its_sql_on_the_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert_matches_sql(QUERIES[name](spark, data_dir), expected_sql(name), data_dir)
+def test_query_matches_its_sql(request, comparisons, name, tables):
+    comparisons[request.node.nodeid].result()
