@@ -17,9 +17,8 @@ from martwright.plans.churn.staging import Staged
 from martwright.plans.forecast import jobs as forecasts
 from martwright.plans.market import jobs as market
 from martwright.plans.market.bars import read_bars
-from martwright.plans.search import articles
+from martwright.plans.search import articles, cell_index
 from martwright.plans.search import jobs as searching
-from martwright.plans.search.cell_index import CellIndex
 from martwright.plans.search.encoders import Encoder, word_encoder
 from martwright.plans.search.index import VectorIndex
 from martwright.plans.search.sentence_model import sentence_encoder
@@ -185,10 +184,16 @@ def search(warehouse: Warehouse, text: str, hits: int = 5, model: str | None = N
 def relate_articles(warehouse: Warehouse, data: str, hits: int = 5) -> None:
     """Rebuild the approximate index, and publish every article's most similar others."""
     entries = articles.embedded_articles(read_source(warehouse.spark, data, "articles"))
-    related = CellIndex(warehouse).build(entries, hits).neighbours(hits)
+    related = cell_index.build(warehouse, entries, hits).neighbours(hits)
     warehouse.publish("search.related_articles", related)
 
 
+def answer_saved_searches(warehouse: Warehouse, data: str, hits: int = 5) -> None:
+    """Publish nearly the best articles for each saved query, from the stored approximate index."""
+    queries = articles.embedded_queries(read_source(warehouse.spark, data, "search_queries"))
+    searching.answer_approximately(warehouse, queries, hits)
+
+
 def audit_sources(warehouse: Warehouse, data: str) -> None:
     """Store the repeated keys, unaccepted values and failed price tests of the raw tables."""
     read = partial(read_source, warehouse.spark, data)
@@ -273,6 +278,12 @@ def sql(
         spark.sql(select).show(truncate=False)
 
 
+def compact(warehouse: Warehouse, table: str) -> None:
+    """Rewrite a table that many small appends have scattered over files."""
+    stored = warehouse.table(table)
+    stored.overwrite(stored.read())
+
+
 def list_unused(warehouse: Warehouse) -> None:
     """Print the folders that no table uses any more, for a retention policy to expire."""
     for name in warehouse.table_names():

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import stack
+from martwright.scratch import materialize
 
 
 def has_key(keys: Sequence[str]) -> Column:
@@ -15,6 +16,15 @@ def has_key(keys: Sequence[str]) -> Column:
     return F.expr(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
 
 
+def key_list(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of some rows, written out for a semi or anti join to a large table.
+
+    Spark splits a hot key only if neither side of the join is an aggregate on that key. It also
+    learns the list's size beforehand, so a short list spares the large table its shuffle.
+    """
+    return materialize(rows.select(*keys).distinct())
+
+
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass rows through, failing the query that reads them if a key is null or repeated.
 
@@ -33,11 +43,11 @@ def merge_rows(
     """The outcome of SQL's MERGE: update every column on a key match, insert otherwise.
 
     The column ``action`` says whether a row was ``updated``, ``inserted`` or ``kept``. Repeated
-    target rows stay repeated, null keys never match, and a repeated source key fails the query.
+    target rows stay repeated, null keys never match, and a repeated source key raises an error.
     A left join and an anti join stand in for a full outer join, whose hot keys Spark cannot split.
     """
     source = source.select(*target.columns)
-    keyed = require_unique(source.where(has_key(keys)), keys)
+    keyed = materialize(require_unique(source.where(has_key(keys)), keys))
     matched = target.join(keyed.select(*keys, F.struct("*").alias("_new")), list(keys), "left")
     existing = matched.select(
         F.coalesce("_new", F.struct(*target.columns)).alias("_row"),

@@ -121,12 +121,13 @@ def merge_arrivals(warehouse: Warehouse, staged: Staged, arrivals: DataFrame) ->
 
 def train_propensity(warehouse: Warehouse, extract: DataFrame) -> None:
     """Fit the churn model on the wide extract and store it."""
-    warehouse.save_model(PROPENSITY_MODEL, propensity.train(propensity.labelled_people(extract)))
+    model = propensity.train(propensity.labelled_people(extract))
+    warehouse.table(PROPENSITY_MODEL).replace_files(model.save)
 
 
 def score_propensity(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
     """Publish everyone's score under the stored model, and log its quality on held-out people."""
-    model = warehouse.load_model(PROPENSITY_MODEL, GeneralizedLinearRegressionModel)
+    model = GeneralizedLinearRegressionModel.load(warehouse.table(PROPENSITY_MODEL).files())
     scores = propensity.score(model, propensity.labelled_people(extract))
     stored = warehouse.publish("analytics.churn_propensity", scores)
     report("churn model quality", propensity.quality(stored))

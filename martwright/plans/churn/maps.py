@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.geo import on_the_map
+from martwright.operators.merge import key_list
 from martwright.operators.nearest import nearest_site
 from martwright.operators.regions import connected_regions
 from martwright.plans.churn.staging import Staged
@@ -15,11 +16,10 @@ from martwright.plans.churn.staging import Staged
 
 def churn_points(staged: Staged) -> DataFrame:
     """The distinct usable coordinates of every customer with a termination."""
-    leavers = staged.terminations.select("individual_id").distinct()
-    homes = staged.customers.select("individual_id", "address_id").distinct()
+    leavers = key_list(staged.terminations, ["individual_id"])
     places = staged.addresses.where(on_the_map("lat", "lon")).select("address_id", "lat", "lon")
     return (
-        homes.join(leavers, "individual_id")
+        staged.customers.join(leavers, "individual_id", "left_semi")
         .join(places.distinct(), "address_id")
         .select("individual_id", "lat", "lon")
         .distinct()

@@ -103,7 +103,7 @@ CSV_READ_INFERRED = f"""
         SELECT feed, file_name, line_no, len(fields) AS width, unnest(fields) AS cell,
                generate_subscripts(fields, 1)::INT AS position
         FROM {_SPLIT})
-    SELECT feed, file_name, position, coalesce(header.cell, '') AS column_name,
+    SELECT feed, file_name, position, header.cell AS column_name,
            CASE count(r.cell)
                WHEN 0 THEN 'string'
                WHEN count({_typed("r.cell", "bigint")}) FILTER (r.cell NOT LIKE '%.%') THEN 'bigint'

@@ -87,12 +87,12 @@ def build_automatic_forecast(
 def train_pooled(warehouse: Warehouse, bars: DataFrame, before: date) -> None:
     """Fit the pooled return model on the returns dated before a day, and store it."""
     with cached(pooled.examples(bars.where(F.col("date") < before))) as training:
-        warehouse.save_model(POOLED_MODEL, pooled.train(training))
+        warehouse.table(POOLED_MODEL).replace_files(pooled.train(training).save)
 
 
 def predict_pooled(warehouse: Warehouse, bars: DataFrame, since: date) -> DataFrame:
     """Publish the stored pooled model's predictions from a day on, and log their accuracy."""
-    model = warehouse.load_model(POOLED_MODEL, LinearRegressionModel)
+    model = LinearRegressionModel.load(warehouse.table(POOLED_MODEL).files())
     recent = pooled.examples(bars).where(F.col("date") >= since)
     stored = warehouse.publish("analytics.return_predictions", pooled.predict(model, recent))
     report("pooled model accuracy", pooled.accuracy(stored))

@@ -69,16 +69,9 @@ def trailing_bars(
 ) -> DataFrame:
     """The bars of a trailing period as known on ``as_of``, for some symbols or for all."""
     seen = dated_within(fetched_before(deliveries, as_of + timedelta(1)), as_of, days)
-    if symbols is not None:
-        seen = seen.join(symbol_list(deliveries.sparkSession, symbols), "symbol", "left_semi")
-    return current_bars(seen)
-
-
-def symbol_list(spark: SparkSession, symbols: Symbols) -> DataFrame:
-    """The distinct symbols of a list, or of any table with a ``symbol`` column."""
-    if not isinstance(symbols, DataFrame):
-        symbols = spark.createDataFrame([(symbol,) for symbol in symbols], "symbol string")
-    return symbols.select("symbol").distinct()
+    if isinstance(symbols, DataFrame):
+        return current_bars(seen).join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+    return current_bars(seen if symbols is None else seen.where(F.col("symbol").isin(*symbols)))
 
 
 def symbol_date_key() -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import wall_clock
 from martwright.operators.checks import NotNull, Unique, within_range
 from martwright.operators.keys import compare_counts
+from martwright.operators.merge import key_list
 from martwright.operators.ordering import with_position
 from martwright.plans.market import bars as price_bars
 from martwright.plans.market import indicators
@@ -82,8 +83,12 @@ def load_prices(
     A listed symbol without new bars ends up without rows.
     """
     table = warehouse.table("raw.stock_price").create(BAR_SCHEMA, warehouse.by_key("symbol"))
-    listed = price_bars.symbol_list(warehouse.spark, symbols)
-    bars = price_bars.trailing_bars(deliveries, as_of, days, listed)
+    if isinstance(symbols, DataFrame):
+        listed = symbols = key_list(symbols, ["symbol"])
+    else:
+        named = warehouse.spark.createDataFrame(zip(symbols), "symbol string")
+        listed = key_list(named, ["symbol"])
+    bars = price_bars.trailing_bars(deliveries, as_of, days, symbols)
     return replace_by_key(table, bars, ["symbol"], listed).read()
 
 
@@ -175,7 +180,7 @@ def restate_moving_averages(warehouse: Warehouse, deliveries: DataFrame, since:
     changes = warehouse.publish(
         "audit.restated_averages", indicators.restated_averages(table.read(), revised)
     )
-    stored = replace_by_key(table, changes.drop("action"), BAR_KEY).read()
+    stored = replace_by_key(table, changes.drop("action"), BAR_KEY, listed=changes).read()
     actions = changes.select(*BAR_KEY, "action")
     return stored.join(actions, BAR_KEY, "left").fillna({"action": "kept"})
 

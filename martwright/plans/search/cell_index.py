@@ -7,10 +7,11 @@ root of the entries. How many cells a query must read is measured while building
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.functions.vectors import DIMENSION, from_matrix, to_matrix
@@ -21,62 +22,35 @@ from martwright.scratch import materialize
 from martwright.session import run_together
 from martwright.sinks.warehouse import Warehouse
 
+INDEX = "search.cells"
+
+# The parts of an index, which are published together. ``recall`` is the share of true hits that
+# reading the nearest ``probes`` cells finds.
+_PARTS = {
+    "entries": "id bigint, vector array<float>, cell int, distance double",
+    "centres": "cell int, vector array<double>",
+    "recall": "probes bigint, recall double",
+}
 _TRIAL_QUERIES = 500
 
 
 class CellIndex:
-    """The tables ``search.<name>_centres``, ``_entries`` and ``_recall``."""
-
-    def __init__(self, warehouse: Warehouse, name: str = "cells"):
-        self.spark = warehouse.spark
-        self.centres = warehouse.table(f"search.{name}_centres")
-        self.entries = warehouse.table(f"search.{name}_entries")
-        self.recall = warehouse.table(f"search.{name}_recall")
-
-    def build(self, entries: DataFrame, k: int = 5) -> CellIndex:
-        """Store entries in cells fitted on a sample, and measure the recall of their ``k`` best."""
-        entries = materialize(entries.select("id", "vector"))
-        total = entries.count()
-        count = min(math.ceil(math.sqrt(total) / 2), clustering.MAX_CENTRES)
-        centres = clustering.sampled_centres(entries, count) if total else _no_centres()
-        self._store(entries, centres, centres)
-        return self.calibrate(k)
-
-    def build_settled(self, entries: DataFrame, count: int) -> CellIndex:
-        """Store entries in at most ``count`` cells that k-means has settled on over all of them."""
-        entries = materialize(entries.select("id", "vector"))
-        centres = means = _no_centres()
-        if not entries.isEmpty():
-            seeds = clustering.sampled_centres(entries, count)
-            centres, means = clustering.settled_centres(entries, seeds)
-        self._store(entries, centres, means)
-        return self
-
-    def calibrate(self, k: int = 5) -> CellIndex:
-        """Store the ``recall`` reached by reading each number of cells (``probes``).
-
-        A fixed number of entries serve as trial queries for one exact search. Hits that score
-        zero are left out, because an all-zero query ties with every entry.
-        """
-        stored, centres = self.entries.read().drop("distance"), self._centres()
-        trials = stable_sample(stored, "id", _TRIAL_QUERIES).selectExpr("id AS query_id", "vector")
-        routes = trials.withColumn("route", clustering.nearest_cells(centres, len(centres)))
-        needed = (
-            similarity.exact_top_k(stored, trials, k + 1)
-            .where("id <> query_id AND score <> 0")
-            .join(routes, "query_id")
-            .selectExpr("array_position(route, cell) AS probes")
-        )
-        curve = needed.selectExpr("probes", "cume_dist() OVER (ORDER BY probes) AS recall")
-        self.recall.replace(curve.distinct())
-        return self
+    """A stored index. ``entries`` has each one's cell and squared distance from its centre."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._part = partial(_read_part, spark, path)
+        self.entries = self._part("entries")
+
+    def centres(self) -> np.ndarray:
+        """One row per cell."""
+        return to_matrix(self._part("centres").toArrow().sort_by("cell")["vector"])
 
     def search(self, queries: DataFrame, k: int = 5, recall: float = 0.99) -> DataFrame:
         """Nearly the ``k`` best entries for each query, with their true scores and ranks."""
         routed = materialize(queries.withColumn("cells", self._route(k, recall)))
         probes = routed.select("query_id", "vector", F.explode("cells").alias("cell"))
         cells = [cell for (cell,) in probes.select("cell").distinct().collect()]
-        nearby = self.entries.read().where(F.col("cell").isin(cells)).drop("distance")
+        nearby = self.entries.where(F.col("cell").isin(cells)).drop("distance")
         return similarity.top_k_in_cells(nearby, probes, k)
 
     def neighbours(self, k: int = 5, recall: float = 0.93) -> DataFrame:
@@ -86,7 +60,7 @@ class CellIndex:
         hit, so even a huge group of copies is never compared with itself.
         """
         fingerprint = F.expr("concat(hex(xxhash64(vector)), ':', hex(xxhash64(0, vector)))")
-        stored = self.entries.read().drop("distance").withColumn("fingerprint", fingerprint)
+        stored = self.entries.drop("distance").withColumn("fingerprint", fingerprint)
         firsts = top_rows(stored, ["fingerprint"], ["id"], k + 1, rank="copy")
         firsts = materialize(firsts.withColumn("cells", self._route(k + 1, recall)))
         probes = firsts.where("copy = 1").selectExpr(
@@ -99,30 +73,85 @@ class CellIndex:
 
     def _route(self, k: int, recall: float) -> Column:
         """The cells to read: enough for the recall, and for ``k`` hits even in the smallest."""
-        measured = self.recall.read().where(F.col("recall") >= recall).agg(F.min("probes"))
-        occupied = self.entries.read().groupBy("cell").count()
+        measured = self._part("recall").where(F.col("recall") >= recall).agg(F.min("probes"))
+        occupied = self.entries.groupBy("cell").count()
         (for_recall,), counts, centres = run_together(
-            self.spark, measured.first, occupied.collect, self._centres
+            self.entries.sparkSession, measured.first, occupied.collect, self.centres
         )
         sizes = [0] * (len(centres) - len(counts)) + sorted(size for _, size in counts)
         for_hits = 1 + int(np.searchsorted(np.cumsum(sizes), k))
-        return clustering.nearest_cells(centres, max(for_recall or 1, for_hits))
-
-    def _centres(self) -> np.ndarray:
-        return to_matrix(self.centres.read().toArrow().sort_by("cell")["vector"])
-
-    def _store(self, entries: DataFrame, centres: np.ndarray, means: np.ndarray) -> None:
-        """Write entries sorted by cell, so that Parquet statistics skip the cells not asked for."""
-        placed = entries.withColumn("place", clustering.cell_and_distance(centres, means))
-        by_cell = placed.select("id", "vector", "place.*").hint("rebalance", "cell")
-        listed = pa.table(
-            {"cell": np.arange(len(means), dtype=np.int32), "vector": from_matrix(means)}
-        )
-        run_together(
-            self.spark,
-            lambda: self.entries.replace(by_cell.sortWithinPartitions("cell")),
-            lambda: self.centres.replace(self.spark.createDataFrame(listed)),
-        )
+        return clustering.nearest_cells(centres, max(for_recall or len(centres), for_hits))
+
+
+def load(warehouse: Warehouse) -> CellIndex:
+    """The index that was last built in a warehouse."""
+    return CellIndex(warehouse.spark, warehouse.table(INDEX).files())
+
+
+def build(warehouse: Warehouse, entries: DataFrame, k: int = 5) -> CellIndex:
+    """Replace the index with cells fitted on a sample, measured for the ``k`` best hits."""
+    entries = materialize(entries.select("id", "vector"))
+    total = entries.count()
+    count = min(math.ceil(math.sqrt(total) / 2), clustering.MAX_CENTRES)
+    centres = clustering.sampled_centres(entries, count) if total else _no_centres()
+
+    def write(path: str) -> None:
+        _write_cells(entries, centres, centres, path)
+        stored = _read_part(warehouse.spark, path, "entries").drop("distance")
+        _recall_curve(stored, centres, k).write.parquet(f"{path}/recall")
+
+    return CellIndex(warehouse.spark, warehouse.table(INDEX).replace_files(write))
+
+
+def build_settled(warehouse: Warehouse, entries: DataFrame, count: int) -> DataFrame:
+    """Store entries and centres for at most ``count`` cells that k-means has settled on.
+
+    Unlike :func:`build`, this passes over all entries until the cells are stable, so it suits a
+    few cells that stand for subjects. Returns the stored entries.
+    """
+    entries = materialize(entries.select("id", "vector"))
+    centres = means = _no_centres()
+    if not entries.isEmpty():
+        seeds = clustering.sampled_centres(entries, count)
+        centres, means = clustering.settled_centres(entries, seeds)
+    write = partial(_write_cells, entries, centres, means)
+    path = warehouse.table("search.settled_cells").replace_files(write)
+    return _read_part(warehouse.spark, path, "entries")
+
+
+def _read_part(spark: SparkSession, path: str, part: str) -> DataFrame:
+    return spark.read.schema(_PARTS[part]).parquet(f"{path}/{part}")
+
+
+def _write_cells(entries: DataFrame, centres: np.ndarray, means: np.ndarray, path: str) -> None:
+    """Write entries sorted by cell, so that Parquet statistics skip the cells not asked for."""
+    spark = entries.sparkSession
+    placed = entries.withColumn("place", clustering.cell_and_distance(centres, means))
+    by_cell = placed.selectExpr("bigint(id) AS id", "vector", "place.*").hint("rebalance", "cell")
+    cells = np.arange(len(means), dtype=np.int32)
+    listed = pa.table({"cell": cells, "vector": from_matrix(means.astype(np.float64))})
+    run_together(
+        spark,
+        lambda: by_cell.sortWithinPartitions("cell").write.parquet(f"{path}/entries"),
+        lambda: spark.createDataFrame(listed).write.parquet(f"{path}/centres"),
+    )
+
+
+def _recall_curve(stored: DataFrame, centres: np.ndarray, k: int) -> DataFrame:
+    """The recall by number of probes, from one exact search with a fixed number of entries.
+
+    Hits that score zero are left out, because an all-zero query ties with every entry.
+    """
+    trials = stable_sample(stored, "id", _TRIAL_QUERIES).selectExpr("id AS query_id", "vector")
+    route = clustering.nearest_cells(centres, len(centres))
+    trials = materialize(trials.withColumn("route", route))
+    needed = (
+        similarity.exact_top_k(stored, trials, k + 1)
+        .where("id <> query_id AND score <> 0")
+        .join(trials, "query_id")
+        .selectExpr("array_position(route, cell) AS probes")
+    )
+    return needed.selectExpr("probes", "cume_dist() OVER (ORDER BY probes) AS recall").distinct()
 
 
 def _no_centres() -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from martwright.functions.text import has_words, preview
 from martwright.operators.frames import one_row, spread, stable_sample
 from martwright.operators.similarity import exact_top_k
-from martwright.plans.search import articles
+from martwright.plans.search import articles, cell_index
 from martwright.plans.search.encoders import Encoder, WordModel, word_encoder, word_weights
 from martwright.plans.search.index import VectorIndex
 from martwright.reporting import log, report
@@ -81,16 +81,17 @@ def train_word_encoder(warehouse: Warehouse, texts: DataFrame) -> Encoder:
     return word_encoder(WordModel.from_table(weights))
 
 
-def report_recall(
-    hits: DataFrame, entries: DataFrame, queries: DataFrame, k: int = 5
-) -> float | None:
-    """Log and return the share of approximate hits that exact search would accept.
+def answer_approximately(warehouse: Warehouse, queries: DataFrame, k: int = 5) -> DataFrame:
+    """Publish the hits of the stored cell index, and log their recall against exact search.
 
-    Exact search is what the index is there to avoid, so about a thousand queries at most are
-    audited.
+    Exact search is what the index is there to avoid, so the recall is measured on about a
+    thousand queries if there are more.
     """
+    index = cell_index.load(warehouse)
+    hits = warehouse.publish("search.saved_query_hits", index.search(queries, k))
     audited = stable_sample(queries, "query_id", _AUDITED_QUERIES)
-    exact = exact_top_k(entries.select("id", "vector"), audited, k)
+    exact = exact_top_k(index.entries.select("id", "vector"), audited, k)
     floors = exact.groupBy("query_id").agg(F.min("score").alias("floor"))
     recall = hits.join(floors, "query_id").selectExpr("avg(int(score >= floor)) AS recall")
-    return report("approximate search", recall)[0].recall
+    report("approximate search", recall)
+    return hits

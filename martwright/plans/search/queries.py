@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from martwright.functions.text import preview, words
 from martwright.operators.frames import spread
 from martwright.operators.similarity import exact_top_k
-from martwright.plans.search import articles, jobs
-from martwright.plans.search.cell_index import CellIndex
+from martwright.plans.search import articles, cell_index, jobs
 from martwright.plans.search.encoders import hashed_encoder, word_encoder
 from martwright.plans.search.index import VectorIndex
 from martwright.plans.search.sentence_model import MODEL_SETTING, sentence_encoder
@@ -123,22 +122,21 @@ def vector_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's cell among at most 64, and its squared distance from the cell's mean."""
-    index = CellIndex(Warehouse.temporary(spark)).build_settled(_entries(spark, data_dir), CELLS)
-    return index.entries.read().selectExpr("id AS article_id", "cell", "distance")
+    cells = cell_index.build_settled(Warehouse.temporary(spark), _entries(spark, data_dir), CELLS)
+    return cells.selectExpr("id AS article_id", "cell", "distance")
 
 
 def vector_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the five best articles for each saved query vector, from the cells near it."""
-    warehouse, queries = Warehouse.temporary(spark), _query_vectors(spark, data_dir)
-    index = CellIndex(warehouse).build(_entries(spark, data_dir), HITS)
-    hits = warehouse.publish("search.saved_query_hits", index.search(queries, HITS))
-    jobs.report_recall(hits, index.entries.read(), queries, HITS)
+    warehouse = Warehouse.temporary(spark)
+    cell_index.build(warehouse, _entries(spark, data_dir), HITS)
+    hits = jobs.answer_approximately(warehouse, _query_vectors(spark, data_dir), HITS)
     return hits.selectExpr("query_id", "rank", "id AS article_id", "score")
 
 
 def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the five most similar other articles for every article."""
-    index = CellIndex(Warehouse.temporary(spark)).build(_entries(spark, data_dir), HITS)
+    index = cell_index.build(Warehouse.temporary(spark), _entries(spark, data_dir), HITS)
     return index.neighbours(HITS).selectExpr(
         "query_id AS article_id", "rank", "id AS related_id", "score"
     )

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from martwright.operators.frames import stack
 from martwright.operators.history import HISTORY_COLUMNS, advance_history
+from martwright.operators.merge import key_list
 from martwright.operators.ordering import newest_rows
 from martwright.scratch import cached
 from martwright.sinks.table import Partitioning, Table
@@ -23,15 +24,17 @@ def replace_by_key(
 ) -> Table:
     """Delete the stored rows of every key in ``rows``, insert ``rows`` and keep all other keys.
 
-    With one row per key this is an upsert. ``listed`` names the keys to delete instead, including
-    any without new rows. Only the partitions of those keys are read and rewritten, so a table
-    must be partitioned by its keys or not at all.
+    With one row per key this is an upsert. ``listed``, a :func:`key_list`, names the keys to
+    delete instead, including any without new rows. Only the partitions of those keys are read and
+    rewritten, so a table must be partitioned by its keys or not at all.
     """
+    if table.is_blank():
+        return table.overwrite(rows)
     if listed is None:
         with cached(rows):
-            return replace_by_key(table, rows, keys, listed=rows)
+            return replace_by_key(table, rows, keys, key_list(rows, keys))
     touched = table.partitions_of(listed)
-    kept = table.read(touched).join(listed.select(*keys).distinct(), list(keys), "left_anti")
+    kept = table.read(touched).join(listed, list(keys), "left_anti")
     return table.overwrite(stack([kept, rows]), touched)
 
 
@@ -40,7 +43,7 @@ def upsert_newest(table: Table, rows: DataFrame, keys: Sequence[str], version: s
 
     The outcome does not depend on the order in which rows arrive, or on how often they do.
     """
-    touched = table.partitions_of(rows)
+    touched = None if table.is_blank() else table.partitions_of(rows)
     return table.overwrite(newest_rows(stack([table.read(touched), rows]), keys, version), touched)
 
 

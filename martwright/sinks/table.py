@@ -84,6 +84,10 @@ class Table:
         """Whether the table has been created."""
         return self._version_number() > 0
 
+    def is_blank(self) -> bool:
+        """Whether the table has no files at all, which is known without reading any."""
+        return not self._current().folders
+
     @property
     def properties(self) -> dict[str, Any]:
         """The settings recorded when the table was created."""
@@ -145,10 +149,25 @@ class Table:
             return self
         return self._insert(rows, replace(version, last_load=load_id or version.last_load))
 
+    def replace_files(self, write: Callable[[str], Any]) -> str:
+        """Replace the content with whatever ``write`` puts at a new path, and return that path.
+
+        This is for things that are not one set of rows, such as an MLlib model.
+        """
+        name = _new_folder()
+        write(self.folder / name)
+        self._publish(_Version(StructType().jsonValue(), folders={name: 0}))
+        return self.folder / name
+
+    def files(self) -> str:
+        """The path that :meth:`replace_files` last published."""
+        (name,) = self._current().folders
+        return self.folder / name
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced, refused and unfinished writes, for a retention policy to expire."""
         used = {folder.partition("/")[0] for folder in self._current().folders}
-        return [self.folder / name for name in self.folder.names("rows-*") if name not in used]
+        return [self.folder / name for name in self.folder.names("data-*") if name not in used]
 
     def _insert(self, rows: DataFrame, version: _Version) -> Table:
         written = self._write(conform(rows, version.columns), version.partition_by)
@@ -157,7 +176,7 @@ class Table:
 
     def _write(self, rows: DataFrame, partition_by: Partitioning | None) -> dict[str, int]:
         """Write rows where no reader looks yet, and return the new folders with their partition."""
-        name = f"rows-{uuid4().hex}"
+        name = _new_folder()
         if partition_by is None:
             rows.write.parquet(self.folder / name)
             return {name: 0}
@@ -190,3 +209,7 @@ class Table:
     def _publish(self, version: _Version) -> None:
         name = f"version-{self._version_number() + 1:010d}.json"
         self.folder.write_text(name, json.dumps(asdict(version)))
+
+
+def _new_folder() -> str:
+    return f"data-{uuid4().hex}"

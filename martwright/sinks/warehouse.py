@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import re
-from typing import TypeVar
-from uuid import uuid4
 
-from pyspark.ml.util import MLReadable, MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.folder import Folder
@@ -14,8 +11,6 @@ from martwright.scratch import scratch_folder
 from martwright.session import prepare
 from martwright.sinks.table import Partitioning, Table, by_hash
 
-Model = TypeVar("Model", bound=MLReadable)
-
 
 class Warehouse:
     """A folder of tables named ``schema.table``, on storage that all executors share.
@@ -70,17 +65,6 @@ class Warehouse:
         """Where a stream records what it has read, beside the tables that it feeds."""
         return self.folder / f"_progress/{stream}"
 
-    def save_model(self, name: str, model: MLWritable) -> None:
-        """Store an MLlib model under a name. The old one stays in use until the new is whole."""
-        entry, saved = self.table(name), f"model-{uuid4().hex}"
-        model.save(entry.folder / saved)
-        entry.create("name string", properties={"model": saved}, reset=True)
-
-    def load_model(self, name: str, kind: type[Model]) -> Model:
-        """The MLlib model last stored under a name."""
-        entry = self.table(name)
-        return kind.load(entry.folder / entry.properties["model"])
-
 
 def expose_view(name: str, rows: DataFrame) -> DataFrame:
     """Make a query available to SQL under a name, storing nothing, and read through that name."""

@@ -115,7 +115,7 @@ def infer_columns(lines: DataFrame) -> DataFrame:
         "feed",
         "file_name",
         "at + 1 AS position",
-        "column_name",
+        "nullif(column_name, '') AS column_name",
         f"CASE WHEN n_values = 0 THEN 'string' {narrowest} ELSE 'string' END AS inferred_type",
         "n_values",
         "n_nulls",

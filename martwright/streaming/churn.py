@@ -10,7 +10,7 @@ from martwright.plans.churn import marts, staging
 from martwright.plans.churn.staging import Staged
 from martwright.scratch import materialize
 from martwright.sinks.warehouse import Warehouse
-from martwright.streaming.runner import catch_up
+from martwright.streaming.runner import catch_up, first_sightings
 
 
 def count_churn(warehouse: Warehouse, terminations: DataFrame, staged: Staged) -> DataFrame:
@@ -20,7 +20,7 @@ def count_churn(warehouse: Warehouse, terminations: DataFrame, staged: Staged) -
     stand still, so they are resolved once and not in every batch.
     """
     states = marts.dim_address(staged).groupBy("individual_id").agg(F.min("state").alias("state"))
-    events = staging.termination(terminations).dropna().distinct()
+    events = first_sightings(staging.termination(terminations).dropna())
     counts = (
         events.join(materialize(states), "individual_id")
         .groupBy(month_start("churn_date").alias("month"), "state")

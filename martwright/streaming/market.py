@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import stack
-from martwright.operators.merge import has_key
+from martwright.operators.merge import has_key, key_list
 from martwright.operators.ordering import newest_rows, top_rows
 from martwright.plans.market import indicators
 from martwright.plans.market.bars import BAR_KEY, BAR_SCHEMA, clean_deliveries
@@ -71,9 +71,10 @@ def track_indicators(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
 
     def update(batch: DataFrame, _: str) -> None:
         arrived = clean_deliveries(batch).select(*BAR_KEY, "close", "bar_id")
-        stored = table.read().join(arrived.select("symbol").distinct(), "symbol", "left_semi")
+        symbols = key_list(arrived, ["symbol"])
+        stored = table.read().join(symbols, "symbol", "left_semi")
         known = stack([stored.select("symbol", F.inline("recent")), arrived])
-        replace_by_key(table, _latest(newest_rows(known, BAR_KEY, "bar_id")), ["symbol"], arrived)
+        replace_by_key(table, _latest(newest_rows(known, BAR_KEY, "bar_id")), ["symbol"], symbols)
 
     catch_up(warehouse, "latest_indicators", deliveries, update)
     return table.read().drop("recent")

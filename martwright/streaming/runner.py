@@ -7,8 +7,9 @@ repeats a batch that was under way at a stop, so every batch function here can b
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
@@ -54,6 +55,21 @@ def replay(
     return arrivals(spark, inbox.path, name, math.ceil(inbox.count(f"{name}/*.parquet") / batches))
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    Spark shuffles every copy of a row to the one task that holds its state, so each task first
+    drops the copies that it can see by itself.
+    """
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(drop_copies, stream.schema.toNullable()).distinct()
+
+
 def catch_up(
     warehouse: Warehouse,
     name: str,

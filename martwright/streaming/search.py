@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from martwright.operators.merge import key_list
 from martwright.operators.similarity import matches_above
 from martwright.plans.search import articles
 from martwright.plans.search.index import VectorIndex
@@ -31,7 +32,7 @@ def match_articles(
         fresh = index.accepted(records).drop("metadata").selectExpr("*", "bigint(id) AS article_id")
         with cached(fresh):
             matches = matches_above(fresh, queries, floor).drop("id")
-            replace_by_key(table, matches, ["article_id"], listed=fresh)
+            replace_by_key(table, matches, ["article_id"], key_list(fresh, ["article_id"]))
 
     def update(batch: DataFrame, _: str) -> None:
         records = articles.supplied_records(batch)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from martwright.functions.dates import hour_start
 from martwright.operators.frames import stack
 from martwright.operators.history import chain_versions
+from martwright.operators.merge import key_list
 from martwright.plans.sessions import models
 from martwright.scratch import cached
 from martwright.sinks.loads import replace_by_key
 from martwright.sinks.warehouse import Warehouse
-from martwright.streaming.runner import catch_up
+from martwright.streaming.runner import catch_up, first_sightings
 
 _HISTORY_SCHEMA = (
     "sessionid string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
@@ -31,7 +32,7 @@ def join_sessions(warehouse: Warehouse, channels: DataFrame, times: DataFrame) -
     summary = warehouse.table("analytics.distinct_sessions").create(sides.schema)
 
     def pair(batch: DataFrame, batch_id: str) -> None:
-        earlier = seen.read().join(batch.select("sessionid").distinct(), "sessionid", "left_semi")
+        earlier = seen.read().join(key_list(batch, ["sessionid"]), "sessionid", "left_semi")
         rows = stack([earlier.withColumn("stored", F.lit(True)), batch])
         with cached(rows.groupBy(*sides.columns).agg(F.expr("count(stored) = 0 AS new"))) as known:
             users = known.where("ts IS NULL").drop("ts")
@@ -57,7 +58,7 @@ def count_hourly(warehouse: Warehouse, times: DataFrame, grace_days: int = 3) ->
         "sessionid", "ts", f"explode(if({timely}, array('seen', 'timely'), array('seen'))) AS mark"
     )
     counts = (
-        marks.distinct()
+        first_sightings(marks)
         .groupBy(hour_start("ts").alias("hour_start"))
         .agg(
             F.expr("count_if(mark = 'timely') AS on_time_events"),
@@ -80,9 +81,10 @@ def keep_history(warehouse: Warehouse, times: DataFrame) -> DataFrame:
 
     def merge(batch: DataFrame, _: str) -> None:
         arrived = models.timed_events(batch).selectExpr("sessionid", "ts AS valid_from")
-        stored = table.read().join(arrived.select("sessionid").distinct(), "sessionid", "left_semi")
+        touched = key_list(arrived, ["sessionid"])
+        stored = table.read().join(touched, "sessionid", "left_semi")
         changes = stack([stored.select(*arrived.columns), arrived]).distinct()
-        replace_by_key(table, chain_versions(changes, ["sessionid"]), ["sessionid"], arrived)
+        replace_by_key(table, chain_versions(changes, ["sessionid"]), ["sessionid"], touched)
 
     catch_up(warehouse, "session_times", times, merge)
     return table.read()

@@ -48,10 +48,12 @@ FLOWS = {
     "reports": {
         "audit-sources --data {data}": "audit.repeated_keys",
         "relate-articles --data {data}": "search.related_articles",
+        "answer-saved-searches --data {data}": "search.saved_query_hits",
         "publish-query --name churn_survival --data {data}": "reports.churn_survival",
     },
     "streams": {
         "stream-feed --landing {landing} --feed address": "raw.address",
+        "compact --table raw.address": "raw.address",
         "stream-quotes --inbox {inbox}": "quarantine.quote_payloads",
         "stream-prices --inbox {inbox}": "quarantine.stock_price",
         "stream-sessions --inbox {inbox}": "snapshot.session_times",
@@ -96,7 +98,7 @@ def test_a_refused_publish_fails_the_command_and_keeps_the_table(run, capsys):
     run("sql --select 'SELECT count(*) * 1111 FROM marts_users'")
     run("list-unused")
     output = capsys.readouterr().out
-    assert "4444" in output and output.count("marts/users/rows-") == 1
+    assert "4444" in output and output.count("marts/users/data-") == 1
 
 
 def test_a_built_index_can_be_searched(run, tmp_path, capsys):

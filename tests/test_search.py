@@ -8,8 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.operators import clustering, similarity
-from martwright.plans.search import articles, jobs, queries
-from martwright.plans.search.cell_index import CellIndex
+from martwright.plans.search import articles, cell_index, jobs, queries
 from martwright.plans.search.encoders import WordModel, model_encoder
 from martwright.plans.search.expected_sql import PREPARE_ARTICLES, SCORES_CTE, VECTOR_UPSERT
 from martwright.plans.search.index import VectorIndex
@@ -74,7 +73,7 @@ def test_centres_do_not_depend_on_partitioning(spark, cloud, per_task):
 
 
 def test_copies_are_related_to_their_first_fellows(spark, warehouse, cloud):
-    index = CellIndex(warehouse).build(vector_frame(spark, cloud[0], "id"))
+    index = cell_index.build(warehouse, vector_frame(spark, cloud[0], "id"))
     related = index.neighbours().toPandas().sort_values("rank").groupby("query_id").id.agg(list)
     assert len(related) == 300 and set(related.map(len)) == {5}
     assert related[4] == [1, 7, 10, 13, 16] and related[298] == [1, 4, 7, 10, 13]
