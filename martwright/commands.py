@@ -25,7 +25,7 @@ from martwright.plans.search.sentence_model import sentence_encoder
 from martwright.plans.sessions import jobs as sessions
 from martwright.plans.sessions.models import read_sessions, session_summary
 from martwright.sinks.audits import audited_publish
-from martwright.sinks.database import URL_VARIABLE, Database
+from martwright.sinks.database import Database
 from martwright.sinks.warehouse import Warehouse, expose_view
 from martwright.sources.schemas import RAW_TABLES
 from martwright.sources.tables import loaded_between, read_source
@@ -59,11 +59,8 @@ def export_prices(
     warehouse: Warehouse, data: str, as_of: date, symbols: list[str] | None = None, days: int = 90
 ) -> None:
     """Rewrite the table stock_input in the database that the environment names."""
-    database = Database.from_environment()
-    if database is None:
-        raise SystemExit(f"Set {URL_VARIABLE} to the database's JDBC address")
     deliveries = read_source(warehouse.spark, data, "stock_price")
-    market.export_stock_input(database, deliveries, as_of, symbols, days)
+    market.export_stock_input(Database.from_environment(), deliveries, as_of, symbols, days)
 
 
 def build_indicators(warehouse: Warehouse, data: str) -> None:

@@ -76,6 +76,17 @@ JOIN_COVERAGE = " UNION ALL ".join(
     for left, right, key in JOINS
 )
 
+ARRIVAL_DELAYS = """
+    WITH delays(table_name, delay_days) AS (
+        SELECT 'stock_price', fetched_at::DATE - date FROM stock_price
+        UNION ALL SELECT 'session_timestamp', loaded_on - ts::DATE FROM session_timestamp
+        UNION ALL
+        SELECT 'termination_staging', loaded_on - acct_suspd_date FROM termination_staging)
+    SELECT DISTINCT table_name, delay_days::INT AS delay_days,
+           count(*) OVER (PARTITION BY table_name, delay_days) AS n_rows,
+           cume_dist() OVER (PARTITION BY table_name ORDER BY delay_days) AS share_arrived
+    FROM delays WHERE delay_days IS NOT NULL"""
+
 ROW_COUNTS = " UNION ALL ".join(
     f"SELECT '{table}' AS table_name, count(*) AS n_rows FROM {table}" for table in RAW_TABLES
 )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martwright.operators import keys
 from martwright.operators.checks import AcceptedValues, NotNull, Unique, within_range
@@ -51,6 +52,13 @@ SKEW_PRONE = {
     "address_staging": "city",
 }
 
+# For the tables that arrive over time: when a row's event happened, and when the row arrived.
+EVENT_AND_ARRIVAL = {
+    "stock_price": ("date", "fetched_at"),
+    "session_timestamp": ("ts", "loaded_on"),
+    "termination_staging": ("acct_suspd_date", "loaded_on"),
+}
+
 
 def check_keys(warehouse: Warehouse, read: Reader) -> DataFrame:
     """Test that every declared key is present and unique, storing the failures."""
@@ -95,3 +103,20 @@ def heavy_keys(read: Reader, share: float = 0.01) -> DataFrame:
     """The values that hold at least ``share`` of a table in the columns prone to skew."""
     heavy = {table: keys.heavy_keys(read(table), key, share) for table, key in SKEW_PRONE.items()}
     return stack_labelled("table_name", heavy)
+
+
+def arrival_delays(read: Reader) -> DataFrame:
+    """The rows that arrived each number of days after their event, and the share there by then.
+
+    That share is what an incremental load that looks back so many days would catch.
+    """
+    delays = {
+        table: read(table).selectExpr(f"datediff(date({arrival}), date({event})) AS delay_days")
+        for table, (event, arrival) in EVENT_AND_ARRIVAL.items()
+    }
+    counts = stack_labelled("table_name", delays).dropna().groupBy("table_name", "delay_days")
+    return counts.agg(F.count("*").alias("n_rows")).selectExpr(
+        "*",
+        """sum(n_rows) OVER (PARTITION BY table_name ORDER BY delay_days)
+           / sum(n_rows) OVER (PARTITION BY table_name) AS share_arrived""",
+    )

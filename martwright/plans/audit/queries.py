@@ -74,6 +74,11 @@ def heavy_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.heavy_keys(_reader(spark, data_dir))
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late prices, session times and terminations arrive, to choose a load's look-back."""
+    return jobs.arrival_delays(_reader(spark, data_dir))
+
+
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows of every raw table."""
     read = _reader(spark, data_dir)

@@ -48,7 +48,10 @@ def premium_quantiles(
 
 
 def memberships(staged: Staged) -> DataFrame:
-    """Each person's earliest day of joining, and their first termination from then on, if any."""
+    """Each person's earliest day of joining, and their first termination from then on, if any.
+
+    A person's distinct termination days are bounded by the calendar, however many rows they have.
+    """
     starts = staged.customers.where("cust_orig_date IS NOT NULL").groupBy("individual_id")
     endings = staged.terminations.groupBy("individual_id")
     return (

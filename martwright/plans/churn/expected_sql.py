@@ -162,6 +162,14 @@ FACT_CHURN_INCREMENTAL = f"""
         WHERE NOT EXISTS (FROM run_2) OR churn_date > (SELECT max(churn_date) FROM run_2))
     SELECT {_FACT_COLUMNS} FROM run_3"""
 
+_PER_MONTH = "SELECT date_trunc('month', churn_date)::DATE AS month, count(*) AS n"
+FACT_CHURN_MISSED = f"""
+    SELECT due.month, due.n AS due_rows, coalesce(kept.n, 0) AS stored_rows,
+           due_rows - stored_rows AS missed_rows
+    FROM ({_PER_MONTH} FROM {_FACT} GROUP BY 1) due
+    LEFT JOIN ({_PER_MONTH} FROM ({FACT_CHURN_INCREMENTAL}) GROUP BY 1) kept
+        ON due.month IS NOT DISTINCT FROM kept.month"""
+
 FACT_CHURN_LATE_MERGE = f"""
     SELECT {_FACT_COLUMNS}, max(loaded_on) OVER same_key AS last_loaded_on
     FROM {_FACT} WHERE churn_date IS NOT NULL

@@ -7,6 +7,8 @@ from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martwright.functions.dates import month_start
+from martwright.operators.keys import paired_counts
 from martwright.plans.churn import analysis, jobs, maps, marts, staging
 from martwright.plans.churn.staging import RAW_FEEDS, Staged
 from martwright.sinks.warehouse import Warehouse, expose_view
@@ -92,6 +94,16 @@ def fact_churn_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact
 
 
+def fact_churn_missed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, how many fact rows the incremental runs lack, to tell when to rebuild in full."""
+    month = month_start("churn_date").alias("month")
+    rebuilt = marts.fact_churn(Staged.from_folder(spark, data_dir)).select(month)
+    stored = fact_churn_incremental(spark, data_dir).select(month)
+    return paired_counts(rebuilt, stored, "month").selectExpr(
+        "month", "n_left AS due_rows", "n_right AS stored_rows", "n_left - n_right AS missed_rows"
+    )
+
+
 def fact_churn_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fact row per person and date, merged in three batches by day of arrival."""
     warehouse, staged = Warehouse.temporary(spark), Staged.from_folder(spark, data_dir)

@@ -116,6 +116,23 @@ CSV_READ_INFERRED = f"""
     LEFT JOIN (FROM cells WHERE line_no > 1) r USING (feed, file_name, width, position)
     GROUP BY feed, file_name, position, header.cell"""
 
+_DECLARED = ", ".join(
+    str((feed, position, field.name, field.dataType.simpleString().removesuffix("_ntz")))
+    for feed, schema in FEEDS.items()
+    for position, field in enumerate(schema, start=1)
+)
+CSV_SCHEMA_DRIFT = f"""
+    WITH declared(feed, position, declared_name, declared_type) AS (VALUES {_DECLARED})
+    SELECT feed, file_name, position,
+           CASE WHEN declared_name IS NULL THEN 'undeclared'
+                WHEN lower(column_name) IS DISTINCT FROM declared_name THEN 'renamed'
+                WHEN n_values > 0 AND declared_type <> 'string'
+                     AND replace(declared_type, 'bigint', 'double')
+                         <> replace(inferred_type, 'bigint', 'double') THEN 'retyped' END AS issue,
+           column_name, inferred_type, declared_name, declared_type
+    FROM ({CSV_READ_INFERRED}) LEFT JOIN declared USING (feed, position)
+    WHERE feed IN (SELECT feed FROM declared) AND issue IS NOT NULL"""
+
 CUSTOMER_MERGE_UPSERT = _merged("customer", "individual_id", FEEDS["customer"].names[:-1])
 
 MERGED_ADDRESSES = _merged("address", "address_id", FEEDS["address"].names)

@@ -10,7 +10,6 @@ from martwright.operators.frames import stack
 from martwright.operators.merge import merge_rows
 from martwright.operators.ordering import top_rows
 from martwright.scratch import cached
-from martwright.session import run_together
 from martwright.sinks.table import Table
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.csv_feeds import loaded_records, parse_lines, rejected_lines
@@ -18,17 +17,16 @@ from martwright.sources.landing import file_lines
 from martwright.sources.schemas import FEEDS, raw_feed_schema
 
 
-def load_tolerant(warehouse: Warehouse, parsed: DataFrame, feed: str) -> list[DataFrame]:
+def load_tolerant(
+    warehouse: Warehouse, parsed: DataFrame, feed: str
+) -> tuple[DataFrame, DataFrame]:
     """Replace a feed's raw table with its well-formed records, and its quarantine with the rest.
 
-    Returns the stored rows of both.
+    The raw table goes last, so that any failure leaves its old rows. Returns both tables' rows.
     """
+    rejected = warehouse.publish(f"quarantine.{feed}", rejected_lines(parsed))
     records = loaded_records(parsed).select(*raw_feed_schema(feed).names)
-    return run_together(
-        warehouse.spark,
-        lambda: warehouse.publish(f"raw.{feed}", records),
-        lambda: warehouse.publish(f"quarantine.{feed}", rejected_lines(parsed)),
-    )
+    return warehouse.publish(f"raw.{feed}", records), rejected
 
 
 def reload_feed(warehouse: Warehouse, landing: str, feed: str) -> DataFrame:

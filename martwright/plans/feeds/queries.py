@@ -11,7 +11,7 @@ from martwright.operators.frames import spread, stack, stack_labelled
 from martwright.plans.feeds import jobs
 from martwright.scratch import cached
 from martwright.sinks.warehouse import Warehouse
-from martwright.sources import csv_feeds
+from martwright.sources import csv_feeds, csv_inference
 from martwright.sources.landing import land_files, table_lines
 from martwright.sources.schemas import FEEDS
 from martwright.sources.tables import read_source
@@ -54,7 +54,12 @@ def csv_load_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_read_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and types of every file, inferred from its header and all its records."""
-    return csv_feeds.infer_columns(spread(table_lines(_lines(spark, data_dir))))
+    return csv_inference.infer_columns(spread(table_lines(_lines(spark, data_dir))))
+
+
+def csv_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of landed files whose name or type is not what their feed declares."""
+    return csv_inference.schema_drift(csv_read_inferred(spark, data_dir))
 
 
 def session_column_contract(spark: SparkSession, data_dir: str) -> DataFrame:

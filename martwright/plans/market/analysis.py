@@ -119,6 +119,29 @@ def symbol_risk(bars: DataFrame) -> DataFrame:
     )
 
 
+def adjust_for_splits(bars: DataFrame, tolerance: float = 0.08) -> DataFrame:
+    """The positive closes, each also as an ``adjusted_close`` in today's shares.
+
+    Neither vendor announces splits, so one is assumed where a close is the one before divided or
+    multiplied by a whole number from 2 up, within a relative ``tolerance``. ``split`` is then the
+    number of new shares per old one. A bad tick that reverts the next day cancels itself out.
+    """
+    drop = F.lag("close").over(by_date()) / F.col("close")
+    size = F.greatest(F.col("drop"), 1 / F.col("drop"))
+    whole = F.round(size)
+    is_split = (whole >= 2) & (F.abs(size / whole - 1) <= tolerance)
+    split = F.when(is_split, F.when(F.col("drop") > 1, whole).otherwise(1 / whole))
+    later = Window.partitionBy("symbol").orderBy(F.desc("date"))
+    shares = F.product("split").over(later.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        closes(bars)
+        .where("close > 0")
+        .withColumn("drop", drop)
+        .select(*BAR_KEY, "close", split.alias("split"))
+        .withColumn("adjusted_close", F.col("close") / F.coalesce(shares, F.lit(1)))
+    )
+
+
 def missing_trading_days(deliveries: DataFrame) -> DataFrame:
     """Runs of trading days without a close inside each series.
 

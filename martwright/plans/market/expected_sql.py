@@ -279,6 +279,22 @@ SYMBOL_RISK = f"""
     FROM (SELECT *, avg(change) OVER (PARTITION BY date) AS market FROM returns)
     GROUP BY symbol HAVING count(*) >= 2"""
 
+SPLIT_ADJUSTED_CLOSES = f"""
+    WITH {BARS_CTE},
+    ratios AS (
+        SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY date) / close AS down,
+               1 / down AS up
+        FROM bars WHERE close > 0),
+    splits AS (
+        SELECT symbol, date, close,
+               CASE WHEN down >= 1.5 AND abs(down / round(down) - 1) <= 0.08 THEN round(down)
+                    WHEN up >= 1.5 AND abs(up / round(up) - 1) <= 0.08 THEN 1 / round(up)
+               END AS split
+        FROM ratios)
+    SELECT *, close / (SELECT coalesce(product(split), 1) FROM splits later
+                       WHERE later.symbol = s.symbol AND later.date > s.date) AS adjusted_close
+    FROM splits s"""
+
 PRICE_DELIVERIES = "FROM stock_price"
 
 KEYED_DELIVERIES = "SELECT *, symbol || '_' || date AS key FROM stock_price"

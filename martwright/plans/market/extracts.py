@@ -184,7 +184,7 @@ def close_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_bars_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest bar, rewritten in a relational database for applications to read."""
-    database = Database.from_environment() or Database.embedded(spark)
+    database = Database.for_trial(spark)
     last_bars = newest_rows(read_bars(spark, data_dir), ["symbol"], "date")
     database.replace_table("last_bars", last_bars, "symbol varchar(4000)")
     return database.read_table(spark, "last_bars", "date", APRIL_RUN - timedelta(30), APRIL_RUN)

@@ -175,8 +175,8 @@ def restate_moving_averages(warehouse: Warehouse, deliveries: DataFrame, since:
     with an ``action`` that says what happened to each row.
     """
     table = warehouse.table(MOVING_AVERAGES)
-    revised_days = deliveries.where(F.col("fetched_at") >= wall_clock(since)).select(*BAR_KEY)
-    revised = price_bars.current_bars(deliveries).join(revised_days.distinct(), BAR_KEY, "semi")
+    revised_days = key_list(deliveries.where(F.col("fetched_at") >= wall_clock(since)), BAR_KEY)
+    revised = price_bars.current_bars(deliveries.join(revised_days, BAR_KEY, "left_semi"))
     changes = warehouse.publish(
         "audit.restated_averages", indicators.restated_averages(table.read(), revised)
     )

@@ -54,7 +54,7 @@ def stock_price_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_input_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 90 days of keyed bars, written to a relational database and read back."""
-    database = Database.from_environment() or Database.embedded(spark)
+    database = Database.for_trial(spark)
     return jobs.export_stock_input(database, read_source(spark, data_dir, "stock_price"), APRIL_RUN)
 
 
@@ -153,3 +153,8 @@ def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
 def symbol_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's volatility, beta and worst drawdown."""
     return analysis.symbol_risk(read_bars(spark, data_dir))
+
+
+def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closes with likely share splits taken out, which would otherwise look like crashes."""
+    return analysis.adjust_for_splits(read_bars(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from uuid import uuid4
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +38,9 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_prepared(warehouse: Warehouse, exported: DataFrame) -> DataFrame:
-    """Write the prepared records to a new CSV folder in the warehouse, and read them back."""
+    """Publish the prepared records as CSV files in the warehouse, and read them back."""
     records = articles.prepared(exported)
-    path = warehouse.folder / f"_exports/prepared-articles-{uuid4().hex}"
-    export_csv(records, path)
+    path = warehouse.table("exports.prepared_articles").replace_files(partial(export_csv, records))
     log.info("Prepared articles: %s", path)
     return read_csv(warehouse.spark, path, records.schema)
 

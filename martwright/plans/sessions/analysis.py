@@ -30,7 +30,10 @@ def weekly_active_users(channels: DataFrame, times: DataFrame) -> DataFrame:
 
 
 def cohort_retention(channels: DataFrame, times: DataFrame) -> DataFrame:
-    """For the users first seen in each week, how many are active each number of weeks later."""
+    """For the users first seen in each week, how many are active each number of weeks later.
+
+    Map tasks reduce a user to their distinct weeks, of which the calendar allows few.
+    """
     activity = _activity(channels, times, week_start("ts").alias("week"))
     users = activity.groupBy("userid").agg(F.collect_set("week").alias("weeks"))
     active = (

@@ -43,19 +43,30 @@ def prepare(spark: SparkSession) -> SparkSession:
     # By default, listing many small folders starts one task for each of them.
     listing_tasks = str(max(spark.sparkContext.defaultParallelism, 16))
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}
-    _apply_defaults(spark, _ADAPTIVE_SETTINGS | listing)
+    for name, value in unchosen(spark, _ADAPTIVE_SETTINGS | listing).items():
+        spark.conf.set(name, value)
     return spark
 
 
 @contextmanager
-def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply default settings for the length of a ``with`` block."""
-    applied = _apply_defaults(spark, settings)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the length of a ``with`` block."""
+    previous = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        for name, value in previous.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def unchosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings that the session's owner has not set."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
@@ -71,11 +82,3 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with the tasks that use it, so executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
-def _apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply the settings that the session's owner has not chosen, and return their names."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset

@@ -3,7 +3,8 @@
 Every write goes to a new folder. A small numbered file then lists the folders that make up the
 table, and readers follow the highest number. A write that fails or is stopped never reaches that
 step, so the old rows stay readable and the job can simply be run again. Nothing is changed in
-place or deleted. Each table has one writer at a time.
+place or deleted. A table is meant for one writer at a time: of two overlapping writes, the later
+one to finish finds its number taken and raises.
 """
 
 from __future__ import annotations
@@ -56,6 +57,9 @@ def by_hash(column: str, buckets: int) -> Partitioning:
 
 @dataclass(frozen=True)
 class _Version:
+    """What a numbered file says. ``folders`` maps each folder to the partition that it holds."""
+
+    number: int
     schema: dict[str, Any]
     partition_by: Partitioning | None = None
     properties: dict[str, Any] = field(default_factory=dict)
@@ -104,9 +108,11 @@ class Table:
 
         Later writes must obey the schema's column rules.
         """
-        if reset or not self.exists():
+        number = self._version_number()
+        if reset or not number:
             columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._publish(_Version(columns.jsonValue(), partition_by, dict(properties or {})))
+            recorded = dict(properties or {})
+            self._publish(_Version(number + 1, columns.jsonValue(), partition_by, recorded))
         return self
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
@@ -126,7 +132,8 @@ class Table:
 
         ``audit`` sees the written rows before anyone else does, and refuses them by raising.
         """
-        version = _Version(rows.schema.toNullable().jsonValue(), folders=self._write(rows, None))
+        number, schema = self._version_number() + 1, rows.schema.toNullable().jsonValue()
+        version = _Version(number, schema, folders=self._write(rows, None))
         if audit:
             audit(self._rows(version))
         self._publish(version)
@@ -154,9 +161,9 @@ class Table:
 
         This is for things that are not one set of rows, such as an MLlib model.
         """
-        name = _new_folder()
+        number, name = self._version_number() + 1, _new_folder()
         write(self.folder / name)
-        self._publish(_Version(StructType().jsonValue(), folders={name: 0}))
+        self._publish(_Version(number, StructType().jsonValue(), folders={name: 0}))
         return self.folder / name
 
     def files(self) -> str:
@@ -171,7 +178,8 @@ class Table:
 
     def _insert(self, rows: DataFrame, version: _Version) -> Table:
         written = self._write(conform(rows, version.columns), version.partition_by)
-        self._publish(replace(version, folders=version.folders | written))
+        folders = version.folders | written
+        self._publish(replace(version, number=version.number + 1, folders=folders))
         return self
 
     def _write(self, rows: DataFrame, partition_by: Partitioning | None) -> dict[str, int]:
@@ -207,8 +215,7 @@ class Table:
         return _Version.from_json(self.folder.read_text(name))
 
     def _publish(self, version: _Version) -> None:
-        name = f"version-{self._version_number() + 1:010d}.json"
-        self.folder.write_text(name, json.dumps(asdict(version)))
+        self.folder.write_text(f"version-{version.number:010d}.json", json.dumps(asdict(version)))
 
 
 def _new_folder() -> str:

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from martwright.folder import Folder
-from martwright.scratch import scratch_folder
+from martwright.scratch import runs_in_one_process, scratch_folder
 from martwright.session import prepare
 from martwright.sinks.table import Partitioning, Table, by_hash
 
@@ -15,14 +15,15 @@ from martwright.sinks.table import Partitioning, Table, by_hash
 class Warehouse:
     """A folder of tables named ``schema.table``, on storage that all executors share.
 
-    ``buckets`` is the number of partitions of tables that are updated by key. It is fixed for a
-    table when the table is created, and defaults to the number of cores.
+    ``buckets`` is the number of partitions of stream state and of tables that are updated by key.
+    It is fixed for each when it is created. The default is the number of shuffle partitions on a
+    cluster, up to 1,024, and the number of cores in one process.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = prepare(spark)
         self.folder = Folder(spark, path)
-        self.buckets = buckets or spark.sparkContext.defaultParallelism
+        self.buckets = buckets or _default_buckets(spark)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -70,3 +71,9 @@ def expose_view(name: str, rows: DataFrame) -> DataFrame:
     """Make a query available to SQL under a name, storing nothing, and read through that name."""
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
+
+
+def _default_buckets(spark: SparkSession) -> int:
+    if runs_in_one_process(spark):
+        return spark.sparkContext.defaultParallelism
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1024)

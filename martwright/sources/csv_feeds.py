@@ -13,14 +13,6 @@ from martwright.scratch import materialize
 from martwright.sources.landing import table_lines
 from martwright.sources.schemas import FEEDS
 
-# The types that inference tries, narrowest first, with the name each is reported under.
-INFERRED_TYPES = {
-    "bigint": "bigint",
-    "double": "double",
-    "date": "date",
-    "timestamp_ntz": "timestamp",
-}
-
 _REJECTED = "status NOT IN ('header', 'loaded')"
 
 
@@ -86,48 +78,6 @@ def feed_records(csv_lines: DataFrame, feed: str) -> DataFrame:
     return loaded_records(parse_lines(table_lines(csv_lines, feed), FEEDS[feed]))
 
 
-def infer_columns(lines: DataFrame) -> DataFrame:
-    """The name, narrowest type and fill of every column of every file, judged on all records.
-
-    Records with unclosed quotes, or with another field count than their header, are ignored.
-    Fields are tallied per file, field count and position before they meet the headers, so only
-    the tallies are shuffled.
-    """
-    split = lines.select("*", once(F.expr(split_fields("line"))).alias("fields"))
-    cells = split.where("line <> ''").selectExpr(
-        "*", "size(fields) AS width", "posexplode(fields) AS (at, cell)"
-    )
-    place = ["feed", "file_name", "width", "at"]
-    tallies = cells.groupBy(*place, F.expr("if(is_header, cell, NULL) AS column_name")).agg(
-        F.expr("count_if(NOT is_header AND cell <> '') AS n_values"),
-        F.expr("count_if(NOT is_header AND cell = '') AS n_nulls"),
-        *(F.expr(f"count_if(NOT is_header AND {_fits(t)}) AS fit_{t}") for t in INFERRED_TYPES),
-    )
-    counts = ["n_values", "n_nulls", *(f"fit_{type_name}" for type_name in INFERRED_TYPES)]
-    columns = tallies.groupBy(*place).agg(
-        F.min("column_name").alias("column_name"), *(F.sum(name).alias(name) for name in counts)
-    )
-    narrowest = " ".join(
-        f"WHEN fit_{type_name} = n_values THEN '{label}'"
-        for type_name, label in INFERRED_TYPES.items()
-    )
-    return columns.where("column_name IS NOT NULL").selectExpr(
-        "feed",
-        "file_name",
-        "at + 1 AS position",
-        "nullif(column_name, '') AS column_name",
-        f"CASE WHEN n_values = 0 THEN 'string' {narrowest} ELSE 'string' END AS inferred_type",
-        "n_values",
-        "n_nulls",
-    )
-
-
-def _fits(type_name: str) -> str:
-    """Whether ``cell`` fits a type. Without a declared schema, 12.0 is not taken for a bigint."""
-    fits = f"{parse_field('cell', type_name)} IS NOT NULL"
-    return f"NOT contains(cell, '.') AND {fits}" if type_name == "bigint" else fits
-
-
 def _with_width(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add ``_width``, the number of fields that the records of each line's file must have."""
     full = len(schema)

@@ -10,7 +10,7 @@ from martwright.plans.churn import marts, staging
 from martwright.plans.churn.staging import Staged
 from martwright.scratch import materialize
 from martwright.sinks.warehouse import Warehouse
-from martwright.streaming.runner import catch_up, first_sightings
+from martwright.streaming.runner import first_sightings, keep_counts
 
 
 def count_churn(warehouse: Warehouse, terminations: DataFrame, staged: Staged) -> DataFrame:
@@ -26,6 +26,4 @@ def count_churn(warehouse: Warehouse, terminations: DataFrame, staged: Staged) -
         .groupBy(month_start("churn_date").alias("month"), "state")
         .agg(F.count("*").alias("churn_count"))
     )
-    table = warehouse.table("analytics.churn_counts").create(counts.schema)
-    catch_up(warehouse, "churn_counts", counts, lambda rows, _: table.overwrite(rows), "complete")
-    return table.read()
+    return keep_counts(warehouse, "churn_counts", counts)

@@ -11,11 +11,11 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from martwright.folder import Folder
 from martwright.scratch import cached, scratch_folder
-from martwright.session import temporary_defaults
+from martwright.session import temporary_settings, unchosen
 from martwright.sinks.table import Table
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.schemas import RAW_TABLES
@@ -34,7 +34,8 @@ _STATE_SETTINGS = {
 
 def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes at most so many new files per batch, or all of them."""
-    reader = spark.readStream
+    # By default Spark silently skips files that are a week older than the newest one it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
@@ -75,25 +76,33 @@ def catch_up(
     name: str,
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, str], object],
-    output_mode: str = "append",
 ) -> None:
-    """Pass everything new to ``apply_batch``, with an id that a repeated batch keeps."""
+    """Pass all new rows to ``apply_batch``, with an id that a repeated batch keeps."""
 
-    def apply_once(batch: DataFrame, number: int) -> None:
+    def apply_cached(batch: DataFrame, number: int) -> None:
         with cached(batch):
             apply_batch(batch, f"{name}-{number}")
 
-    writer = (
-        stream.writeStream.foreachBatch(apply_once)
-        .outputMode(output_mode)
-        .option("checkpointLocation", warehouse.progress_folder(name))
-        .trigger(availableNow=True)
-    )
-    with temporary_defaults(warehouse.spark, _STATE_SETTINGS):
-        query = writer.start()
+    _writer(warehouse, name, stream).foreachBatch(apply_cached).start().awaitTermination()
+
+
+def keep_counts(warehouse: Warehouse, name: str, counts: DataFrame) -> DataFrame:
+    """Rewrite ``analytics.<name>`` after each batch from a streaming aggregate of few groups."""
+    spark, table = warehouse.spark, warehouse.table(f"analytics.{name}").create(counts.schema)
+    writer = _writer(warehouse, name, counts).outputMode("complete")
+    # State is never repartitioned, and every partition writes files in every batch.
+    partitions = {"spark.sql.shuffle.partitions": str(warehouse.buckets)}
+    with temporary_settings(spark, unchosen(spark, _STATE_SETTINGS) | partitions):
+        query = writer.foreachBatch(lambda totals, _: table.overwrite(totals)).start()
     query.awaitTermination()
+    return table.read()
 
 
 def append_batch(warehouse: Warehouse, name: str, rows: DataFrame, batch_id: str) -> Table:
     """Append a batch's rows exactly once to a table that is created if absent."""
     return warehouse.table(name).create(rows.schema.toNullable()).append(rows, batch_id)
+
+
+def _writer(warehouse: Warehouse, name: str, stream: DataFrame) -> DataStreamWriter:
+    writer = stream.writeStream.option("checkpointLocation", warehouse.progress_folder(name))
+    return writer.trigger(availableNow=True)

@@ -13,7 +13,7 @@ from martwright.plans.sessions import models
 from martwright.scratch import cached
 from martwright.sinks.loads import replace_by_key
 from martwright.sinks.warehouse import Warehouse
-from martwright.streaming.runner import catch_up, first_sightings
+from martwright.streaming.runner import catch_up, first_sightings, keep_counts
 
 _HISTORY_SCHEMA = (
     "sessionid string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
@@ -65,13 +65,7 @@ def count_hourly(warehouse: Warehouse, times: DataFrame, grace_days: int = 3) ->
             F.expr("count_if(mark = 'seen') - count_if(mark = 'timely') AS late_events"),
         )
     )
-    table = warehouse.table("analytics.hourly_sessions").create(counts.schema)
-
-    def store(changed: DataFrame, _: str) -> None:
-        replace_by_key(table, changed, ["hour_start"])
-
-    catch_up(warehouse, "hourly_sessions", counts, store, output_mode="update")
-    return table.read()
+    return keep_counts(warehouse, "hourly_sessions", counts)
 
 
 def keep_history(warehouse: Warehouse, times: DataFrame) -> DataFrame:

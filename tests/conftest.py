@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from martwright.session import build_session
+from martwright.session import build_session, temporary_settings
 from martwright.sinks.warehouse import Warehouse
 from tests.odd_tables import odd_tables, write_tables
 
@@ -63,19 +64,8 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def configure(spark):
     """Changes session settings until the end of the test."""
-    previous = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            previous.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in previous.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(temporary_settings(spark, settings))
 
 
 @pytest.fixture

@@ -241,6 +241,7 @@ def _csv_lines(pick: random.Random) -> Rows:
         files[feed, "blank header.csv"] = ["", record(types)]
     files["user_session_channel", "two.csv"] = ['"userid","a,b"', "1,s1", "2,"]
     files["user_session_channel", "two and three.csv"] = ["userid,sessionid", "1,s1", "1,s1,Ads"]
+    files["termination", "wider.csv"] = ["INDIVIDUAL_ID,,reason", "1,2025-01-01,moved"]
     crossings = [(9, 2.0, 0.0), (8, 2.0, 0.0), (7, -179.999, 5.0), (6, -170, 89.99), ("", 7, 0)]
     files["turning_movement", "crossings.csv"] = [
         "header",

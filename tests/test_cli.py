@@ -108,10 +108,11 @@ def test_a_built_index_can_be_searched(run, tmp_path, capsys):
     run("search --text 'what is ethics' --hits 1")
     output = capsys.readouterr().out
     assert "Ethics ..." in output and "Bread" not in output
+    assert run("sql --select 'SELECT id FROM search_article_texts'") == 0
 
 
 def test_prices_are_exported_to_the_named_database(spark, run, monkeypatch):
-    database = Database.embedded(spark)
+    database = Database.for_trial(spark)
     monkeypatch.setenv(URL_VARIABLE, database.url)
     run("export-prices --data {data} --as-of 2025-04-01 --symbols UP --days 7")
     assert database.count_rows(spark, "stock_input") == 5

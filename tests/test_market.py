@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import pytest
 
-from martwright.plans.market import indicators, jobs
+from martwright.plans.market import analysis, indicators, jobs
 from martwright.plans.market.bars import current_bars, fetched_before, read_bars
 from martwright.sinks.audits import CheckError
 from martwright.sources.tables import read_source
@@ -64,6 +64,11 @@ def test_smoothing_matches_the_recursion_over_decades(spark, count):
     assert averages[count:] == pytest.approx(expected, rel=1e-10)
 
 
+def test_splits_are_taken_out_of_earlier_closes(spark):
+    adjusted = analysis.adjust_for_splits(daily_bars(spark, A=[100, 51, 0, 35, 350, 35, 105]))
+    assert column(adjusted, "adjusted_close") == pytest.approx([150, 153, 105, 105, 105, 105])
+
+
 def test_indicators_are_published_with_their_cuts(spark, warehouse):
     jobs.build_indicators(warehouse, daily_bars(spark, A=[1, *[None] * 5]))
     assert warehouse.read("analytics.stock_trend").count() == 5

@@ -79,6 +79,12 @@ def test_a_reader_keeps_its_rows_and_old_folders_are_only_listed(table, pairs):
     assert all(unused in file for file in before.inputFiles())
 
 
+def test_an_overtaken_write_is_refused(table, pairs):
+    with pytest.raises(FileExistsError):
+        table.replace(pairs(("slow", 1)), audit=lambda _: table.replace(pairs(("fast", 1))))
+    assert_rows(table.read(), [("fast", 1)])
+
+
 def test_repeating_a_load_id_appends_nothing(table, pairs):
     table.create(PAIRS)
     for load_id in ("first", "first", "second"):
@@ -176,7 +182,7 @@ def test_any_text_survives_a_csv_export(spark, tmp_path):
 
 
 def test_a_database_table_is_rewritten_whole_after_a_failed_write(spark):
-    database = Database.embedded(spark)
+    database = Database.for_trial(spark)
     failing = spark.range(100).selectExpr("if(id = 99, raise_error('lost'), id) AS id")
     with pytest.raises(PySparkException, match="lost"):
         database.replace_table("numbers", failing)
@@ -187,7 +193,7 @@ def test_a_database_table_is_rewritten_whole_after_a_failed_write(spark):
 def test_a_database_table_with_doubled_rows_is_written_again(spark, monkeypatch):
     counts = iter([6, 3])
     monkeypatch.setattr(Database, "count_rows", lambda *_: next(counts))
-    Database.embedded(spark).replace_table("numbers", spark.range(3))
+    Database.for_trial(spark).replace_table("numbers", spark.range(3))
     assert next(counts, None) is None
 
 

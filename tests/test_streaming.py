@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from contextlib import contextmanager
 from datetime import datetime
@@ -105,3 +106,11 @@ def test_a_file_with_one_bad_record_is_refused_whole(warehouse, tmp_path, land):
     stored = feeds.load_whole_files(warehouse, tmp_path, TIMES)
     assert_rows(stored, [("sound.csv", "a", None), ("corrected.csv", "b", None)])
     assert_rows(warehouse.read(f"audit.{TIMES}_refused"), [("faulty.csv", 2, 1, "bad_value")])
+
+
+def test_a_file_is_loaded_however_long_ago_it_was_written(warehouse, tmp_path, land):
+    land("today.csv", "a,")
+    feeds.load_records(warehouse, tmp_path, TIMES)
+    land("from-the-archive.csv", "b,")
+    os.utime(tmp_path / f"feed={TIMES}" / "from-the-archive.csv", (1e9, 1e9))
+    assert feeds.load_records(warehouse, tmp_path, TIMES).count() == 2
