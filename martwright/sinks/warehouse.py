@@ -11,13 +11,14 @@ from martwright.scratch import runs_in_one_process, scratch_folder
 from martwright.session import prepare
 from martwright.sinks.table import Partitioning, Table, by_hash
 
+_MAX_DEFAULT_BUCKETS = 1024
+
 
 class Warehouse:
     """A folder of tables named ``schema.table``, on storage that all executors share.
 
     ``buckets`` is the number of partitions of stream state and of tables that are updated by key.
-    It is fixed for each when it is created. The default is the number of shuffle partitions on a
-    cluster, up to 1,024, and the number of cores in one process.
+    It is fixed for each when it is created, and by default follows the size of the cluster.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
@@ -74,6 +75,8 @@ def expose_view(name: str, rows: DataFrame) -> DataFrame:
 
 
 def _default_buckets(spark: SparkSession) -> int:
-    if runs_in_one_process(spark):
-        return spark.sparkContext.defaultParallelism
-    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), 1024)
+    """The number of cores. A cluster may still be scaling up, so its shuffle setting goes first."""
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    if chosen and not runs_in_one_process(spark):
+        return min(int(chosen), _MAX_DEFAULT_BUCKETS)
+    return min(spark.sparkContext.defaultParallelism, _MAX_DEFAULT_BUCKETS)

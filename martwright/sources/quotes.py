@@ -22,7 +22,7 @@ BAR_FIELDS = {
 _SERIES_TYPE = "map<string, struct<{}>>".format(
     ", ".join(f"`{key}`: string" for key, _ in BAR_FIELDS.values())
 )
-_NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d{1,2})?\s*\z"
+_NUMBER = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,2})?\s*\z"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -50,7 +50,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
             ELSE 'ok'
         END""")
     return typed.select("*", once(status).alias("status")).selectExpr(
-        "payload_id", "symbol", "status", "if(status = 'ok', sort_array(bars, false), NULL) AS bars"
+        "payload_id", "symbol", "status", "if(status = 'ok', bars, NULL) AS bars"
     )
 
 
@@ -77,27 +77,27 @@ def _lacks_series() -> Column:
 
 
 def _entries() -> Column:
-    return F.expr(f"coalesce(map_entries(response.body.`{SERIES_KEY}`), array())")
+    """The series by falling date. The parser keeps repeated dates, and the last one comes first."""
+    return F.expr(f"""
+        sort_array(
+            transform(
+                coalesce(map_entries(response.body.`{SERIES_KEY}`), array()),
+                (entry, place) -> struct(entry.key AS day, place AS place, entry.value AS texts)),
+            false)""")
 
 
 def _typed_bars() -> Column:
-    """The last entry of each date as a typed bar, or as null if any part does not parse."""
-    last_of_each_date = """
-        if(size(array_distinct(entries.key)) = size(entries),
-           entries,
-           filter(entries, (entry, at) ->
-               NOT array_contains(slice(entries.key, at + 2, size(entries)), entry.key)))"""
-    values = [f"{parse_field('entry.key', 'date')} AS date"]
-    given = ["1"]
+    """One typed bar for each date among the entries; null where any part does not parse."""
+    values = [f"{parse_field('entry.day', 'date')} AS date"]
+    understood = ["read.bar.date IS NOT NULL"]
     for name, (key, type_name) in BAR_FIELDS.items():
-        text = f"entry.value.`{key}`"
-        values.append(
-            f"if({text} RLIKE r'{_NUMBER}', try_cast({text} AS {type_name}), NULL) AS {name}"
-        )
-        given.append(f"int({text} IS NOT NULL)")
-    understood = " + ".join(f"int(read.bar.{name} IS NOT NULL)" for name in ("date", *BAR_FIELDS))
+        text = f"entry.texts.`{key}`"
+        number = f"if({text} RLIKE r'{_NUMBER}', try_cast({text} AS {type_name}), NULL)"
+        values.append(f"{number} AS {name}")
+        understood.append(f"(read.bar.{name} IS NOT NULL OR read.texts.`{key}` IS NULL)")
     return F.expr(f"""
         transform(
-            transform({last_of_each_date}, entry ->
-                struct(struct({", ".join(values)}) AS bar, {" + ".join(given)} AS given)),
-            read -> if({understood} = read.given, read.bar, NULL))""")
+            transform(
+                filter(entries, (entry, at) -> at = 0 OR entry.day <> entries[at - 1].day),
+                entry -> struct(struct({", ".join(values)}) AS bar, entry.texts AS texts)),
+            read -> if({" AND ".join(understood)}, read.bar, NULL))""")
