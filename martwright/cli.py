@@ -13,6 +13,7 @@ from martwright.catalog import QUERIES, public_functions
 from martwright.reporting import log
 from martwright.session import build_session
 from martwright.sinks.audits import CheckError
+from martwright.sinks.table import MissingTableError
 from martwright.sinks.warehouse import Warehouse
 
 # How an option is read, by the annotation of its parameter.
@@ -28,7 +29,7 @@ _OPTION_TYPES = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if data failed a check that it had to pass."""
+    """Run one command. The exit status is 1 if a required check failed or a table is missing."""
     options = vars(_parser().parse_args(arguments))
     command = options.pop("command")
     if command is _list_queries:
@@ -39,7 +40,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     warehouse = Warehouse(build_session(), options.pop("warehouse"), options.pop("buckets"))
     try:
         command(warehouse, **options)
-    except CheckError as failure:
+    except (CheckError, MissingTableError) as failure:
         log.error("%s", failure)
         return 1
     return 0

@@ -27,7 +27,7 @@ from martwright.plans.sessions.models import read_sessions, session_summary
 from martwright.sinks.audits import audited_publish
 from martwright.sinks.database import Database
 from martwright.sinks.warehouse import Warehouse, expose_view
-from martwright.sources.schemas import RAW_TABLES
+from martwright.sources.schemas import FEEDS, RAW_TABLES
 from martwright.sources.tables import loaded_between, read_source
 from martwright.streaming import churn as churn_streams
 from martwright.streaming import feeds as feed_streams
@@ -203,6 +203,8 @@ def stream_feed(
     warehouse: Warehouse, landing: str, feed: str, files_per_batch: int | None = None
 ) -> None:
     """Append the good records of a feed's new CSV files, and set the others aside."""
+    if feed not in FEEDS:
+        raise SystemExit(f"There is no feed named {feed}; choose from {', '.join(FEEDS)}")
     feed_streams.load_records(warehouse, landing, feed, files_per_batch)
 
 

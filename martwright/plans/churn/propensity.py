@@ -57,9 +57,13 @@ def train(people: DataFrame) -> GeneralizedLinearRegressionModel:
 
 
 def score(model: GeneralizedLinearRegressionModel, people: DataFrame) -> DataFrame:
-    """Everyone's ``probability`` of leaving, also where inputs or the label are missing."""
+    """Everyone's ``probability`` of leaving, also where inputs or the label are missing.
+
+    It has nine decimals; later digits vary with the order in which training tasks finish.
+    """
     scored = model.transform(_with_features(people))
-    return scored.selectExpr("individual_id", "held_out", "churn", "prediction AS probability")
+    probability = F.round("prediction", 9).alias("probability")
+    return scored.select("individual_id", "held_out", "churn", probability)
 
 
 def quality(scores: DataFrame) -> DataFrame:

@@ -51,9 +51,12 @@ def train(training: DataFrame) -> LinearRegressionModel:
 
 
 def predict(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
-    """Each example's ``actual_return`` beside the model's ``predicted_return``."""
+    """Each example's ``actual_return`` beside the model's ``predicted_return``.
+
+    That has twelve decimals; later digits vary with the order in which training tasks finish.
+    """
     return model.transform(_vectorized(rows)).selectExpr(
-        *BAR_KEY, "actual_return", "prediction AS predicted_return"
+        *BAR_KEY, "actual_return", "round(prediction, 12) AS predicted_return"
     )
 
 

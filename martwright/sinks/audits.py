@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 
 from martwright.operators.checks import Check, count_failures, find_failures
 from martwright.operators.keys import duplicate_profile
-from martwright.reporting import report
+from martwright.reporting import log, report
 from martwright.sinks.table import Table
 from martwright.sinks.warehouse import Warehouse
 
@@ -37,6 +37,8 @@ def run_checks(
     failed = [outcome for outcome in report(f"{suite} checks", counts) if outcome.should_error]
     if must_pass and failed:
         raise CheckError(f"{suite} failed its checks", failed)
+    if failed:
+        log.warning("Failed checks: %d; see audit.%s_failures", len(failed), suite)
     return counts
 
 

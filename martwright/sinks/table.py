@@ -211,7 +211,7 @@ class Table:
     def _current(self) -> _Version:
         name = self.folder.last_name("version-*.json")
         if name is None:
-            raise MissingTableError(self.folder.path)
+            raise MissingTableError(f"No table has been created at {self.folder.path}")
         return _Version.from_json(self.folder.read_text(name))
 
     def _publish(self, version: _Version) -> None:

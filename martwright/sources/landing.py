@@ -1,14 +1,15 @@
 """Lines of CSV files, from the ``csv_lines`` table or from a landing folder.
 
 A landing folder has one subfolder ``feed=<name>`` per feed, holding that feed's CSV files. Either
-source gives the columns ``file_name``, ``is_header`` and ``line``.
+source gives the columns ``file_name``, ``is_header`` and ``line``. A landed file is named by its
+path below the feed's folder, so files of one name in different subfolders are told apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -18,13 +19,8 @@ from martwright.scratch import scratch_folder
 LINES_PER_PIECE = 250_000
 
 # Spark chooses the names of the files it writes, so a landed piece carries its file's name in its
-# folder, "piece=<number>-<name>", escaped once as a folder name and once more as a URL.
-_FILE_NAME = r"""
-    CASE WHEN contains(_metadata.file_path, '/piece=')
-         THEN regexp_extract(_metadata.file_path, r'/piece=\d+-([^/]*)/[^/]+$', 1)
-         ELSE replace(_metadata.file_name, '%', '%25')
-    END"""
-_UNESCAPED = "url_decode(url_decode(replace(file_name, '+', '%252B')))"
+# folder, as "piece=<number>-<escaped name>".
+_PIECE = r"^piece=\d+-([^/]*)/"
 
 
 def feed_folder(landing: str, feed: str) -> str:
@@ -82,8 +78,7 @@ def scan_files(reader: DataFrameReader | DataStreamReader, landing: str, feed: s
     """Scan a feed's files as a batch or a stream. Pass each batch to :func:`mark_headers`."""
     text = reader.text(feed_folder(landing, feed), lineSep="\n", recursiveFileLookup=True)
     return text.selectExpr(
-        f"{_FILE_NAME} AS file_name",
-        "xxhash64(_metadata.file_path) AS piece",
+        f"substring_index(_metadata.file_path, '{feed_folder('', feed)}/', -1) AS path",
         "_metadata.file_block_start AS split_start",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
@@ -94,13 +89,20 @@ def mark_headers(scan: DataFrame) -> DataFrame:
 
     Lines are ranked within their input split, not their file, so a huge file is no hot group.
     """
-    in_split = Window.partitionBy("piece", "split_start", "file_name").orderBy("ordinal")
+    in_split = Window.partitionBy("path", "split_start").orderBy("ordinal")
     is_header = (F.col("split_start") == 0) & (F.row_number().over(in_split) == 1)
+    piece_of = _unescaped(_unescaped(F.regexp_extract("path", _PIECE, 1)))
+    file_name = F.when(F.col("path").rlike(_PIECE), piece_of).otherwise(_unescaped(F.col("path")))
     return scan.withColumn("ordinal", F.monotonically_increasing_id()).select(
-        F.expr(_UNESCAPED).alias("file_name"), is_header.alias("is_header"), "line"
+        file_name.alias("file_name"), is_header.alias("is_header"), "line"
     )
 
 
+def _unescaped(text: Column) -> Column:
+    """Undo the percent escapes of a URL or a partition folder, where a plus is just a plus."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
 def _writers(spark: SparkSession) -> int:
     """A fixed task count: many tiny files are slow to create, however few bytes they hold."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

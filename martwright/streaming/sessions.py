@@ -11,7 +11,7 @@ from martwright.operators.history import chain_versions
 from martwright.operators.merge import key_list
 from martwright.plans.sessions import models
 from martwright.scratch import cached
-from martwright.sinks.loads import replace_by_key
+from martwright.sinks.table import by_month
 from martwright.sinks.warehouse import Warehouse
 from martwright.streaming.runner import catch_up, first_sightings, keep_counts
 
@@ -69,16 +69,22 @@ def count_hourly(warehouse: Warehouse, times: DataFrame, grace_days: int = 3) ->
 
 
 def keep_history(warehouse: Warehouse, times: DataFrame) -> DataFrame:
-    """Maintain type-2 history of session times, fitting late rows in between older versions."""
+    """Maintain type-2 history of session times, fitting late rows in between older versions.
+
+    A batch chains its sessions' versions anew, and rewrites only the months that these lie in.
+    """
     table = warehouse.table("snapshot.session_times")
-    table.create(_HISTORY_SCHEMA, warehouse.by_key("sessionid"))
+    table.create(_HISTORY_SCHEMA, by_month("valid_from"))
 
     def merge(batch: DataFrame, _: str) -> None:
         arrived = models.timed_events(batch).selectExpr("sessionid", "ts AS valid_from")
         touched = key_list(arrived, ["sessionid"])
         stored = table.read().join(touched, "sessionid", "left_semi")
         changes = stack([stored.select(*arrived.columns), arrived]).distinct()
-        replace_by_key(table, chain_versions(changes, ["sessionid"]), ["sessionid"], touched)
+        versions = chain_versions(changes, ["sessionid"])
+        months = table.partitions_of(versions)
+        others = table.read(months).join(touched, "sessionid", "left_anti")
+        table.overwrite(stack([others, versions]), months)
 
     catch_up(warehouse, "session_times", times, merge)
     return table.read()

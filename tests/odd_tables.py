@@ -36,9 +36,9 @@ def write_tables(folder: Path, tables: Mapping[str, Rows]) -> str:
     return str(folder)
 
 
-def odd_tables() -> dict[str, Rows]:
-    """The same rows on every call."""
-    pick = random.Random(7)
+def odd_tables(seed: int = 7) -> dict[str, Rows]:
+    """The same rows on every call with one seed."""
+    pick = random.Random(seed)
     return {
         "stock_price": _deliveries(pick),
         "quote_payloads": _payloads(),

@@ -77,9 +77,13 @@ def test_shuffled_waves_and_a_stop_change_nothing(warehouse, odd_dir, tmp_path,
 @pytest.fixture
 def land(tmp_path):
     """Lands a file of session times."""
-    folder = tmp_path / f"feed={TIMES}"
-    folder.mkdir()
-    return lambda name, *lines: (folder / name).write_text("\n".join(["sessionid,ts", *lines]))
+
+    def write(name, *lines):
+        path = tmp_path / f"feed={TIMES}" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(["sessionid,ts", *lines]))
+
+    return write
 
 
 def test_each_record_is_appended_or_set_aside_exactly_once(warehouse, tmp_path, land):
@@ -114,3 +118,10 @@ def test_a_file_is_loaded_however_long_ago_it_was_written(warehouse, tmp_path, l
     land("from-the-archive.csv", "b,")
     os.utime(tmp_path / f"feed={TIMES}" / "from-the-archive.csv", (1e9, 1e9))
     assert feeds.load_records(warehouse, tmp_path, TIMES).count() == 2
+
+
+def test_a_refused_file_does_not_take_its_namesakes_along(warehouse, tmp_path, land):
+    land("monday/data.csv", "a,noon")
+    land("tuesday/data.csv", "b,")
+    stored = feeds.load_whole_files(warehouse, tmp_path, TIMES)
+    assert_rows(stored, [("tuesday/data.csv", "b", None)])
