@@ -25,6 +25,7 @@ BAR_SCHEMA = (
     "open double, high double, low double, close double, volume bigint"
 )
 
+# A few symbols by name, or any number of them as a key list.
 Symbols = DataFrame | Sequence[str]
 
 
@@ -70,8 +71,10 @@ def trailing_bars(
     """The bars of a trailing period as known on ``as_of``, for some symbols or for all."""
     seen = dated_within(fetched_before(deliveries, as_of + timedelta(1)), as_of, days)
     if isinstance(symbols, DataFrame):
-        return current_bars(seen).join(symbols.select("symbol").distinct(), "symbol", "left_semi")
-    return current_bars(seen if symbols is None else seen.where(F.col("symbol").isin(*symbols)))
+        seen = seen.join(symbols, "symbol", "left_semi")
+    elif symbols is not None:
+        seen = seen.where(F.col("symbol").isin(list(symbols)))
+    return current_bars(seen)
 
 
 def symbol_date_key() -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.frames import stack_labelled
+from martwright.operators.merge import key_list
 from martwright.operators.ordering import newest_rows, top_rows, with_position
 from martwright.plans.forecast import drift, series
 from martwright.plans.market import analysis, bars, indicators, jobs
@@ -38,7 +39,7 @@ def delivered_period(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing 180 days of bars of the symbols that the quote service is asked about."""
-    quoted = read_source(spark, data_dir, "quote_payloads")
+    quoted = key_list(read_source(spark, data_dir, "quote_payloads"), ["symbol"])
     return bars.trailing_bars(price_deliveries(spark, data_dir), APRIL_RUN, 180, quoted)
 
 

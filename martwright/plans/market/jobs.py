@@ -83,9 +83,8 @@ def load_prices(
     A listed symbol without new bars ends up without rows.
     """
     table = warehouse.table("raw.stock_price").create(BAR_SCHEMA, warehouse.by_key("symbol"))
-    if isinstance(symbols, DataFrame):
-        listed = symbols = key_list(symbols, ["symbol"])
-    else:
+    listed = symbols
+    if not isinstance(symbols, DataFrame):
         named = warehouse.spark.createDataFrame(zip(symbols), "symbol string")
         listed = key_list(named, ["symbol"])
     bars = price_bars.trailing_bars(deliveries, as_of, days, symbols)

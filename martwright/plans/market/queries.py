@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martwright.operators.frames import stack_labelled
 from martwright.operators.keys import compare_counts
+from martwright.operators.merge import key_list
 from martwright.plans.forecast import jobs as forecast_jobs
 from martwright.plans.market import analysis, bars, indicators, jobs
 from martwright.plans.market.bars import read_bars, read_quotes
@@ -47,9 +48,9 @@ def stock_price_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """180 days of all symbols as of January, then reloaded in April for the quoted symbols."""
     warehouse = Warehouse.temporary(spark)
     deliveries = read_source(spark, data_dir, "stock_price")
-    jobs.load_prices(warehouse, deliveries, symbols=deliveries, as_of=FIRST_LOAD)
-    quoted = read_source(spark, data_dir, "quote_payloads")
-    return jobs.load_prices(warehouse, deliveries, symbols=quoted, as_of=APRIL_RUN)
+    jobs.load_prices(warehouse, deliveries, key_list(deliveries, ["symbol"]), as_of=FIRST_LOAD)
+    quoted = key_list(read_source(spark, data_dir, "quote_payloads"), ["symbol"])
+    return jobs.load_prices(warehouse, deliveries, quoted, as_of=APRIL_RUN)
 
 
 def stock_input_load(spark: SparkSession, data_dir: str) -> DataFrame:
