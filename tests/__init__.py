@@ -1,0 +1 @@
+"""Tests of the library, and the helpers that they share."""

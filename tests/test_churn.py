@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martwright.plans.churn import jobs, propensity, queries
 from martwright.plans.churn.staging import Staged
 from martwright.sources.tables import loaded_between, read_source
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 
 
 def test_a_build_that_stopped_after_the_fact_is_completed_by_a_rerun(spark, warehouse, odd_dir):
@@ -51,3 +51,12 @@ def test_propensity_scores_odd_rows_and_ignores_held_out_labels(spark, odd_dir):
     assert "acct_suspd_date" not in people.columns
     assert all(0 <= row.probability <= 1 for row in scores.collect())
     assert_rows(again, rows_of(scores))
+
+
+def test_propensity_scores_exactly_the_people_with_one_distinct_row(spark, odd_dir):
+    unambiguous = """
+        SELECT individual_id, individual_id % 5 = 0 AS held_out, churn
+        FROM (SELECT DISTINCT * FROM autoinsurance_churn_staging) WHERE individual_id IS NOT NULL
+        QUALIFY count(*) OVER (PARTITION BY individual_id) = 1"""
+    scores = queries.churn_propensity(spark, odd_dir)
+    assert_matches_sql(scores.drop("probability"), unambiguous, odd_dir)

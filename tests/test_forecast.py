@@ -11,8 +11,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from martwright.plans.forecast import automatic, drift, jobs, pooled, queries, series
+from martwright.plans.market.expected_sql import BARS_CTE
 from martwright.sinks.warehouse import Warehouse
-from tests.comparing import assert_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.series import daily_bars
 
 
@@ -106,4 +107,11 @@ def test_the_pooled_model_predicts_unseen_symbols_and_reruns_agree(spark, odd_di
     first = rows_of(queries.forecast_pooled_model(spark, odd_dir))
     assert "WEEKEND" in {row[0] for row in first}, "a symbol first listed after training"
     assert all(math.isfinite(row[3]) for row in first)
-    assert_rows(queries.forecast_pooled_model(spark, odd_dir), first)
+    again = queries.forecast_pooled_model(spark, odd_dir)
+    assert_rows(again, first)
+    returns = f"""
+        WITH {BARS_CTE}
+        SELECT symbol, date, close / lag(close) OVER w - 1 AS actual_return
+        FROM bars WHERE close > 0 WINDOW w AS (PARTITION BY symbol ORDER BY date)
+        QUALIFY actual_return IS NOT NULL AND date >= DATE '2025-03-01'"""
+    assert_matches_sql(again.drop("predicted_return"), returns, odd_dir)

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -131,6 +135,21 @@ def test_text_search_skips_wordless_queries_and_reruns_agree(spark, odd_dir):
     assert_rows(queries.semantic_search(spark, odd_dir), hits)
 
 
+def test_text_search_scores_like_brute_force(spark, odd_dir):
+    texts = fetch(
+        odd_dir,
+        """SELECT article_id, arg_max(concat(title, ' ', subtitle), record_id) AS text
+           FROM articles GROUP BY article_id""",
+    ).text
+    seen_in = Counter(word for text in texts for word in set(re.findall(r"[^\W_]+", text.lower())))
+    model = WordModel({word: 1 - math.log(n, len(texts) + 2) for word, n in seen_in.items()})
+    asked = fetch(odd_dir, "FROM search_queries").set_index("query_id").query_text
+    hits = queries.semantic_search(spark, odd_dir).toPandas().sort_values("rank")
+    for query_id, found in hits.groupby("query_id"):
+        scores = model(list(texts)) @ model([asked[query_id]])[0]
+        assert found.score.to_numpy() == pytest.approx(np.sort(scores)[:-6:-1], abs=1e-5)
+
+
 def test_the_built_index_answers_like_brute_force(spark, odd_dir):
     records = fetch(odd_dir, f"{PREPARE_ARTICLES} ORDER BY record_id")
     *vectors, question = WordModel()([*records.text, queries.SAMPLE_QUESTION]).astype(float)
