@@ -6,6 +6,7 @@ import random
 from datetime import date, timedelta
 from itertools import pairwise
 
+import pyarrow.parquet as pq
 import pytest
 
 from martwright.plans.market import analysis, indicators, jobs
@@ -115,3 +116,11 @@ def test_restating_equals_a_rebuild_and_can_be_replayed(spark, warehouse, odd_di
     replayed = jobs.restate_moving_averages(warehouse, deliveries, MARCH)
     rebuilt = jobs.build_moving_averages(warehouse, read_bars(spark, odd_dir))
     assert_rows(replayed, [(*row, "kept") for row in rows_of(rebuilt)])
+
+
+def test_the_dated_table_is_in_order_across_its_files(spark, warehouse, odd_dir, many_partitions):
+    files = sorted(jobs.build_dated_indicators(warehouse, read_bars(spark, odd_dir)).inputFiles())
+    rows = [row for file in files for row in pq.read_table(file).to_pylist()]
+    assert len(files) > 1
+    assert [row["position"] for row in rows] == list(range(1, len(rows) + 1))
+    assert rows == sorted(rows, key=lambda row: (row["date"], row["symbol"]))
