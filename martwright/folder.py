@@ -54,15 +54,28 @@ class Folder:
         if self._files.exists(self._at(name)) or not self._files.rename(draft, self._at(name)):
             raise FileExistsError(self / name)
 
-    def new_temporary(self, prefix: str) -> str:
-        """Create a uniquely named folder inside this one that lasts until the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self.make(name)
-        self._files.deleteOnExit(self._at(name))
-        return self / name
-
     def _at(self, name: str):
         return self._hadoop_path(self / name)
 
     def _matches(self, pattern: str):
         return self._files.globStatus(self._at(pattern)) or []
+
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder inside ``parent`` that lasts until the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}")
+        self.make()
+        self._files.deleteOnExit(self._at(""))
+        self._handed_out: dict[str, str] = {}
+
+    def new_path(self) -> str:
+        """A path inside the folder that nothing has used yet."""
+        name = uuid4().hex
+        self._handed_out[self / name] = name
+        return self / name
+
+    def release(self, path: str) -> None:
+        """Remove what was written to a path from :meth:`new_path`. Any other path is refused."""
+        self._files.delete(self._at(self._handed_out.pop(path)), True)

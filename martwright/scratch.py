@@ -8,10 +8,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martwright.folder import Folder
+from martwright.folder import TemporaryFolder
+from martwright.session import temporary_settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
@@ -20,13 +23,7 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder in the cluster's shared checkpoint folder, kept until the application ends."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return Folder(spark, shared).new_temporary(f"martwright-{purpose}")
+    return _temporary_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -41,6 +38,39 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class Steps:
+    """The intermediate tables of a long job, which needs disk only for the steps still in use.
+
+    Tables that are not discarded last until the application ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = _temporary_folder(spark, "steps")
+        self._paths: dict[DataFrame, str] = {}
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, and the shuffle files behind the rows are freed at once."""
+        path = self._folder.new_path()
+        with temporary_settings(self._spark, _FREE_SHUFFLE_FILES):
+            rows.write.parquet(path)
+        table = self._spark.read.schema(rows.schema).parquet(path)
+        self._paths[table] = path
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables from :meth:`write` that nothing will read again."""
+        for table in tables:
+            self._folder.release(self._paths.pop(table))
+
+    def finish(self, rows: DataFrame) -> DataFrame:
+        """Write the job's result and discard all tables that led to it."""
+        earlier = list(self._paths)
+        result = self.write(rows)
+        self.discard(*earlier)
+        return result
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a ``with`` block. Lost blocks are recomputed from lineage."""
@@ -52,3 +82,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _temporary_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="martwright-"))
+        shared = spark.sparkContext.getCheckpointDir()
+    return TemporaryFolder(spark, shared, f"martwright-{purpose}")
