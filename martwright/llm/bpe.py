@@ -126,6 +126,7 @@ class Vocabulary:
         may_open_word[[token.encode()[0] for token in self.special_ids]] = False
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = is_space(data[:-1]) & may_open_word[data[1:]]
+        is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         buffers = pa.py_buffer(cuts), pa.py_buffer(data)
