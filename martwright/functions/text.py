@@ -13,6 +13,12 @@ def words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
 
 
+def folded_words(text: Column | str) -> Column:
+    """Like :func:`words`, but also equal where only upper case is, as for ``ß`` and ``ss``."""
+    # Without the trims, the optimizer would keep only the outermost change of case.
+    return words(F.trim(F.upper(F.trim(F.lower(text)))))
+
+
 def has_words(text: Column | str) -> Column:
     """True for a text with at least one letter or digit."""
     return F.rlike(text, F.lit(WORD))
@@ -26,3 +32,8 @@ def preview(text: Column | str, length: int = 50) -> Column:
 def strip_quotes(text: Column | str) -> Column:
     """A label without any double quotes."""
     return F.translate(text, '"', "")
+
+
+def unescaped(text: Column) -> Column:
+    """Undo the percent escapes of a URL or a partition folder, where a plus is just a plus."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

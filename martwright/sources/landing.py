@@ -7,13 +7,16 @@ path below the feed's folder, so files of one name in different subfolders are t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from martwright.folder import Folder
+from martwright.functions.text import unescaped
 from martwright.scratch import scratch_folder
 
 LINES_PER_PIECE = 250_000
@@ -21,6 +24,7 @@ LINES_PER_PIECE = 250_000
 # Spark chooses the names of the files it writes, so a landed piece carries its file's name in its
 # folder, as "piece=<number>-<escaped name>".
 _PIECE = r"^piece=\d+-([^/]*)/"
+_LATER_SPLIT = 0
 
 
 def feed_folder(landing: str, feed: str) -> str:
@@ -87,20 +91,23 @@ def scan_files(reader: DataFrameReader | DataStreamReader, landing: str, feed: s
 def mark_headers(scan: DataFrame) -> DataFrame:
     """Mark each file's first line. A copy of it further down is a record like any other.
 
-    Lines are ranked within their input split, not their file, so a huge file is no hot group.
+    The lines of a file's opening split reach one task together and in order, so the header is
+    where that task meets a new file. Nothing is shuffled.
     """
-    in_split = Window.partitionBy("path", "split_start").orderBy("ordinal")
-    is_header = (F.col("split_start") == 0) & (F.row_number().over(in_split) == 1)
-    piece_of = _unescaped(_unescaped(F.regexp_extract("path", _PIECE, 1)))
-    file_name = F.when(F.col("path").rlike(_PIECE), piece_of).otherwise(_unescaped(F.col("path")))
-    return scan.withColumn("ordinal", F.monotonically_increasing_id()).select(
-        file_name.alias("file_name"), is_header.alias("is_header"), "line"
-    )
-
 
-def _unescaped(text: Column) -> Column:
-    """Undo the percent escapes of a URL or a partition folder, where a plus is just a plus."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = _LATER_SPLIT
+        for batch in filter(len, batches):
+            files = batch["opening"].to_numpy()
+            is_header = (files != _LATER_SPLIT) & (np.diff(files, prepend=previous) != 0)
+            previous = files[-1]
+            yield batch.set_column(1, "is_header", pa.array(is_header))
+
+    piece_of = unescaped(unescaped(F.regexp_extract("path", _PIECE, 1)))
+    file_name = F.when(F.col("path").rlike(_PIECE), piece_of).otherwise(unescaped(F.col("path")))
+    opening = F.when(F.col("split_start") == 0, F.xxhash64("path")).otherwise(_LATER_SPLIT)
+    lines = scan.select(file_name.alias("file_name"), opening.alias("opening"), "line")
+    return lines.mapInArrow(mark, "file_name string, is_header boolean, line string")
 
 
 def _writers(spark: SparkSession) -> int:

@@ -22,7 +22,7 @@ BAR_FIELDS = {
 _SERIES_TYPE = "map<string, struct<{}>>".format(
     ", ".join(f"`{key}`: string" for key, _ in BAR_FIELDS.values())
 )
-_NUMBER = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,2})?\s*\z"
+_NUMBER = r"^\s*[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -34,13 +34,14 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload: ``payload_id``, ``symbol``, ``status`` and its ``bars``, newest first.
 
     The status is ``broken`` if the body is no JSON object or any date or non-null number in it
-    does not parse, ``empty`` if it has no bars, and ``ok`` otherwise. Only then are there bars.
-    Each payload is judged within its own row, so nothing is shuffled and nothing raises.
+    does not parse to a finite value, ``empty`` if it has no bars, and ``ok`` otherwise. Only then
+    are there bars. Each payload is judged within its own row, so nothing is shuffled or raised.
     """
     parsed = spread(payloads.select("payload_id", "symbol", "body")).select(
         "*", once(_parse_body(_SERIES_TYPE)).alias("response")
     )
     entries = F.when(_is_object(F.col("response")), _entries()).when(_lacks_series(), F.array())
+    entries = F.when(_is_one_value(), entries)
     listed = parsed.select("payload_id", "symbol", once(entries).alias("entries"))
     typed = listed.select("payload_id", "symbol", once(_typed_bars()).alias("bars"))
     status = F.expr("""
@@ -66,6 +67,15 @@ def _parse_body(series_type: str) -> Column:
     return F.from_json(wrapped, schema, _STRICT_JSON)
 
 
+def _is_one_value() -> Column:
+    """Whether the body also stands alone in an array.
+
+    Text after a value can pass for the rest of an outer object or of an outer array, but never for
+    both. A body that fits into both is therefore exactly one JSON value.
+    """
+    return F.json_array_length(F.concat(F.lit("["), "body", F.lit("]"))) == 1
+
+
 def _is_object(response: Column) -> Column:
     return response["unparsed"].isNull() & response["whole"] & response["body"].isNotNull()
 
@@ -94,7 +104,7 @@ def _typed_bars() -> Column:
         text = f"entry.texts.`{key}`"
         number = f"if({text} RLIKE r'{_NUMBER}', try_cast({text} AS {type_name}), NULL)"
         values.append(f"{number} AS {name}")
-        understood.append(f"(read.bar.{name} IS NOT NULL OR read.texts.`{key}` IS NULL)")
+        understood.append(f"(read.texts.`{key}` IS NULL OR abs(double(read.bar.{name})) < 'inf')")
     return F.expr(f"""
         transform(
             transform(

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 
 from martwright.plans.churn.jobs import build_from_files, load_raw_tables
 from martwright.plans.churn.staging import RAW_FEEDS
+from martwright.plans.market.jobs import load_recent_quotes
 from martwright.sources import csv_feeds
 from martwright.sources.landing import file_lines, land_files, table_lines
 from martwright.sources.quotes import parse_payloads, quoted_bars
@@ -18,6 +19,15 @@ from martwright.sources.tables import read_source
 from tests.comparing import assert_rows, rows_of
 from tests.odd_tables import quote_body
 
+SOUND = quote_body({"2025-03-03": "9"})
+NOT_JSON = [
+    SOUND + ',"x":1',
+    SOUND + ',"whole":true} junk',
+    SOUND + "] junk",
+    f"{SOUND},{SOUND}",
+    '{"Note":"x"},"body":' + SOUND,
+]
+
 
 def test_one_bad_bar_breaks_its_whole_payload_and_no_other(spark):
     good = {"2025-03-03": "7.5"}
@@ -31,6 +41,8 @@ def test_one_bad_bar_breaks_its_whole_payload_and_no_other(spark):
         quote_body(good | {"2025-02-29": "1"}): "broken",
         quote_body(good)[:-1]: "broken",
         quote_body(good) + "}": "broken",
+        quote_body(good | {"2025-03-04": "1e999"}): "broken",
+        **dict.fromkeys(NOT_JSON, "broken"),
     }
     rows = [(number, "A", body) for number, body in enumerate(bodies)]
     parsed = parse_payloads(spark.createDataFrame(rows, ["payload_id", "symbol", "body"]))
@@ -38,6 +50,14 @@ def test_one_bad_bar_breaks_its_whole_payload_and_no_other(spark):
     assert_rows(quoted_bars(parsed), [("A", date(2025, 3, 3), 1.5, 2.0, 1.0, 7.5, 10, 0)])
 
 
+def test_long_exponents_load_and_bodies_that_are_not_json_replace_nothing(spark, warehouse):
+    first = quote_body({"2025-03-03": "1e100", "2025-03-04": "1.5E+002"})
+    for bodies in ([first], NOT_JSON):
+        rows = [(number, "A", body) for number, body in enumerate(bodies)]
+        payloads = spark.createDataFrame(rows, ["payload_id", "symbol", "body"])
+        assert_rows(load_recent_quotes(warehouse, payloads).select("close"), [(1e100,), (150.0,)])
+
+
 def test_verdicts_do_not_depend_on_the_columns_read(spark, tmp_path):
     lines = ["id,day", "1,2025-01-01", '"2.0",', "", "3,2025-13-01", "4", '"5,', "id,day"]
     (tmp_path / "feed=termination").mkdir()
