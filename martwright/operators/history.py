@@ -12,68 +12,59 @@ from martwright.functions.dates import wall_clock
 from martwright.operators.merge import require_unique
 from martwright.operators.ordering import with_previous
 
-# What a history holds besides the source's columns. A key's latest version is either open, or
-# was closed when the key left the source.
-HISTORY_COLUMNS = "version int, valid_from timestamp_ntz, valid_to timestamp_ntz, is_latest boolean"
+# What a history holds besides the source's columns. A version that ``is_deleted`` ended because
+# its key left the source.
+HISTORY_COLUMNS = """
+    version int, valid_from timestamp_ntz, valid_to timestamp_ntz, is_deleted boolean"""
 
 
-def advance_history(
-    latest: DataFrame,
-    source: DataFrame,
+def changed_keys(
+    opened: DataFrame, source: DataFrame, keys: Sequence[str], updated_at: str, deletes: bool
+) -> DataFrame:
+    """The keys that are new to the ``opened`` versions, newer there, or with ``deletes`` gone.
+
+    An equal or older ``updated_at`` is no change, even if other columns differ. A null or repeated
+    source key fails the query.
+    """
+    old = opened.select(*keys, F.struct("*").alias("_old"))
+    new = require_unique(source, keys).select(*keys, F.struct("*").alias("_new"))
+    is_newer = F.col("_new")[updated_at] > F.col("_old")[updated_at]
+    is_gone = F.isnull("_new") & F.lit(deletes)
+    return old.join(new, list(keys), "full").where(F.isnull("_old") | is_newer | is_gone)
+
+
+def changed_versions(
+    changes: DataFrame,
+    deleted: DataFrame,
     keys: Sequence[str],
     updated_at: str,
     deleted_at: date | datetime | None = None,
 ) -> DataFrame:
-    """The rows that replace each key's ``latest`` version, given the source as it is now.
+    """The versions that :func:`changed_keys` close and open, given the ``deleted`` ones so far.
 
     - A key without an open version opens one, no earlier than its last version ended.
     - A newer ``updated_at`` closes the open version and opens the next at the same moment.
-    - An equal or older ``updated_at`` changes nothing, even if other columns differ.
-    - With ``deleted_at``, an open key that the source lacks is closed at that time.
-
-    Superseded versions never change, so they take no part. A null or repeated source key fails
-    the query.
+    - A key that is gone closes at ``deleted_at``.
+    - No version ends before it began.
     """
-    row = F.struct(*source.columns)
-    old = latest.select(*keys, row.alias("_old"), "version", "valid_from", "valid_to")
-    new = require_unique(source, keys).select(*keys, row.alias("_new"))
-
-    version, valid_from, valid_to = F.col("version"), F.col("valid_from"), F.col("valid_to")
-    changed_at = F.col("_new")[updated_at]
-    in_source = F.isnotnull("_new")
-    is_open = F.isnotnull("_old") & F.isnull("valid_to")
-    is_newer = F.coalesce(changed_at > F.col("_old")[updated_at], F.lit(False))
-    opens = in_source & (~is_open | is_newer)
-    opens_at = F.greatest(changed_at.cast("timestamp_ntz"), F.coalesce(valid_to, valid_from))
-    never = F.lit(None).cast("timestamp_ntz")
-    closes_at = F.coalesce(
-        valid_to,
-        F.when(opens, opens_at).when(~in_source, wall_clock(deleted_at) if deleted_at else never),
-    )
-
-    versions = F.array(
-        _version(F.col("_old"), version, valid_from, closes_at, ~opens),
-        _version(F.when(opens, F.col("_new")), F.zeroifnull(version) + 1, opens_at, never, opens),
-    )
-    return (
-        old.join(new, list(keys), "full")
-        .select(F.inline(versions))
-        .where("_row IS NOT NULL")
-        .select("_row.*", "version", "valid_from", "valid_to", "is_latest")
+    returning = deleted.groupBy(*keys).agg(F.max(F.struct("version", "valid_to")).alias("_last"))
+    old, new = F.col("_old"), F.col("_new")
+    changed_at = new[updated_at].cast("timestamp_ntz")
+    if deleted_at:
+        changed_at = F.when(new.isNull(), wall_clock(deleted_at)).otherwise(changed_at)
+    moment = F.greatest(changed_at, old["valid_from"], "_last.valid_to")
+    closed = old.withField("valid_to", moment).withField("is_deleted", new.isNull())
+    opened = (
+        new.withField("version", F.coalesce(old["version"], "_last.version", F.lit(0)) + 1)
+        .withField("valid_from", moment)
+        .withField("valid_to", F.lit(None).cast("timestamp_ntz"))
+        .withField("is_deleted", F.lit(False))
     )
+    versions = F.array_compact(F.array(closed, opened))
+    return changes.join(returning, list(keys), "left").select(F.inline(versions))
 
 
 def chain_versions(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Turn distinct keys and ``valid_from`` times into versions that each end at the next."""
     chained = with_previous(changes, keys, [F.desc("valid_from")], "valid_from", "valid_to")
     return chained.withColumn("is_current", F.isnull("valid_to"))
-
-
-def _version(row: Column, number: Column, start: Column, end: Column, latest: Column) -> Column:
-    return F.struct(
-        row.alias("_row"),
-        number.alias("version"),
-        start.alias("valid_from"),
-        end.alias("valid_to"),
-        latest.alias("is_latest"),
-    )

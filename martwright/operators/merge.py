@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.operators.frames import stack
 from martwright.scratch import materialize
 
 
@@ -37,25 +36,11 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.where(verdict.isNull()).select(*rows.columns)
 
 
-def merge_rows(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], action: str = "action"
-) -> DataFrame:
-    """The outcome of SQL's MERGE: update every column on a key match, insert otherwise.
-
-    The column ``action`` says whether a row was ``updated``, ``inserted`` or ``kept``. Repeated
-    target rows stay repeated, null keys never match, and a repeated source key raises an error.
-    A left join and an anti join stand in for a full outer join, whose hot keys Spark cannot split.
-    """
-    source = source.select(*target.columns)
-    keyed = materialize(require_unique(source.where(has_key(keys)), keys))
-    matched = target.join(keyed.select(*keys, F.struct("*").alias("_new")), list(keys), "left")
-    existing = matched.select(
-        F.coalesce("_new", F.struct(*target.columns)).alias("_row"),
-        F.when(F.isnull("_new"), "kept").otherwise("updated").alias(action),
-    ).select("_row.*", action)
-    unmatched = keyed.join(target.select(*keys).distinct(), list(keys), "left_anti")
-    inserted = stack([unmatched, source.where(~has_key(keys))])
-    return stack([existing, inserted.withColumn(action, F.lit("inserted"))])
+def updated_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every target row, with all values of the one source row of its key if there is one."""
+    news = source.select(*keys, F.struct(*target.columns).alias("_new"))
+    row = F.coalesce("_new", F.struct(*target.columns)).alias("_row")
+    return target.join(news, list(keys), "left").select(row).select("_row.*")
 
 
 def not_superseded(

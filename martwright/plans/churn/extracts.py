@@ -38,7 +38,7 @@ def stg_autoinsurance_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn by month, state, age, tenure and premium as one lazy query, with nothing stored."""
-    return marts.churn_metrics(marts.fact_churn(Staged.from_folder(spark, data_dir)))
+    return marts.staged_metrics(Staged.from_folder(spark, data_dir))
 
 
 def churn_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,5 +139,4 @@ def exported_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _breakdown(spark: SparkSession, data_dir: str, category: str) -> DataFrame:
-    fact = marts.fact_churn(Staged.from_folder(spark, data_dir))
-    return marts.churn_metrics(fact, [category]).drop("category")
+    return marts.staged_metrics(Staged.from_folder(spark, data_dir), [category]).drop("category")

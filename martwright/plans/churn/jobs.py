@@ -19,7 +19,7 @@ from martwright.reporting import report
 from martwright.session import run_together
 from martwright.sinks.audits import run_checks
 from martwright.sinks.loads import incremental_load, replace_by_key
-from martwright.sinks.table import by_month
+from martwright.sinks.table import Table, by_month
 from martwright.sinks.warehouse import Warehouse, expose_view
 
 FACT = "analytics.fact_churn"
@@ -91,12 +91,13 @@ def check_models(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> DataF
 
 def rebuild_fact(warehouse: Warehouse, staged: Staged) -> DataFrame:
     """Replace the fact table in full."""
-    return warehouse.publish(FACT, marts.fact_churn(staged))
+    facts = marts.fact_churn(staged)
+    return _fact_table(warehouse, facts).overwrite(facts).read()
 
 
 def grow_fact(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Add the fact rows dated after the newest stored one; all of them on the first run."""
-    return incremental_load(warehouse.table(FACT), facts, "churn_date").read()
+    return incremental_load(_fact_table(warehouse, facts), facts, "churn_date").read()
 
 
 def merge_arrivals(warehouse: Warehouse, staged: Staged, arrivals: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def merge_arrivals(warehouse: Warehouse, staged: Staged, arrivals: DataFrame) ->
     """
     keyed = staging.termination(arrivals, "loaded_on AS last_loaded_on").where(has_key(FACT_KEY))
     unkeyed = arrivals.where(~has_key(["individual_id", "acct_suspd_date"]))
-    facts = marts.fact_churn(staged, keyed)
+    facts = marts.least_facts(staged, keyed)
     table = warehouse.table(f"{FACT}_merged").create(facts.schema, by_month("churn_date"))
     quarantine = warehouse.table("quarantine.unkeyed_terminations").create(arrivals.schema)
 
@@ -132,3 +133,7 @@ def score_propensity(warehouse: Warehouse, extract: DataFrame) -> DataFrame:
     stored = warehouse.publish("analytics.churn_propensity", scores)
     report("churn model quality", propensity.quality(stored))
     return stored
+
+
+def _fact_table(warehouse: Warehouse, facts: DataFrame) -> Table:
+    return warehouse.table(FACT).create(facts.schema.toNullable(), by_month("churn_date"))

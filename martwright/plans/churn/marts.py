@@ -6,7 +6,7 @@ a shared agency address is a hot key, and with nothing after it Spark can split
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from martwright.functions.bands import Bands
 from martwright.functions.dates import month_start
 from martwright.operators.frames import fan_out
 from martwright.plans.churn.staging import Staged
+from martwright.scratch import materialize
 
 # The reporting bands of age in years, tenure in days and annual premium in dollars.
 AGE_BANDS = Bands({25: "Under 25", 35: "25-34", 45: "35-44", 55: "45-54", 65: "55-64"}, "65+")
@@ -29,7 +30,8 @@ PREMIUM_BANDS = Bands(
 
 FACT_KEY = ["individual_id", "churn_date"]
 PLACE = ["city", "state", "county"]
-FACT_VALUES = [*PLACE, "age_in_years", "days_tenure", "annual_premium", "churn_flag"]
+POLICY = ["age_in_years", "days_tenure", "annual_premium"]
+FACT_VALUES = [*PLACE, *POLICY, "churn_flag"]
 
 
 def customer_enriched(staged: Staged) -> DataFrame:
@@ -82,12 +84,22 @@ def fact_churn(staged: Staged, terminations: DataFrame | None = None) -> DataFra
 
 def one_fact_per_key(facts: DataFrame) -> DataFrame:
     """Each key's least fact row, nulls last, with the key's greatest ``last_loaded_on``."""
-    nulls_last = F.struct(*(part for name in FACT_VALUES for part in (F.isnull(name), name)))
-    return (
-        facts.groupBy(*FACT_KEY)
-        .agg(F.min(nulls_last).alias("least"), F.max("last_loaded_on").alias("last_loaded_on"))
-        .select(*FACT_KEY, *(f"least.{name}" for name in FACT_VALUES), "last_loaded_on")
-    )
+    return _least(facts, FACT_KEY, FACT_VALUES, F.max("last_loaded_on").alias("last_loaded_on"))
+
+
+def least_facts(staged: Staged, terminations: DataFrame) -> DataFrame:
+    """Each termination with only the least of its fact rows, nulls last.
+
+    Every table is reduced to its least row per key before it is joined, so repeats never multiply.
+    """
+    leavers = staged.customers.join(terminations, "individual_id", "left_semi")
+    places = materialize(_least(staged.addresses, ["address_id"], PLACE))
+    located = leavers.join(places, "address_id", "left")
+    flags = staged.flags.groupBy("individual_id").agg(F.min("churn_flag").alias("churn_flag"))
+    policies = _least(located, ["individual_id"], [*PLACE, *POLICY])
+    people = policies.join(flags, "individual_id", "left")
+    latest = terminations.groupBy(*FACT_KEY).agg(F.max("last_loaded_on").alias("last_loaded_on"))
+    return latest.join(people, "individual_id").select(*FACT_KEY, *FACT_VALUES, "last_loaded_on")
 
 
 def churn_map(fact: DataFrame, locations: DataFrame) -> DataFrame:
@@ -106,12 +118,50 @@ def segments(premium: str = "annual_premium") -> dict[str, Column]:
     }
 
 
-def churn_metrics(fact: DataFrame, categories: Collection[str] | None = None) -> DataFrame:
+def churn_metrics(fact: DataFrame) -> DataFrame:
     """Fact rows per month and per segment, whatever their flag, in one scan and one shuffle."""
-    breakdowns = {"monthly": month_start("churn_date").cast("string"), **segments()}
-    chosen = {name: breakdowns[name] for name in categories or breakdowns}
+    return _totals(fact, {"monthly": _month(), **segments()}, F.lit(1))
+
+
+def staged_metrics(staged: Staged, categories: Collection[str] | None = None) -> DataFrame:
+    """The :func:`churn_metrics` of the full fact, without building its rows.
+
+    Each table is counted per key and segment, and the joins multiply these counts instead of rows.
+    """
+    labels = {"monthly": _month(), **segments()}
+    chosen = list(categories or labels)
+
+    def counted(rows: DataFrame, count: str, keys: Sequence[str], *shown: str) -> DataFrame:
+        columns = [labels[name].alias(name) for name in shown if name in chosen]
+        return rows.groupBy(*keys, *columns).agg(F.count("*").alias(count))
+
+    person, bands = ["individual_id"], ("by_age", "by_tenure", "by_premium")
+    joined = (
+        counted(staged.terminations, "events", person, "monthly")
+        .join(counted(staged.customers, "policies", [*person, "address_id"], *bands), person)
+        .join(counted(staged.demographics, "households", person), person, "left")
+        .join(counted(staged.flags, "flags", person), person, "left")
+        .join(counted(staged.addresses, "homes", ["address_id"], "by_state"), "address_id", "left")
+    )
+    n_rows = F.expr("events * policies * nvl(households, 1) * nvl(flags, 1) * nvl(homes, 1)")
+    return _totals(joined, {name: F.col(name) for name in chosen}, n_rows)
+
+
+def _totals(rows: DataFrame, breakdowns: dict[str, Column], n_rows: Column) -> DataFrame:
     return (
-        fan_out(fact, chosen, "category", "period")
+        fan_out(rows, breakdowns, "category", "period")
         .groupBy("category", "period")
-        .agg(F.count("*").alias("churn_count"))
+        .agg(F.sum(n_rows).alias("churn_count"))
     )
+
+
+def _month() -> Column:
+    return month_start("churn_date").cast("string")
+
+
+def _least(rows: DataFrame, keys: Sequence[str], values: Sequence[str], *more: Column) -> DataFrame:
+    """Each key's least ``values``, compared in their order with nulls last, and more aggregates."""
+    nulls_last = F.struct(*(part for name in values for part in (F.isnull(name), name)))
+    reduced = rows.groupBy(*keys).agg(F.min(nulls_last).alias("least"), *more)
+    others = reduced.drop(*keys, "least").columns
+    return reduced.select(*keys, *(f"least.{name}" for name in values), *others)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from martwright.operators.column_rules import violation
 from martwright.operators.frames import stack
-from martwright.operators.merge import merge_rows
 from martwright.operators.ordering import top_rows
 from martwright.scratch import cached
+from martwright.sinks.loads import merge_into
 from martwright.sinks.table import Table
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.csv_feeds import loaded_records, parse_lines, rejected_lines
@@ -62,9 +62,9 @@ def append_conforming(warehouse: Warehouse, records: DataFrame, feed: str) -> Da
 def merge_delivery(table: Table, records: DataFrame, key: str) -> DataFrame:
     """Merge delivered records into a stored table; of several with one key the last line counts.
 
-    The table gains a column ``action`` that says what this merge did to each row.
+    The stored rows come back with an ``action`` that says what this merge did to each.
     """
     with cached(records):
         keyed = top_rows(records.where(F.isnotnull(key)), [key], [F.desc("line_id")])
         source = stack([keyed, records.where(F.isnull(key))])
-        return table.replace(merge_rows(table.read().drop("action"), source, [key])).read()
+        return merge_into(table, source, [key])

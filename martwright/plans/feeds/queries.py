@@ -105,6 +105,6 @@ def _records(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, data_dir: str, feed: str, key: str) -> DataFrame:
-    table = Warehouse.temporary(spark).table(f"raw.{feed}")
-    table.replace(read_source(spark, data_dir, f"{feed}_staging"))
+    warehouse, rows = Warehouse.temporary(spark), read_source(spark, data_dir, f"{feed}_staging")
+    table = warehouse.table(f"raw.{feed}").create(rows.schema, warehouse.by_id(key)).overwrite(rows)
     return jobs.merge_delivery(table, _records(spark, data_dir, feed), key)

@@ -9,7 +9,7 @@ from martwright.functions.vectors import DIMENSION, vector_fault
 from martwright.operators.merge import not_superseded
 from martwright.operators.ordering import top_rows
 from martwright.session import run_together
-from martwright.sinks.loads import append_new, replace_by_key
+from martwright.sinks.loads import append_new, replace_by_key, rows_near
 from martwright.sinks.warehouse import Warehouse
 
 METRIC = "dotproduct"
@@ -17,6 +17,7 @@ RECORD_SCHEMA = (
     "id string not null, record_id bigint not null, "
     "vector array<float>, metadata struct<title: string>"
 )
+_REJECTED_SCHEMA = "id string, record_id bigint, reason string"
 
 
 class VectorIndex:
@@ -26,13 +27,13 @@ class VectorIndex:
         self.spark = warehouse.spark
         self.table = warehouse.table(f"search.{name}")
         self.quarantine = warehouse.table(f"quarantine.{name}")
-        self._partition_by = warehouse.by_key("id")
+        self._by_id = warehouse.by_id
 
     def create(self, dimension: int = DIMENSION, reset: bool = False) -> VectorIndex:
         """Create the index empty if it is absent, or drop any old one with ``reset``."""
         properties = {"dimension": dimension, "metric": METRIC}
-        self.table.create(RECORD_SCHEMA, self._partition_by, properties, reset)
-        self.quarantine.create("id string, record_id bigint, reason string", reset=reset)
+        self.table.create(RECORD_SCHEMA, self._by_id("id"), properties, reset)
+        self.quarantine.create(_REJECTED_SCHEMA, self._by_id("record_id"), reset=reset)
         return self
 
     def read(self) -> DataFrame:
@@ -43,7 +44,7 @@ class VectorIndex:
         """The records that an upsert stores: valid, and the newest known for their id."""
         valid = self._judged(records).where("reason IS NULL").drop("reason")
         newest = top_rows(valid, ["id"], [F.desc("record_id")])
-        return not_superseded(newest, self.read(), ["id"], "record_id")
+        return not_superseded(newest, rows_near(self.table, records), ["id"], "record_id")
 
     def upsert(self, records: DataFrame) -> VectorIndex:
         """Insert or replace whole records by id, all or nothing; repeating it changes nothing.

@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martwright.operators.frames import stack
-from martwright.operators.history import HISTORY_COLUMNS, advance_history
-from martwright.operators.merge import key_list
+from martwright.operators.frames import stack, stack_labelled
+from martwright.operators.history import HISTORY_COLUMNS, changed_keys, changed_versions
+from martwright.operators.merge import has_key, key_list, require_unique, updated_rows
 from martwright.operators.ordering import newest_rows
-from martwright.scratch import cached
-from martwright.sinks.table import Partitioning, Table
+from martwright.scratch import cached, materialize
+from martwright.sinks.table import Partitioning, Table, by_month
 
-_LATEST_VERSIONS = {1}
+# A history keeps open versions in the partition of their month, deleted ones in that of minus the
+# month less two, and all superseded ones in partition -1.
+_OPEN_VERSIONS = range(2**31)
+_DELETED_VERSIONS = range(-(2**31), -1)
 
 
 def replace_by_key(
@@ -25,41 +28,72 @@ def replace_by_key(
     """Delete the stored rows of every key in ``rows``, insert ``rows`` and keep all other keys.
 
     With one row per key this is an upsert. ``listed``, a :func:`key_list`, names the keys to
-    delete instead, including any without new rows. Only the partitions of those keys are read and
-    rewritten, so a table must be partitioned by its keys or not at all.
+    delete instead, including any without new rows. Only the partitions of those keys are read, so
+    a table must be partitioned by its keys or not at all. A partition that holds none of them is
+    appended to, not rewritten.
     """
-    if table.is_blank():
+    if not table.partitions():
         return table.overwrite(rows)
     if listed is None:
         with cached(rows):
             return replace_by_key(table, rows, keys, key_list(rows, keys))
-    touched = table.partitions_of(listed)
+    touched = table.partitions_of(rows_near(table, listed).join(listed, list(keys), "left_semi"))
     kept = table.read(touched).join(listed, list(keys), "left_anti")
     return table.overwrite(stack([kept, rows]), touched)
 
 
+def rows_near(table: Table, rows: DataFrame) -> DataFrame:
+    """The stored rows of the partitions that ``rows`` belong to."""
+    return table.read(table.partitions_of(rows) if table.partitions() else None)
+
+
+def merge_into(table: Table, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Do what SQL's MERGE does: update every column on a key match, and insert otherwise.
+
+    Repeated stored rows stay repeated, null keys never match, and a repeated source key raises an
+    error. As in :func:`replace_by_key`, only partitions with a match are rewritten. Returns the
+    stored rows with an ``action`` that says if each was ``updated``, ``inserted`` or ``kept``.
+    """
+    before, keys = table.read(), list(keys)
+    source = source.select(*before.columns)
+    unique = require_unique(source.where(has_key(keys)), keys)
+    checked = materialize(stack([unique, source.where(~has_key(keys))]))
+    keyed, unkeyed = checked.where(has_key(keys)), checked.where(~has_key(keys))
+    matched = key_list(rows_near(table, keyed).join(keyed, keys, "left_semi"), keys)
+    touched = table.partitions_of(matched)
+    updated = updated_rows(table.read(touched), keyed, keys)
+    unmatched = keyed.join(matched, keys, "left_anti")
+    table.overwrite(stack([updated, unmatched, unkeyed]), touched)
+
+    actions = stack_labelled("action", {"updated": matched, "inserted": unmatched.select(keys)})
+    stored = table.read().where(has_key(keys)).join(actions, keys, "left")
+    keyless = stack_labelled("action", {"kept": before.where(~has_key(keys)), "inserted": unkeyed})
+    return stack([stored, keyless]).fillna({"action": "kept"}).select(*before.columns, "action")
+
+
 def upsert_newest(table: Table, rows: DataFrame, keys: Sequence[str], version: str) -> Table:
     """Keep each key's row with the greatest version, whether it is stored or among ``rows``.
 
     The outcome does not depend on the order in which rows arrive, or on how often they do.
     """
-    touched = None if table.is_blank() else table.partitions_of(rows)
+    touched = table.partitions_of(rows) if table.partitions() else None
     return table.overwrite(newest_rows(stack([table.read(touched), rows]), keys, version), touched)
 
 
 def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> Table:
-    """Insert the rows whose key the table does not hold yet."""
-    return table.append(rows.join(table.read(), list(keys), "left_anti"))
+    """Insert the rows whose key the table does not hold yet, looking only in their partitions."""
+    return table.append(rows.join(rows_near(table, rows), list(keys), "left_anti"))
 
 
 def incremental_load(table: Table, rows: DataFrame, cursor: str) -> Table:
     """Store all rows in an absent or empty table, otherwise only those past its greatest cursor.
 
     Rows past the cursor match no stored row on any key that includes the cursor, so merging them
-    is appending them. Late rows, and later rows with a null cursor, are never added.
+    is appending them. Late rows, and later rows with a null cursor, are never added. The cursor is
+    read from the last partition alone, so a table must be partitioned by it or not at all.
     """
-    table.create(rows.schema.toNullable())
-    stored, newest = table.read().agg(F.count("*"), F.max(cursor).cast("string")).first()
+    last = sorted(table.create(rows.schema.toNullable()).partitions())[-1:]
+    stored, newest = table.read(last).agg(F.count("*"), F.max(cursor).cast("string")).first()
     if stored:
         rows = rows.where(F.col(cursor) > F.lit(newest).cast(rows.schema[cursor].dataType))
     return table.append(rows)
@@ -72,12 +106,26 @@ def take_snapshot(
     updated_at: str,
     deleted_at: date | datetime | None = None,
 ) -> Table:
-    """Bring a stored type-2 history up to date, by the rules of :func:`advance_history`.
+    """Bring a stored type-2 history up to date. With ``deleted_at``, keys that left are closed.
 
-    Each key's latest version lives in one partition, which is replaced. Superseded versions are
-    added to the other and never read or written again.
+    The source is compared with the open versions only, and of these only the months in which one
+    closes are rewritten. Closed versions are appended and never rewritten. Deleted ones are
+    searched for returning keys, and if ``updated_at`` is part of the key, only in their months.
     """
+    month = f"greatest({by_month(updated_at).expression}, 0)"
+    placing = f"if(valid_to IS NULL, {month}, if(is_deleted, -2 - {month}, -1))"
     schema = StructType([*source.schema.toNullable(), *StructType.fromDDL(HISTORY_COLUMNS)])
-    table.create(schema, Partitioning("int(is_latest)", gather=False))
-    versions = advance_history(table.read(_LATEST_VERSIONS), source, keys, updated_at, deleted_at)
-    return table.overwrite(versions, _LATEST_VERSIONS)
+    stored = table.create(schema, Partitioning(placing, gather=False)).partitions()
+    changes = changed_keys(table.read(_OPEN_VERSIONS), source, keys, updated_at, bool(deleted_at))
+
+    closing, searched = set(), _DELETED_VERSIONS
+    if stored:
+        changes = materialize(changes)
+        closing = table.partitions_of(changes.where("_old IS NOT NULL").select("_old.*"))
+        if updated_at in keys:
+            months = changes.where("_old IS NULL").selectExpr(f"-2 - {month}").distinct()
+            searched = {partition for (partition,) in months.collect()}
+    ended = changes.where("_old IS NOT NULL").select(*keys)
+    kept = table.read(closing).join(ended, list(keys), "left_anti")
+    versions = changed_versions(changes, table.read(searched), keys, updated_at, deleted_at)
+    return table.overwrite(stack([kept, versions]), closing)

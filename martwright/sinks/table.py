@@ -33,7 +33,7 @@ class Partitioning(NamedTuple):
     """A SQL expression with a modest number of whole-number values, which divides a table.
 
     With ``gather``, writes shuffle each partition into few files, yet split a large one over
-    tasks. That is not worth it for only two or three partitions.
+    tasks. That is not worth it if a write reaches only a few partitions.
     """
 
     expression: str
@@ -55,6 +55,15 @@ def by_hash(column: str, buckets: int) -> Partitioning:
     return Partitioning(f"pmod(xxhash64(`{column}`), {buckets})")
 
 
+def by_id_runs(column: str, buckets: int, run: int = 1024) -> Partitioning:
+    """Deal runs of consecutive ids to buckets in turn, so that ids of one period lie together.
+
+    Ids that are not whole numbers are hashed.
+    """
+    run_number = f"coalesce(try_cast(`{column}` AS bigint) DIV {run}, xxhash64(`{column}`))"
+    return Partitioning(f"pmod({run_number}, {buckets})")
+
+
 @dataclass(frozen=True)
 class _Version:
     """What a numbered file says. ``folders`` maps each folder to the partition that it holds."""
@@ -88,9 +97,9 @@ class Table:
         """Whether the table has been created."""
         return self._version_number() > 0
 
-    def is_blank(self) -> bool:
-        """Whether the table has no files at all, which is known without reading any."""
-        return not self._current().folders
+    def partitions(self) -> set[int]:
+        """The partitions that have files, which is known without reading any."""
+        return set(self._current().folders.values())
 
     @property
     def properties(self) -> dict[str, Any]:

@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.folder import Folder
 from martwright.scratch import runs_in_one_process, scratch_folder
 from martwright.session import prepare
-from martwright.sinks.table import Partitioning, Table, by_hash
-
-_MAX_DEFAULT_BUCKETS = 1024
+from martwright.sinks.table import Partitioning, Table, by_hash, by_id_runs
 
 
 class Warehouse:
@@ -63,6 +61,10 @@ class Warehouse:
         """The partitioning for a new table that is updated by ``column``."""
         return by_hash(column, self.buckets)
 
+    def by_id(self, column: str) -> Partitioning:
+        """The partitioning for a new table that is updated by an id that counts upwards."""
+        return by_id_runs(column, self.buckets)
+
     def progress_folder(self, stream: str) -> str:
         """Where a stream records what it has read, beside the tables that it feeds."""
         return self.folder / f"_progress/{stream}"
@@ -78,5 +80,5 @@ def _default_buckets(spark: SparkSession) -> int:
     """The number of cores. A cluster may still be scaling up, so its shuffle setting goes first."""
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
     if chosen and not runs_in_one_process(spark):
-        return min(int(chosen), _MAX_DEFAULT_BUCKETS)
-    return min(spark.sparkContext.defaultParallelism, _MAX_DEFAULT_BUCKETS)
+        return int(chosen)
+    return spark.sparkContext.defaultParallelism

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_start
-from martwright.plans.churn import marts, staging
+from martwright.plans.churn import staging
 from martwright.plans.churn.staging import Staged
 from martwright.scratch import materialize
 from martwright.sinks.warehouse import Warehouse
@@ -19,7 +19,10 @@ def count_churn(warehouse: Warehouse, terminations: DataFrame, staged: Staged) -
     A customer with several addresses counts in the least of their states. Customers and addresses
     stand still, so they are resolved once and not in every batch.
     """
-    states = marts.dim_address(staged).groupBy("individual_id").agg(F.min("state").alias("state"))
+    least_state = F.min("state").alias("state")
+    homes = materialize(staged.addresses.groupBy("address_id").agg(least_state))
+    located = staged.customers.join(homes, "address_id", "left")
+    states = located.groupBy("individual_id").agg(least_state)
     events = first_sightings(staging.termination(terminations).dropna())
     counts = (
         events.join(materialize(states), "individual_id")

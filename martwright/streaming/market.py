@@ -12,7 +12,7 @@ from martwright.plans.market import indicators
 from martwright.plans.market.bars import BAR_KEY, BAR_SCHEMA, clean_deliveries
 from martwright.scratch import cached
 from martwright.session import run_together
-from martwright.sinks.loads import replace_by_key, upsert_newest
+from martwright.sinks.loads import replace_by_key, rows_near, upsert_newest
 from martwright.sinks.table import by_month, by_quarter
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.quotes import parse_payloads, quoted_bars
@@ -72,7 +72,7 @@ def track_indicators(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
     def update(batch: DataFrame, _: str) -> None:
         arrived = clean_deliveries(batch).select(*BAR_KEY, "close", "bar_id")
         symbols = key_list(arrived, ["symbol"])
-        stored = table.read().join(symbols, "symbol", "left_semi")
+        stored = rows_near(table, symbols).join(symbols, "symbol", "left_semi")
         known = stack([stored.select("symbol", F.inline("recent")), arrived])
         replace_by_key(table, _latest(newest_rows(known, BAR_KEY, "bar_id")), ["symbol"], symbols)
 

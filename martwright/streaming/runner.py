@@ -11,12 +11,14 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from martwright.folder import Folder
+from martwright.operators.frames import stack
 from martwright.scratch import cached, scratch_folder
 from martwright.session import temporary_settings, unchosen
-from martwright.sinks.table import Table
+from martwright.sinks.table import Partitioning, Table
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.schemas import RAW_TABLES
 from martwright.sources.tables import read_source
@@ -86,15 +88,37 @@ def catch_up(
     _writer(warehouse, name, stream).foreachBatch(apply_cached).start().awaitTermination()
 
 
+def catch_up_by_key(
+    warehouse: Warehouse,
+    name: str,
+    stream: DataFrame,
+    key: str,
+    partition_by: Partitioning,
+    apply_batch: Callable[[DataFrame, set[int], str], object],
+) -> None:
+    """Like :func:`catch_up`, but also pass the partitions in which the batch's keys have any rows.
+
+    Keyed state remembers each key's partitions, so a table that is divided by time can be updated
+    by key without a search through its history. A hot key is one small row of that state.
+    """
+    whereabouts = F.collect_set(F.expr(partition_by.expression)).alias("_partitions")
+    both = stack([stream, stream.groupBy(key).agg(whereabouts)])
+
+    def apply_located(batch: DataFrame, number: int) -> None:
+        with cached(batch):
+            listed = batch.select(F.explode("_partitions")).distinct().collect()
+            rows = batch.where("_partitions IS NULL").drop("_partitions")
+            apply_batch(rows, {partition for (partition,) in listed}, f"{name}-{number}")
+
+    writer = _writer(warehouse, name, both).outputMode("update")
+    _run_with_state(warehouse, writer.foreachBatch(apply_located))
+
+
 def keep_counts(warehouse: Warehouse, name: str, counts: DataFrame) -> DataFrame:
     """Rewrite ``analytics.<name>`` after each batch from a streaming aggregate of few groups."""
-    spark, table = warehouse.spark, warehouse.table(f"analytics.{name}").create(counts.schema)
+    table = warehouse.table(f"analytics.{name}").create(counts.schema)
     writer = _writer(warehouse, name, counts).outputMode("complete")
-    # State is never repartitioned, and every partition writes files in every batch.
-    partitions = {"spark.sql.shuffle.partitions": str(warehouse.buckets)}
-    with temporary_settings(spark, unchosen(spark, _STATE_SETTINGS) | partitions):
-        query = writer.foreachBatch(lambda totals, _: table.overwrite(totals)).start()
-    query.awaitTermination()
+    _run_with_state(warehouse, writer.foreachBatch(lambda totals, _: table.overwrite(totals)))
     return table.read()
 
 
@@ -106,3 +130,12 @@ def append_batch(warehouse: Warehouse, name: str, rows: DataFrame, batch_id: str
 def _writer(warehouse: Warehouse, name: str, stream: DataFrame) -> DataStreamWriter:
     writer = stream.writeStream.option("checkpointLocation", warehouse.progress_folder(name))
     return writer.trigger(availableNow=True)
+
+
+def _run_with_state(warehouse: Warehouse, writer: DataStreamWriter) -> None:
+    spark = warehouse.spark
+    # State is never repartitioned, and every partition writes files in every batch.
+    partitions = {"spark.sql.shuffle.partitions": str(warehouse.buckets)}
+    with temporary_settings(spark, unchosen(spark, _STATE_SETTINGS) | partitions):
+        query = writer.start()
+    query.awaitTermination()

@@ -26,7 +26,7 @@ def match_articles(
     so matches that now score too low disappear.
     """
     index, queries = VectorIndex(warehouse).create(), articles.embedded_queries(saved)
-    table = warehouse.table("search.matches").create(_MATCH_SCHEMA, warehouse.by_key("article_id"))
+    table = warehouse.table("search.matches").create(_MATCH_SCHEMA, warehouse.by_id("article_id"))
 
     def rematch(records: DataFrame) -> None:
         fresh = index.accepted(records).drop("metadata").selectExpr("*", "bigint(id) AS article_id")

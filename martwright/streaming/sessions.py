@@ -13,7 +13,7 @@ from martwright.plans.sessions import models
 from martwright.scratch import cached
 from martwright.sinks.table import by_month
 from martwright.sinks.warehouse import Warehouse
-from martwright.streaming.runner import catch_up, first_sightings, keep_counts
+from martwright.streaming.runner import catch_up_by_key, first_sightings, keep_counts
 
 _HISTORY_SCHEMA = (
     "sessionid string, valid_from timestamp_ntz, valid_to timestamp_ntz, is_current boolean"
@@ -23,26 +23,28 @@ _HISTORY_SCHEMA = (
 def join_sessions(warehouse: Warehouse, channels: DataFrame, times: DataFrame) -> DataFrame:
     """Join two streams into a summary without duplicates, whichever side arrives first.
 
-    The distinct rows of both sides are kept in one append-only table. A batch pairs the rows of
-    its own sessions and appends the pairs of which at least one row is new. A stream-stream join
-    would hold the same rows as state, but could not split a hot session over tasks.
+    The distinct rows of both sides are kept in one append-only table, by month of arrival. A batch
+    reads the months of its own sessions, pairs their rows, and appends the pairs of which at least
+    one row is new. A stream-stream join could not split a hot session over tasks.
     """
-    sides = stack([models.clean_channels(channels), models.clean_times(models.timed_events(times))])
-    seen = warehouse.table("raw.distinct_session_rows").create(sides.schema)
-    summary = warehouse.table("analytics.distinct_sessions").create(sides.schema)
-
-    def pair(batch: DataFrame, batch_id: str) -> None:
-        earlier = seen.read().join(key_list(batch, ["sessionid"]), "sessionid", "left_semi")
-        rows = stack([earlier.withColumn("stored", F.lit(True)), batch])
-        with cached(rows.groupBy(*sides.columns).agg(F.expr("count(stored) = 0 AS new"))) as known:
+    sides = stack([channels.where("sessionid IS NOT NULL"), models.timed_events(times)])
+    shown, arrival_month = sides.drop("loaded_on").schema, by_month("loaded_on")
+    seen = warehouse.table("raw.distinct_session_rows").create(sides.schema, arrival_month)
+    summary = warehouse.table("analytics.distinct_sessions").create(shown)
+
+    def pair(batch: DataFrame, months: set[int], batch_id: str) -> None:
+        earlier = seen.read(months).join(key_list(batch, ["sessionid"]), "sessionid", "left_semi")
+        rows = stack([earlier.withColumn("stored", F.lit(True)), batch]).groupBy(*shown.names)
+        first_seen = F.expr("count(stored) = 0 AS new"), F.min("loaded_on").alias("loaded_on")
+        with cached(rows.agg(*first_seen)) as known:
             users = known.where("ts IS NULL").drop("ts")
             moments = known.where("ts IS NOT NULL").selectExpr("sessionid", "ts", "new AS new_ts")
             pairs = users.join(moments, "sessionid").where("new OR new_ts")
             # In this order, a stop between the two appends leaves the rows new for the repeat.
-            summary.append(pairs.select(*sides.columns), batch_id)
+            summary.append(pairs.select(*shown.names), batch_id)
             seen.append(known.where("new").drop("new"), batch_id)
 
-    catch_up(warehouse, "distinct_sessions", sides, pair)
+    catch_up_by_key(warehouse, "distinct_sessions", sides, "sessionid", arrival_month, pair)
     return summary.read()
 
 
@@ -71,20 +73,18 @@ def count_hourly(warehouse: Warehouse, times: DataFrame, grace_days: int = 3) ->
 def keep_history(warehouse: Warehouse, times: DataFrame) -> DataFrame:
     """Maintain type-2 history of session times, fitting late rows in between older versions.
 
-    A batch chains its sessions' versions anew, and rewrites only the months that these lie in.
+    A batch chains its sessions' versions anew, and touches only the months that these lie in.
     """
-    table = warehouse.table("snapshot.session_times")
-    table.create(_HISTORY_SCHEMA, by_month("valid_from"))
+    month = by_month("valid_from")
+    table = warehouse.table("snapshot.session_times").create(_HISTORY_SCHEMA, month)
 
-    def merge(batch: DataFrame, _: str) -> None:
-        arrived = models.timed_events(batch).selectExpr("sessionid", "ts AS valid_from")
-        touched = key_list(arrived, ["sessionid"])
-        stored = table.read().join(touched, "sessionid", "left_semi")
+    def merge(arrived: DataFrame, months: set[int], _: str) -> None:
+        touched, nearby = key_list(arrived, ["sessionid"]), table.read(months)
+        stored = nearby.join(touched, "sessionid", "left_semi")
         changes = stack([stored.select(*arrived.columns), arrived]).distinct()
-        versions = chain_versions(changes, ["sessionid"])
-        months = table.partitions_of(versions)
-        others = table.read(months).join(touched, "sessionid", "left_anti")
-        table.overwrite(stack([others, versions]), months)
+        others = nearby.join(touched, "sessionid", "left_anti")
+        table.overwrite(stack([others, chain_versions(changes, ["sessionid"])]), months)
 
-    catch_up(warehouse, "session_times", times, merge)
+    events = models.timed_events(times).selectExpr("sessionid", "ts AS valid_from")
+    catch_up_by_key(warehouse, "session_times", events, "sessionid", month, merge)
     return table.read()

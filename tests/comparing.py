@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from importlib import import_module
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
 
 from martwright.catalog import QUERIES
+from martwright.sinks.table import Table
 from martwright.sources.schemas import RAW_TABLES
 
 _SPARK_TYPES = {
@@ -69,6 +73,22 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: Path | str) -> None
         assert_rows(frame, expected.fetchall())
 
 
+@contextmanager
+def out_of_reach(table: Table, partitions: Collection[int]) -> Iterator[None]:
+    """Spoil the files of a test table's partitions for a while, so that reading them would fail.
+
+    Afterwards they must still be part of the table.
+    """
+    files = table.read(partitions).inputFiles()
+    contents = {path: path.read_bytes() for path in (Path(urlparse(file).path) for file in files)}
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert files and set(files) <= set(table.read().inputFiles())
+
+
 def _same(got, wanted) -> bool:
     if isinstance(got, list) and isinstance(wanted, list):
         return len(got) == len(wanted) and (got == wanted or np.allclose(got, wanted, atol=1e-7))

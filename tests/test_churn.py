@@ -7,10 +7,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from martwright.plans.churn import jobs, propensity, queries
+from martwright.plans.churn import extracts, jobs, propensity, queries
 from martwright.plans.churn.staging import Staged
 from martwright.sources.tables import loaded_between, read_source
+from martwright.streaming.queries import stream_churn_counts
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
+from tests.odd_tables import write_tables
 
 
 def test_a_build_that_stopped_after_the_fact_is_completed_by_a_rerun(spark, warehouse, odd_dir):
@@ -34,6 +36,36 @@ def test_late_merges_agree_in_any_order_and_when_replayed(spark, warehouse, odd_
     assert_rows(fact, rows_of(queries.fact_churn_late_merge(spark, odd_dir)))
 
 
+def test_a_person_repeated_a_thousand_times_everywhere_is_counted_not_multiplied(spark, tmp_path):
+    left_on, person = date(2025, 3, 9), {"individual_id": 1}
+    policies = [person | {"address_id": 7, "age_in_years": 30.0 + n % 10} for n in range(1000)]
+    tables = {
+        "termination_staging": [person | {"acct_suspd_date": left_on, "loaded_on": left_on}] * 1000,
+        "customer_staging": policies,
+        "demographic_staging": [person] * 1000,
+        "autoinsurance_churn_staging": [person | {"churn": 1.0}, person] * 500,
+        "address_staging": [{"address_id": 7, "state": state} for state in (None, "B", "A", "A")],
+    }
+    data_dir = write_tables(tmp_path, tables)
+    per_home = 1000**4
+    assert_rows(
+        extracts.churn_metrics(spark, data_dir),
+        [
+            ("monthly", "2025-03-01", 4 * per_home),
+            ("by_state", "A", 2 * per_home),
+            ("by_state", "B", per_home),
+            ("by_state", None, per_home),
+            ("by_age", "25-34", 2 * per_home),
+            ("by_age", "35-44", 2 * per_home),
+            ("by_tenure", "25+ months", 4 * per_home),
+            ("by_premium", "$3,000+", 4 * per_home),
+        ],
+    )
+    least = (1, left_on, None, "A", None, 30.0, None, None, 1.0, left_on)
+    assert_rows(queries.fact_churn_late_merge(spark, data_dir), [least])
+    assert_rows(stream_churn_counts(spark, data_dir), [(date(2025, 3, 1), "A", 1)])
+
+
 def test_propensity_ranks_and_calibrates_held_out_people(spark, large_sample_dir):
     scores = queries.churn_propensity(spark, large_sample_dir)
     held_out = scores.where("held_out AND churn IN (0, 1)").toPandas()

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from martwright.operators import checks, keys, ordering
 from martwright.operators.median import exact_median
-from martwright.operators.merge import merge_rows
 from martwright.operators.nearest import nearest_site
 from martwright.operators.regions import connected_regions
+from martwright.sinks.loads import merge_into
 from tests.comparing import assert_rows
 from tests.odd_tables import NAN
 
@@ -60,21 +60,21 @@ def test_the_median_is_exact_however_coarse_the_sketch(spark, pick, accuracy):
     assert_rows(exact_median(frame, "key", "v", accuracy), expected)
 
 
-def test_merge_updates_inserts_and_keeps(spark):
+def test_merge_updates_inserts_and_keeps(spark, warehouse):
     target = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "k int, v string")
     source = spark.createDataFrame([(2, None), (3, "e"), (None, "f"), (None, "f")], target.schema)
-    assert_rows(
-        merge_rows(target, source, ["k"]),
-        [(1, "a", "kept"), (None, "d", "kept"), (3, "e", "inserted")]
-        + [(2, None, "updated"), (None, "f", "inserted")] * 2,
-    )
+    table = warehouse.table("raw.things").replace(target)
+    outcome = [(1, "a", "kept"), (None, "d", "kept"), (3, "e", "inserted")]
+    outcome += [(2, None, "updated"), (None, "f", "inserted")] * 2
+    assert_rows(merge_into(table, source, ["k"]), outcome)
+    assert_rows(table.read(), [row[:2] for row in outcome])
 
 
-def test_merge_refuses_a_repeated_source_key(spark):
+def test_merge_refuses_a_repeated_source_key(spark, warehouse):
     target = spark.createDataFrame([(1, "a")], "k int, v string")
     source = spark.createDataFrame([(2, "b"), (2, "b")], target.schema)
     with pytest.raises(PySparkException, match="null or repeated"):
-        merge_rows(target, source, ["k"]).collect()
+        merge_into(warehouse.table("raw.things").replace(target), source, ["k"])
 
 
 def test_null_keys_pass_the_unique_check_but_not_the_gate(spark):

@@ -18,7 +18,7 @@ from martwright.sinks.database import Database
 from martwright.sinks.table import MissingTableError, by_month
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.schemas import FEEDS
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, out_of_reach
 
 PAIRS = "k string, v int"
 T1, T2, T3, T4 = (datetime(2025, month, 1) for month in range(1, 5))
@@ -127,6 +127,41 @@ def test_an_upsert_rewrites_only_the_months_it_touches(spark, table):
     assert files & set(table.read().inputFiles()) == set(table.read({202501}).inputFiles())
 
 
+@pytest.mark.parametrize("load", [loads.replace_by_key, loads.merge_into])
+def test_a_small_change_touches_only_the_partition_of_its_stored_key(spark, warehouse, table, load):
+    rows = spark.range(3000).withColumn("v", F.lit(0))
+    table.create(rows.schema, warehouse.by_id("id")).append(rows)
+    appended_to = set(table.read({2}).inputFiles())
+    with out_of_reach(table, {0}):
+        load(table, spark.createDataFrame([(1500, 1), (3000, 1)], rows.schema), ["id"])
+    assert appended_to < set(table.read({2}).inputFiles())
+    assert tuple(table.read().selectExpr("count(*)", "sum(v)").first()) == (3001, 2)
+
+
+def test_the_cursor_is_read_from_the_last_month_alone(spark, table):
+    days = spark.createDataFrame(zip([None, T1, T2, T3]), "at timestamp_ntz")
+    table.create(days.schema, by_month("at")).append(days.where("at IS NULL OR month(at) < 3"))
+    with out_of_reach(table, {0, 202501}):
+        loads.incremental_load(table, days, "at")
+    assert_rows(table.read(), zip([None, T1, T2, T3]))
+
+
+def test_a_snapshot_leaves_closed_versions_and_unchanged_months_alone(spark, table):
+    def snapshot(run_at, *rows):
+        source = spark.createDataFrame(rows, "k string, at timestamp_ntz")
+        loads.take_snapshot(table, source, ["k"], "at", deleted_at=run_at)
+
+    snapshot(T1, ("idle", T1), ("busy", T1), ("early", T4))
+    snapshot(T2, ("idle", T1), ("busy", T2))
+    untouched = set(table.read(table.partitions() - {202502}).inputFiles())
+    with out_of_reach(table, {-1}):
+        snapshot(T3, ("idle", T1), ("busy", T3))
+    assert untouched < set(table.read().inputFiles())
+    busy = [("busy", T1, T2), ("busy", T2, T3), ("busy", T3, None)]
+    periods = table.read().select("k", "valid_from", "valid_to")
+    assert_rows(periods, [("idle", T1, None), ("early", T4, T4), *busy])
+
+
 def test_an_incremental_load_adds_only_rows_past_the_cursor(table, pairs):
     loads.incremental_load(table, pairs(), "v")
     loads.incremental_load(table, pairs(("first", 10), ("first", None)), "v")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,7 +15,7 @@ from martwright.sinks.table import Table
 from martwright.sources.tables import read_source
 from martwright.streaming import churn, expected_sql, feeds, market, search, sessions
 from martwright.streaming.runner import arrivals
-from tests.comparing import assert_matches_sql, assert_rows
+from tests.comparing import assert_matches_sql, assert_rows, out_of_reach
 from tests.odd_tables import odd_tables, write_rows
 
 CHANNELS, TIMES = "user_session_channel", "session_timestamp"
@@ -74,6 +74,29 @@ def test_shuffled_waves_and_a_stop_change_nothing(warehouse, odd_dir, tmp_path,
     assert_matches_sql(run(), sql, odd_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "tables", "stored"),
+    [
+        (sessions.join_sessions, [CHANNELS, TIMES], "raw.distinct_session_rows"),
+        (sessions.keep_history, [TIMES], "snapshot.session_times"),
+    ],
+)
+def test_a_batch_touches_only_the_months_of_its_sessions(warehouse, tmp_path, job, tables, stored):
+    def run(wave, **months):
+        rows = [
+            {"sessionid": name, "ts": datetime(2025, month, 1), "loaded_on": date(2025, month, 2)}
+            for name, month in months.items()
+        ]
+        for name in tables:
+            write_rows(tmp_path / name / f"{wave}.parquet", name, rows)
+        return job(warehouse, *(arrivals(warehouse.spark, str(tmp_path), name) for name in tables))
+
+    run(0, idle=1, resumed=2)
+    with out_of_reach(warehouse.table(stored), {202501}):
+        result = run(1, resumed=3)
+    assert_rows(result.groupBy("sessionid").count(), [("idle", 1), ("resumed", 2)])
+
+
 @pytest.fixture
 def land(tmp_path):
     """Lands a file of session times."""
