@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Any, ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -72,11 +75,23 @@ def within_range(model: str, column: str, low: float, high: float) -> AcceptedVa
 
 
 def find_failures(models: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """The failures of all checks in one table, each as JSON in the column ``failure``."""
+    """The failures of all checks in one table, each as JSON in the column ``failure``.
+
+    A model's not-null checks share one scan. Each other check reads only its own column.
+    """
     as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("failure")
-    return stack(
-        check.failures(models[check.model]).select(*check.labels(), as_json) for check in checks
-    )
+    found, row_checks = [], defaultdict(list)
+    for check in checks:
+        if isinstance(check, NotNull):
+            row_checks[check.model].append(check)
+        else:
+            found.append(check.failures(models[check.model]).select(*check.labels(), as_json))
+    for model, own in row_checks.items():
+        failed = [F.when(F.isnull(check.column), F.struct(*check.labels())) for check in own]
+        faulty = models[model].where(reduce(or_, (F.isnull(check.column) for check in own)))
+        listed = faulty.select(F.array_compact(F.array(*failed)).alias("failed"), as_json)
+        found.append(listed.select(F.inline("failed"), "failure"))
+    return stack(found)
 
 
 def count_failures(failures: DataFrame, checks: Sequence[Check]) -> DataFrame:

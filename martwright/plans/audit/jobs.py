@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martwright.operators import keys
 from martwright.operators.checks import AcceptedValues, NotNull, Unique, within_range
 from martwright.operators.frames import stack, stack_labelled
+from martwright.operators.profile import profile_columns
 from martwright.sinks.audits import run_checks
 from martwright.sinks.warehouse import Warehouse
 
@@ -26,6 +27,8 @@ KEYS = {
 }
 KEY_CHECKS = [kind(table, key) for table, key in KEYS.items() for kind in (NotNull, Unique)]
 
+CATALOGUED = ("stock_price", "termination_staging", *KEYS)
+
 VALUE_CHECKS = [
     AcceptedValues("autoinsurance_churn_staging", "churn", (0, 1)),
     AcceptedValues("demographic_staging", "has_children", (0, 1)),
@@ -83,6 +86,14 @@ def audit_values(warehouse: Warehouse, read: Reader) -> DataFrame:
     return warehouse.publish("audit.unaccepted_values", listed)
 
 
+def publish_catalog(
+    warehouse: Warehouse, read: Reader, tables: Sequence[str] = CATALOGUED
+) -> DataFrame:
+    """Replace the catalog: every column of the tables with its type, counts and range."""
+    profiles = {table: profile_columns(read(table)) for table in tables}
+    return warehouse.publish("audit.catalog", stack_labelled("table_name", profiles))
+
+
 def duplicate_gates(read: Reader) -> DataFrame:
     """Whether each keyed table would pass the checks that guard an audited publish."""
     profiles = {table: keys.duplicate_profile(read(table), key) for table, key in KEYS.items()}

@@ -79,6 +79,11 @@ def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.arrival_delays(_reader(spark, data_dir))
 
 
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the price, session and insurance tables with its type, counts and range."""
+    return jobs.publish_catalog(Warehouse.temporary(spark), _reader(spark, data_dir))
+
+
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows of every raw table."""
     read = _reader(spark, data_dir)

@@ -34,14 +34,25 @@ SERIES_LABELS = f"""
 
 ACTUALS_TIMELINE = f"WITH {BARS_CTE} {_ACTUALS}"
 
-MARKET_FORECAST_BUILD = f"""
-    WITH {_STEPS_CTE},
+_UNQUOTED = """SELECT * REPLACE (replace(symbol, '"', '') AS symbol) FROM main.stock_price"""
+
+# The rest of a statement that has defined its own stock_price.
+_TIMELINE = f"""{_STEPS_CTE},
     ahead AS (
         SELECT symbol, last_bar + h AS day, day - date AS days, close + days * drift AS forecast,
                1.959964 * sigma * sqrt(days * (1 + days / (n - 1))) AS margin
         FROM steps JOIN (SELECT symbol, max(date) AS last_bar FROM bars GROUP BY 1) USING (symbol)
         WHERE n = total)
-    {_ACTUALS} UNION ALL SELECT replace(symbol, '"', ''), day, NULL, {_BOUNDS} FROM ahead"""
+    {_ACTUALS} UNION ALL SELECT symbol, day, NULL, {_BOUNDS} FROM ahead"""
+
+MARKET_FORECAST_BUILD = f"WITH stock_price AS ({_UNQUOTED}), {_TIMELINE}"
+
+WATCHLIST_LOAD_TO_FORECAST = f"""
+    WITH stock_price AS (
+        FROM ({_UNQUOTED})
+        WHERE symbol IN (SELECT replace(symbol, '"', '') FROM quote_payloads)
+          AND fetched_at::DATE <= '2025-03-25' AND DATE '2025-03-25' - date BETWEEN 1 AND 180),
+    {_TIMELINE}"""
 
 FORECAST_TIMELINE = f"""
     WITH {_STEPS_CTE} {_ACTUALS} UNION ALL

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.operators.merge import key_list
 from martwright.plans.forecast import automatic, drift, pooled, series
 from martwright.plans.forecast.series import LEVEL, PERIODS
+from martwright.plans.market.bars import Symbols, of_symbols, symbol_list, unquoted
+from martwright.plans.market.jobs import load_prices
 from martwright.reporting import report
 from martwright.scratch import cached
 from martwright.session import run_together
@@ -50,24 +52,31 @@ def evaluate(
 
 
 def publish_timeline(
-    warehouse: Warehouse, bars: DataFrame, symbols: Sequence[str] | None = None
+    warehouse: Warehouse, bars: DataFrame, symbols: Symbols | None = None
 ) -> DataFrame:
     """Replace ``market_data`` with the closes and the stored forecasts, by symbol and date."""
-    rows = series.timeline(bars, warehouse.read(FORECASTS), symbols)
+    rows = of_symbols(series.timeline(bars, warehouse.read(FORECASTS)), symbols)
     return warehouse.publish("analytics.market_data", rows.orderBy("symbol", "date"))
 
 
 def build_market_forecast(
-    warehouse: Warehouse, bars: DataFrame, periods: int = PERIODS, level: float = LEVEL
+    warehouse: Warehouse,
+    bars: DataFrame,
+    periods: int = PERIODS,
+    level: float = LEVEL,
+    symbols: Symbols | None = None,
 ) -> DataFrame:
-    """Train, evaluate, forecast the days after each symbol's last bar, and publish the timeline."""
+    """Train, evaluate, forecast the days after each symbol's last bar, and publish the timeline.
+
+    With ``symbols``, the timeline shows only those.
+    """
     warehouse.create_schemas("adhoc", "analytics")
     with cached(bars.select("symbol", "date", "close")) as closes:
 
         def forecast() -> DataFrame:
             train(warehouse, closes)
             predict(warehouse, periods, level, after=F.col("last_seen"))
-            return publish_timeline(warehouse, closes)
+            return publish_timeline(warehouse, closes, symbols)
 
         timeline, _ = run_together(
             warehouse.spark, forecast, lambda: evaluate(warehouse, closes, periods, level)
@@ -75,6 +84,19 @@ def build_market_forecast(
     return timeline
 
 
+def forecast_watchlist(
+    warehouse: Warehouse, deliveries: DataFrame, symbols: Symbols, as_of: date
+) -> DataFrame:
+    """The daily flow: reload some symbols' prices, then forecast them from the stored table.
+
+    Double quotes in symbols are ignored. Nothing is trained unless the load succeeds, and a rerun
+    leaves the same tables.
+    """
+    watched = key_list(unquoted(symbol_list(warehouse.spark, symbols)), ["symbol"])
+    stored = load_prices(warehouse, unquoted(deliveries), watched, as_of)
+    return build_market_forecast(warehouse, of_symbols(stored, watched))
+
+
 def build_automatic_forecast(
     warehouse: Warehouse, bars: DataFrame, periods: int = PERIODS, level: float = LEVEL
 ) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from martwright.functions.text import strip_quotes
 from martwright.operators.ordering import newest_rows
 from martwright.plans.forecast import drift, jobs, series, smoothing, trend
-from martwright.plans.market.bars import BAR_KEY, read_bars
+from martwright.plans.market.bars import BAR_KEY, current_bars, read_bars, unquoted
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.tables import read_source
 
 HELD_OUT_FROM = date(2025, 3, 1)
+WATCHLIST_RUN = date(2025, 3, 25)
 
 
 def closing_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +40,18 @@ def actuals_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_forecast_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published timeline of closes and of seven-day forecasts with 95% bounds."""
-    bars = read_bars(spark, data_dir)
+    bars = current_bars(unquoted(read_source(spark, data_dir, "stock_price")))
     return jobs.build_market_forecast(Warehouse.temporary(spark), bars).drop("series")
 
 
+def watchlist_load_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timeline of the quoted symbols, after reloading their last 180 days and forecasting."""
+    quoted = read_source(spark, data_dir, "quote_payloads").select("symbol")
+    deliveries = read_source(spark, data_dir, "stock_price")
+    warehouse = Warehouse.temporary(spark)
+    return jobs.forecast_watchlist(warehouse, deliveries, quoted, WATCHLIST_RUN).drop("series")
+
+
 def forecast_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closes and drift forecasts for the next seven weekdays, as one lazy query."""
     bars = read_bars(spark, data_dir)

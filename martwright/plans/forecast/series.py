@@ -7,8 +7,6 @@ observation per date, so its length is bounded by the calendar and one task can
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -70,14 +68,11 @@ def actuals(bars: DataFrame) -> DataFrame:
     ).withColumn("series", F.col("symbol"))
 
 
-def timeline(
-    bars: DataFrame, forecasts: DataFrame, symbols: Sequence[str] | None = None
-) -> DataFrame:
-    """Actual closes and forecasts in one table, for some symbols or for all.
+def timeline(bars: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Actual closes and forecasts in one table.
 
     Forecast rows show their symbol without double quotes. ``series`` keeps the label unchanged,
     so that they can still be joined to their bars.
     """
     predicted = forecasts.withColumnRenamed("ts", "date")
-    rows = stack([actuals(bars), predicted.withColumn("symbol", strip_quotes("series"))])
-    return rows if symbols is None else rows.where(F.col("symbol").isin(*symbols))
+    return stack([actuals(bars), predicted.withColumn("symbol", strip_quotes("series"))])

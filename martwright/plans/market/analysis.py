@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martwright.functions.dates import month_start
+from martwright.functions.numbers import is_finite
+from martwright.operators.frames import stack
 from martwright.operators.median import exact_median
+from martwright.operators.ordering import newest_rows
 from martwright.plans.market.bars import BAR_KEY, closes, current_bars
 from martwright.plans.market.indicators import (
     RSI_BARS,
@@ -119,28 +122,42 @@ def symbol_risk(bars: DataFrame) -> DataFrame:
     )
 
 
-def adjust_for_splits(bars: DataFrame, tolerance: float = 0.08) -> DataFrame:
+def adjust_for_splits(
+    bars: DataFrame, notices: DataFrame, tolerance: float = 0.15, level_bars: int = 3
+) -> DataFrame:
     """The positive closes, each also as an ``adjusted_close`` in today's shares.
 
-    Neither vendor announces splits, so one is assumed where a close is the one before divided or
-    multiplied by a whole number from 2 up, within a relative ``tolerance``. ``split`` is then the
-    number of new shares per old one. A bad tick that reverts the next day cancels itself out.
+    A split must be announced and must show in the prices. The latest notice for a symbol and date
+    counts, and applies to the first close from that date on; several for one close multiply. That
+    close must have moved by the ratio, within ``tolerance``, and so must the median of the
+    ``level_bars`` closes on either side. ``split`` then gives the new shares per old one. A crash
+    without a notice and a bad tick that reverts change nothing.
     """
-    drop = F.lag("close").over(by_date()) / F.col("close")
-    size = F.greatest(F.col("drop"), 1 / F.col("drop"))
-    whole = F.round(size)
-    is_split = (whole >= 2) & (F.abs(size / whole - 1) <= tolerance)
-    split = F.when(is_split, F.when(F.col("drop") > 1, whole).otherwise(1 / whole))
-    later = Window.partitionBy("symbol").orderBy(F.desc("date"))
-    shares = F.product("split").over(later.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        closes(bars)
-        .where("close > 0")
-        .withColumn("drop", drop)
-        .select(*BAR_KEY, "close", split.alias("split"))
-        .withColumn("adjusted_close", F.col("close") / F.coalesce(shares, F.lit(1)))
+    latest = newest_rows(notices.dropna(subset=BAR_KEY), BAR_KEY, "notice_id")
+    announced = latest.where(is_finite("ratio") & (F.col("ratio") > 0)).drop("notice_id")
+    newest_first = Window.partitionBy("symbol").orderBy(F.desc("date"))
+    next_close_on = F.min(F.when(F.isnotnull("close"), F.col("date"))).over(newest_first)
+    days = (
+        stack([closes(bars).where("close > 0"), announced])
+        .withColumn("date", next_close_on)
+        .where("date IS NOT NULL")
+        .groupBy(*BAR_KEY)
+        .agg(F.max("close").alias("close"), F.product("ratio").alias("ratio"))
     )
 
+    def level(first: int, last: int) -> Column:
+        return F.percentile("close", 0.5).over(by_date().rowsBetween(first, last))
+
+    def shows_split(drop: Column) -> Column:
+        error = F.abs(F.try_divide(drop, "ratio") - 1)
+        return (error <= tolerance) & (error < F.abs(drop - 1))
+
+    jumps = shows_split(F.lag("close").over(by_date()) / F.col("close"))
+    lasts = shows_split(level(-level_bars, -1) / level(0, level_bars - 1))
+    shares = F.product("split").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
+    splits = days.select(*BAR_KEY, "close", F.when(jumps & lasts, F.col("ratio")).alias("split"))
+    return splits.withColumn("adjusted_close", F.col("close") / F.coalesce(shares, F.lit(1)))
+
 
 def missing_trading_days(deliveries: DataFrame) -> DataFrame:
     """Runs of trading days without a close inside each series.

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from martwright.functions.dates import wall_clock
 from martwright.functions.numbers import finite
+from martwright.functions.text import strip_quotes
+from martwright.operators.merge import key_list
 from martwright.operators.ordering import newest_rows
 from martwright.sources.quotes import parse_payloads, quoted_bars
 from martwright.sources.tables import read_source
@@ -70,11 +72,26 @@ def trailing_bars(
 ) -> DataFrame:
     """The bars of a trailing period as known on ``as_of``, for some symbols or for all."""
     seen = dated_within(fetched_before(deliveries, as_of + timedelta(1)), as_of, days)
+    return current_bars(of_symbols(seen, symbols))
+
+
+def of_symbols(rows: DataFrame, symbols: Symbols | None) -> DataFrame:
+    """The rows of some symbols, or all rows."""
     if isinstance(symbols, DataFrame):
-        seen = seen.join(symbols, "symbol", "left_semi")
-    elif symbols is not None:
-        seen = seen.where(F.col("symbol").isin(list(symbols)))
-    return current_bars(seen)
+        return rows.join(symbols, "symbol", "left_semi")
+    return rows if symbols is None else rows.where(F.col("symbol").isin(list(symbols)))
+
+
+def symbol_list(spark: SparkSession, symbols: Symbols) -> DataFrame:
+    """Symbols as a key list."""
+    if isinstance(symbols, DataFrame):
+        return symbols
+    return key_list(spark.createDataFrame(zip(symbols), "symbol string"), ["symbol"])
+
+
+def unquoted(rows: DataFrame) -> DataFrame:
+    """Rows without double quotes in their symbol, so that both spellings form one series."""
+    return rows.withColumn("symbol", strip_quotes("symbol"))
 
 
 def symbol_date_key() -> Column:

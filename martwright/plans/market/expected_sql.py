@@ -59,7 +59,8 @@ QUOTES_CTE = r"""
         UNION
         SELECT payload_id FROM entries
         WHERE date IS NULL OR NOT regexp_full_match(volume, '-?\d+')
-           OR len([p FOR p IN prices IF NOT regexp_full_match(p, '-?\d+(\.\d+)?')]) > 0),
+           OR len([p FOR p IN prices IF NOT regexp_full_match(p, '-?\d+(\.\d+)?([eE][+-]?\d+)?')
+                                        OR isinf(try_cast(p AS DOUBLE))]) > 0),
     quoted AS (
         SELECT symbol, date, try_cast(prices[1] AS DOUBLE) AS open,
                try_cast(prices[2] AS DOUBLE) AS high, try_cast(prices[3] AS DOUBLE) AS low,
@@ -281,16 +282,24 @@ SYMBOL_RISK = f"""
 
 SPLIT_ADJUSTED_CLOSES = f"""
     WITH {BARS_CTE},
-    ratios AS (
-        SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY date) / close AS down,
-               1 / down AS up
-        FROM bars WHERE close > 0),
+    notices AS (
+        FROM split_notices QUALIFY notice_id = max(notice_id) OVER (PARTITION BY symbol, date)),
+    moves AS (
+        SELECT symbol, date, close, lag(date) OVER w AS since,
+               [lag(close) OVER w / close,
+                median(close) OVER (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+                / median(close) OVER (w ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)] AS drops
+        FROM bars WHERE close > 0 WINDOW w AS (PARTITION BY symbol ORDER BY date)),
+    announced AS (
+        SELECT *, (SELECT product(ratio) FROM notices n
+                   WHERE n.symbol = m.symbol AND n.date > m.since AND n.date <= m.date
+                     AND isfinite(ratio) AND ratio > 0) AS ratio
+        FROM moves m),
     splits AS (
         SELECT symbol, date, close,
-               CASE WHEN down >= 1.5 AND abs(down / round(down) - 1) <= 0.08 THEN round(down)
-                    WHEN up >= 1.5 AND abs(up / round(up) - 1) <= 0.08 THEN 1 / round(up)
-               END AS split
-        FROM ratios)
+               if(len([d FOR d IN drops IF abs(d / ratio - 1) <= 0.15
+                                       AND abs(d / ratio - 1) < abs(d - 1)]) = 2, ratio, NULL) split
+        FROM announced)
     SELECT *, close / (SELECT coalesce(product(split), 1) FROM splits later
                        WHERE later.symbol = s.symbol AND later.date > s.date) AS adjusted_close
     FROM splits s"""
@@ -373,7 +382,8 @@ CLOSE_HISTORY = f"""
         QUALIFY coalesce(fetched_at > max(fetched_at) OVER (
             PARTITION BY symbol, date ORDER BY run
             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true))
-    SELECT symbol, date, close, row_number() OVER w::INT AS version, fetched_at AS valid_from,
+    SELECT symbol, date, if(isfinite(close), close, NULL) AS close,
+           row_number() OVER w::INT AS version, fetched_at AS valid_from,
            lead(fetched_at) OVER w AS valid_to
     FROM newer WINDOW w AS (PARTITION BY symbol, date ORDER BY run)"""
 

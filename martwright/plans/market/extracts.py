@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martwright.functions.numbers import finite
 from martwright.operators.frames import stack_labelled
 from martwright.operators.merge import key_list
 from martwright.operators.ordering import newest_rows, top_rows, with_position
@@ -14,6 +15,7 @@ from martwright.plans.forecast import drift, series
 from martwright.plans.market import analysis, bars, indicators, jobs
 from martwright.plans.market.bars import BAR_KEY, BAR_SCHEMA, PRICES, read_bars, read_quotes
 from martwright.plans.market.queries import APRIL_RUN, FEBRUARY_RUN, FORECAST_MADE_ON, MARCH_RUN
+from martwright.scratch import materialize
 from martwright.sinks.database import Database
 from martwright.sinks.loads import replace_by_key, take_snapshot
 from martwright.sinks.warehouse import Warehouse
@@ -133,8 +135,8 @@ def stock_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stock_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The analytics table as one lazy query, with last week's forecasts made on the way."""
-    current = read_bars(spark, data_dir)
+    """The analytics table with last week's forecasts made on the way, from one price scan."""
+    current = materialize(_closes(spark, data_dir))
     known = current.where(F.col("date") <= FORECAST_MADE_ON)
     forecasts = drift.predict(drift.fit(series.observations(known)), after=F.lit(FORECAST_MADE_ON))
     return indicators.analytics(current, series.timeline(known, forecasts))
@@ -174,20 +176,25 @@ def preferred_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def close_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type-2 history of every close over three monthly runs, showing the restatements."""
+    """Type-2 history of every close over three monthly runs.
+
+    Any later delivery of a day opens a version, also one that repeats the close. Non-finite closes
+    are null.
+    """
     table = Warehouse.temporary(spark).table("snapshot.closes")
     deliveries = price_deliveries(spark, data_dir).dropna(subset=BAR_KEY)
     for run_on in (FEBRUARY_RUN, MARCH_RUN, APRIL_RUN):
         latest = newest_rows(bars.fetched_before(deliveries, run_on), BAR_KEY, "bar_id")
-        take_snapshot(table, latest.select(*BAR_KEY, "close", "fetched_at"), BAR_KEY, "fetched_at")
-    return table.read().drop("fetched_at", "is_latest")
+        source = latest.select(*BAR_KEY, finite("close").alias("close"), "fetched_at")
+        take_snapshot(table, source, BAR_KEY, "fetched_at")
+    return table.read().drop("fetched_at", "is_deleted")
 
 
 def last_bars_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's newest bar, rewritten in a relational database for applications to read."""
     database = Database.for_trial(spark)
     last_bars = newest_rows(read_bars(spark, data_dir), ["symbol"], "date")
-    database.replace_table("last_bars", last_bars, "symbol varchar(4000)")
+    database.replace_table("last_bars", last_bars)
     return database.read_table(spark, "last_bars", "date", APRIL_RUN - timedelta(30), APRIL_RUN)
 
 

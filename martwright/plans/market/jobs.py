@@ -83,10 +83,7 @@ def load_prices(
     A listed symbol without new bars ends up without rows.
     """
     table = warehouse.table("raw.stock_price").create(BAR_SCHEMA, warehouse.by_key("symbol"))
-    listed = symbols
-    if not isinstance(symbols, DataFrame):
-        named = warehouse.spark.createDataFrame(zip(symbols), "symbol string")
-        listed = key_list(named, ["symbol"])
+    listed = price_bars.symbol_list(warehouse.spark, symbols)
     bars = price_bars.trailing_bars(deliveries, as_of, days, symbols)
     return replace_by_key(table, bars, ["symbol"], listed).read()
 
@@ -100,8 +97,7 @@ def export_stock_input(
 ) -> DataFrame:
     """Drop and rewrite the database table ``stock_input`` with the keyed trailing bars."""
     rows = price_bars.with_key(price_bars.trailing_bars(deliveries, as_of, days, symbols))
-    text_types = "symbol_date_key varchar(4000), symbol varchar(4000)"
-    database.replace_table("stock_input", rows, text_types)
+    database.replace_table("stock_input", rows)
     return database.read_table(
         deliveries.sparkSession, "stock_input", "date", as_of - timedelta(days), as_of
     )

@@ -157,5 +157,6 @@ def symbol_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The closes with likely share splits taken out, which would otherwise look like crashes."""
-    return analysis.adjust_for_splits(read_bars(spark, data_dir))
+    """The closes with announced share splits taken out, which would look like crashes."""
+    notices = read_source(spark, data_dir, "split_notices")
+    return analysis.adjust_for_splits(read_bars(spark, data_dir), notices)

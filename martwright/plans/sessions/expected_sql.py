@@ -78,7 +78,8 @@ SNAPSHOT_HARD_DELETES = """
         UNION ALL
         SELECT next, sessionid, version + opens::INT, if(opens, seen, ts),
                if(opens, greatest(seen, coalesce(deleted_at, valid_from)), valid_from),
-               if(seen IS NULL AND version > 0, coalesce(deleted_at, run_at), NULL)
+               if(seen IS NULL AND version > 0,
+                  coalesce(deleted_at, greatest(run_at, valid_from)), NULL)
         FROM (
             SELECT s.*, r.n AS next, run_at, seen,
                    seen IS NOT NULL
@@ -92,9 +93,12 @@ SNAPSHOT_HARD_DELETES = """
 
 SESSION_TIMES_BY_ARRIVAL = "FROM session_timestamp"
 
-DIRECT_SESSIONS = """
-    SELECT userid, sessionid, 'direct' AS channel FROM user_session_channel
-    WHERE channel IS NULL AND coalesce(length(sessionid), 0) <= 32"""
+JUDGED_CHANNEL_ROWS = """
+    SELECT userid, sessionid, channel,
+           CASE WHEN userid IS NULL THEN 'userid_null'
+                WHEN length(sessionid) > 32 THEN 'sessionid_too_long'
+                WHEN length(channel) > 32 THEN 'channel_too_long' END AS violation
+    FROM user_session_channel"""
 
 _WEEKLY = f"SELECT *, date_trunc('week', ts)::DATE AS week_start FROM ({SESSION_SUMMARY})"
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martwright.operators.column_rules import violation
-from martwright.operators.frames import stack_labelled
+from martwright.operators.frames import stack, stack_labelled
 from martwright.plans.sessions import analysis, jobs, models
 from martwright.plans.sessions.models import read_sessions
 from martwright.sinks.audits import CheckError
 from martwright.sinks.loads import incremental_load, take_snapshot
+from martwright.sinks.table import by_month
 from martwright.sinks.warehouse import Warehouse
 from martwright.sources.schemas import FEEDS
 from martwright.sources.tables import loaded_before, loaded_between, read_source
@@ -104,18 +105,24 @@ def snapshot_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_times_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the session times, grown run by run with the arrival day as its cursor."""
+    times = _times(spark, data_dir)
     table = Warehouse.temporary(spark).table("raw.session_timestamp")
+    table.create(times.schema, by_month("loaded_on"))
     for cutoff in (RUNS[0], None):
-        incremental_load(table, loaded_before(_times(spark, data_dir), cutoff), "loaded_on")
+        incremental_load(table, loaded_before(times, cutoff), "loaded_on")
     return table.read()
 
 
-def direct_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows without a channel, stored under the table's column rules and so with its default."""
+def judged_channel_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every channel row, as stored under the table's column rules or with the rule it breaks.
+
+    A null channel stays null: the default is only for a delivery that omits the column.
+    """
     schema = FEEDS["user_session_channel"]
-    rows = _channels(spark, data_dir).where("channel IS NULL").where(violation(schema).isNull())
+    judged = _channels(spark, data_dir).select(*schema.names, violation(schema).alias("violation"))
     table = Warehouse.temporary(spark).table("raw.user_session_channel").create(schema)
-    return table.append(rows.select("userid", "sessionid")).read()
+    table.append(judged.where("violation IS NULL").drop("violation"))
+    return stack([table.read(), judged.where("violation IS NOT NULL")])
 
 
 def weekly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,6 +101,7 @@ RAW_TABLES = {
         _columns(bar_id=BIGINT, symbol=TEXT, date=DATE, open=DOUBLE, high=DOUBLE, low=DOUBLE)
         + _columns(close=DOUBLE, volume=BIGINT, fetched_at=TIMESTAMP)
     ),
+    "split_notices": StructType(_columns(notice_id=BIGINT, symbol=TEXT, date=DATE, ratio=DOUBLE)),
     "user_session_channel": StructType(
         _columns(userid=BIGINT, sessionid=TEXT, channel=TEXT) + _ARRIVAL
     ),

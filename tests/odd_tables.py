@@ -42,6 +42,7 @@ def odd_tables(seed: int = 7) -> dict[str, Rows]:
     return {
         "stock_price": _deliveries(pick),
         "quote_payloads": _payloads(),
+        "split_notices": _notices(),
         **_sessions(pick),
         **_insurance(pick),
         "csv_lines": _csv_lines(pick),
@@ -136,6 +137,13 @@ def _payloads() -> Rows:
     ]
 
 
+def _notices() -> Rows:
+    ratios = [None, NAN, INF, 0.0, -2.0, 1.0, 2.0, *[1.1, 0.9] * 6]
+    days = [None, *(date(2025, 3, 10) + timedelta(days) for days in range(30))]
+    rows = _draw(random.Random(0), 90, symbol=["WAVE", "", "wave", None], date=days, ratio=ratios)
+    return [row | {"notice_id": number} for number, row in enumerate(rows)]
+
+
 def _draw(pick: random.Random, count: int, **choices: Iterable) -> Rows:
     """Rows of random choices per column, some of which are then repeated."""
     columns = {name: list(values) for name, values in choices.items()}

@@ -7,11 +7,12 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from martwright.plans.audit.jobs import SKEW_PRONE
-from martwright.plans.audit.queries import heavy_keys_approx
+from martwright.plans.audit.jobs import CATALOGUED, SKEW_PRONE
+from martwright.plans.audit.queries import heavy_keys_approx, warehouse_catalog
 from martwright.plans.churn.queries import premium_quantiles_approx
 from martwright.plans.sessions.expected_sql import SESSION_SUMMARY
 from martwright.plans.sessions.queries import rolling_active_users_approx
+from martwright.sources.schemas import RAW_TABLES
 from tests.comparing import duckdb_over
 
 
@@ -61,3 +62,28 @@ def test_premium_quantiles(spark, data_dir, exact):
         for percent in (10, 50, 90, 99):
             places = 1 + np.flatnonzero(np.equal(groups[row[:2]], row[f"p{percent}"]))
             assert np.abs(places - percent / 100 * row.n_rows).min() <= row.n_rows / 200 + 1
+
+
+def test_the_catalog_describes_every_column(spark, data_dir, exact):
+    ranges = {
+        "string": "NULL, NULL, NULL, NULL, max(length(v))",
+        **dict.fromkeys(["bigint", "double"], "min(v), max(v), NULL, NULL, NULL"),
+    }
+    times = "NULL, NULL, min(v)::TIMESTAMP, max(v)::TIMESTAMP, NULL"
+    catalog = warehouse_catalog(spark, data_dir).collect()
+    assert len(catalog) == sum(len(RAW_TABLES[table]) for table in CATALOGUED)
+    for table, name, position, kind, *figures in catalog:
+        n_distinct = figures.pop(3)
+        assert RAW_TABLES[table][position - 1].simpleString() == f"{name}:{kind}"
+        value = f"if(isfinite({name}), {name}, NULL)" if kind == "double" else name
+        ((distinct, *expected),) = exact(f"""
+            SELECT count(DISTINCT v), count(*), count(*) - count({name}), count({name}) - count(v),
+                   {ranges.get(kind, times)}
+            FROM (SELECT {name}, {value} AS v FROM {table})""")
+        assert figures == expected
+        assert n_distinct == pytest.approx(distinct, rel=0.05, abs=2)
+
+
+def test_the_catalog_lists_the_columns_of_empty_tables(spark, empty_dir):
+    described = {tuple(row)[4:] for row in warehouse_catalog(spark, empty_dir).collect()}
+    assert described == {(0, 0, 0, 0, *[None] * 5)}

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
 
-from martwright.plans.market import analysis, indicators, jobs
+from martwright.plans.market import analysis, extracts, indicators, jobs, queries
 from martwright.plans.market.bars import current_bars, fetched_before, read_bars
 from martwright.sinks.audits import CheckError
+from martwright.sources.schemas import RAW_TABLES
 from martwright.sources.tables import read_source
 from tests.comparing import assert_rows, rows_of
+from tests.odd_tables import NAN, write_tables
 from tests.series import daily_bars
 
 MARCH, APRIL = date(2025, 3, 1), date(2025, 4, 1)
@@ -65,9 +67,39 @@ def test_smoothing_matches_the_recursion_over_decades(spark, count):
     assert averages[count:] == pytest.approx(expected, rel=1e-10)
 
 
+def adjusted(spark, closes, *notices) -> list[float]:
+    """The adjusted closes from the first of January on, given notices as day and ratio."""
+    rows = [(n, "A", date(2025, 1, day), ratio) for n, (day, ratio) in enumerate(notices)]
+    announced = spark.createDataFrame(rows, RAW_TABLES["split_notices"])
+    result = analysis.adjust_for_splits(daily_bars(spark, A=closes), announced)
+    return column(result, "adjusted_close")
+
+
 def test_splits_are_taken_out_of_earlier_closes(spark):
-    adjusted = analysis.adjust_for_splits(daily_bars(spark, A=[100, 51, 0, 35, 350, 35, 105]))
-    assert column(adjusted, "adjusted_close") == pytest.approx([150, 153, 105, 105, 105, 105])
+    closes = [100, 102, 0, 51, 50, 52, 510, 500]
+    found = adjusted(spark, closes, (3, 3.0), (3, 2.0), (7, 0.1), (20, 2.0))
+    assert found == pytest.approx([500, 510, 510, 500, 520, 510, 500])
+
+
+@pytest.mark.parametrize(
+    ("closes", "notices"),
+    [
+        ([100, 13.3, 13.3, 0.92], []),
+        ([100, 47, 104], [(2, 2.0)]),
+        ([100, 50, 50], [(2, 2.0), (2, None)]),
+        ([100, 99, 98], [(2, 1.1)]),
+    ],
+    ids=["crashes", "bad tick", "withdrawn", "never happened"],
+)
+def test_what_is_no_split_changes_no_close(spark, closes, notices):
+    assert adjusted(spark, closes, *notices) == closes
+
+
+def test_a_very_long_symbol_is_exported_and_its_nan_close_is_stored_as_null(spark, tmp_path):
+    bar = {"bar_id": 1, "symbol": "x" * 5_000, "date": MARCH, "close": NAN}
+    data_dir = write_tables(tmp_path, {"stock_price": [bar | {"fetched_at": datetime(2025, 3, 2)}]})
+    for query in (queries.stock_input_load, extracts.last_bars_export, extracts.close_history):
+        assert_rows(query(spark, data_dir).select("symbol", "close"), [(bar["symbol"], None)])
 
 
 def test_indicators_are_published_with_their_cuts(spark, warehouse):

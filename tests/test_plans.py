@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from martwright.catalog import QUERIES
+from martwright.operators.checks import find_failures
 from martwright.operators.column_rules import conform
 from martwright.plans.churn import marts
 from martwright.plans.churn.staging import Staged
+from martwright.plans.market.jobs import DELIVERY_CHECKS
+from martwright.sources.landing import file_lines
 from martwright.sources.schemas import FEEDS
 
 
@@ -51,6 +54,23 @@ def test_all_churn_breakdowns_share_one_scan_of_each_table(plan):
     assert not re.search("Broadcast|social_security_number|street_address", steps)
 
 
+def test_headers_are_found_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "feed=termination").mkdir()
+    (tmp_path / "feed=termination" / "a.csv").write_text("id,day")
+    lines = file_lines(spark, tmp_path, "termination")
+    assert not re.search("Exchange|Sort|Window", plan_of(lines))
+
+
+def test_the_analytics_table_does_not_go_back_to_the_deliveries(plan):
+    assert "stock_price" not in plan("stock_analytics")
+
+
+def test_the_row_checks_of_a_table_share_one_scan(spark, sample_dir):
+    models = {"stock_table": QUERIES["keyed_deliveries"](spark, sample_dir)}
+    scans = re.findall("ReadSchema: (.*)", plan_of(find_failures(models, DELIVERY_CHECKS)))
+    assert len(scans) == 2 and "struct<symbol:string,date:date>" in scans
+
+
 def test_repeated_rows_are_trimmed_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit .* Partial", plan("user_channel_attribution"))
 
