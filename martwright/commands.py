@@ -16,10 +16,10 @@ from martwright.plans.churn import jobs as churn
 from martwright.plans.churn.staging import Staged
 from martwright.plans.forecast import jobs as forecasts
 from martwright.plans.market import jobs as market
-from martwright.plans.market.bars import read_bars
+from martwright.plans.market.bars import current_bars, read_bars, unquoted
 from martwright.plans.search import articles, cell_index
 from martwright.plans.search import jobs as searching
-from martwright.plans.search.encoders import Encoder, word_encoder
+from martwright.plans.search.encoders import word_encoder
 from martwright.plans.search.index import VectorIndex
 from martwright.plans.search.sentence_model import sentence_encoder
 from martwright.plans.sessions import jobs as sessions
@@ -83,9 +83,22 @@ def update_averages(warehouse: Warehouse, data: str, since: date | None = None)
         market.restate_moving_averages(warehouse, deliveries, since)
 
 
-def build_forecast(warehouse: Warehouse, data: str, periods: int = 7, level: float = 0.95) -> None:
-    """Train and evaluate the forecaster, and publish closes and forecasts as one timeline."""
-    forecasts.build_market_forecast(warehouse, read_bars(warehouse.spark, data), periods, level)
+def build_forecast(
+    warehouse: Warehouse,
+    data: str,
+    periods: int = 7,
+    level: float = 0.95,
+    symbols: list[str] | None = None,
+) -> None:
+    """Train and evaluate the forecaster, and publish the timeline of some symbols or of all."""
+    bars = current_bars(unquoted(read_source(warehouse.spark, data, "stock_price")))
+    forecasts.build_market_forecast(warehouse, bars, periods, level, symbols)
+
+
+def forecast_watchlist(warehouse: Warehouse, data: str, symbols: list[str], as_of: date) -> None:
+    """Reload the trailing bars of some symbols, forecast them and publish their timeline."""
+    deliveries = read_source(warehouse.spark, data, "stock_price")
+    forecasts.forecast_watchlist(warehouse, deliveries, symbols, as_of)
 
 
 def predict_prices(warehouse: Warehouse, periods: int = 7, level: float = 0.95) -> None:
@@ -168,20 +181,27 @@ def score_churn(warehouse: Warehouse, data: str) -> None:
 
 
 def build_search(warehouse: Warehouse, export: str, model: str | None = None) -> None:
-    """Rebuild the article index from a CSV export, with a sentence model if one is given."""
-    searching.build_index(warehouse, export, _encoder(model))
+    """Rebuild the article index from CSV files, with a sentence model if one is given.
+
+    The files need the columns title and subtitle. Without record_id, they are numbered in order.
+    """
+    searching.build_index(warehouse, export, sentence_encoder(model) if model else None)
 
 
 def search(warehouse: Warehouse, text: str, hits: int = 5, model: str | None = None) -> None:
     """Show the best articles for a text. Give the model that the index was built with."""
     index = VectorIndex(warehouse, searching.TEXT_INDEX)
-    searching.search_index(index, text, _encoder(model), hits).orderBy("rank").show(hits, False)
+    if model:
+        encoder = sentence_encoder(model)
+    else:
+        encoder = word_encoder(warehouse.read(searching.WORD_WEIGHTS))
+    searching.search_index(index, text, encoder, hits).orderBy("rank").show(hits, False)
 
 
 def relate_articles(warehouse: Warehouse, data: str, hits: int = 5) -> None:
     """Rebuild the approximate index, and publish every article's most similar others."""
     entries = articles.embedded_articles(read_source(warehouse.spark, data, "articles"))
-    related = cell_index.build(warehouse, entries, hits).neighbours(hits)
+    related = cell_index.build(warehouse, entries).neighbours(hits)
     warehouse.publish("search.related_articles", related)
 
 
@@ -199,6 +219,12 @@ def audit_sources(warehouse: Warehouse, data: str) -> None:
     market.check_deliveries(warehouse, read("stock_price"))
 
 
+def catalog_sources(warehouse: Warehouse, data: str, tables: list[str] | None = None) -> None:
+    """Publish the type, counts and range of every column of the raw tables."""
+    read = partial(read_source, warehouse.spark, data)
+    audits.publish_catalog(warehouse, read, tables or audits.CATALOGUED)
+
+
 def stream_feed(
     warehouse: Warehouse, landing: str, feed: str, files_per_batch: int | None = None
 ) -> None:
@@ -288,7 +314,3 @@ def list_unused(warehouse: Warehouse) -> None:
     for name in warehouse.table_names():
         for folder in warehouse.table(name).unused_folders():
             print(folder)
-
-
-def _encoder(model: str | None) -> Encoder:
-    return sentence_encoder(model) if model else word_encoder()

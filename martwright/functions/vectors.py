@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,12 @@ def vector_fault(name: str, dimension: int = DIMENSION) -> Column:
         END""")
 
 
+def mean_vector(name: str, weight: str | None = None) -> Column:
+    """The mean of a group's valid vectors, in double precision."""
+    vectors = array_to_vector(F.col(name))
+    return vector_to_array(Summarizer.mean(vectors, F.col(weight) if weight else None))
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more valid vectors as the rows of a matrix."""
     if isinstance(vectors, pa.ChunkedArray):

@@ -1,187 +1,182 @@
-"""k-means over ``entries`` with a unique ``id`` and a valid ``vector``.
+"""k-means within each ``group`` of ``entries`` that have a unique ``id`` and a valid ``vector``.
 
-MLlib seeds its k-means by partition, so its cells change with the layout of the files. Here the
-seeds come from a sample chosen by hashing ids, and the same rows always give the same cells.
-Centres are matrices with one row per cell; their number is capped, so they can be broadcast.
+Every pass covers all rows, and centres stay in a table with one row per group, so splitting groups
+level by level gives any number of cells. MLlib fits one group at a time and seeds by partition;
+here all groups are fitted at once, and the cells do not depend on the layout of the files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.vectors import from_matrix, to_matrix
-from martwright.operators.frames import stable_sample
-from martwright.scratch import materialize
+from martwright.functions.vectors import from_matrix, mean_vector, to_matrix
+from martwright.operators.ordering import top_rows
+from martwright.scratch import Steps
 from martwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# At 384 values, this many centres take 100 MB.
-MAX_CENTRES = 65_536
-CENTRES_PER_TASK = 128
+# The parts that one group is split into at a time, which bounds what a task holds.
+FAN_OUT = 64
 
-_SAMPLE_PER_CENTRE = 100
-_SEEDING_PER_CENTRE = 40
-_SEED_TRIALS = 16
-_LOCAL_PASSES = 15
-_MAX_PASSES = 200
-_SCORES_AT_ONCE = 2**23
+_FINE_CELLS_PER_PART = 8
+_BLOCK_ROWS = 2048
+_SUMS = "group long, part int, size long, moved long, centre array<float>, mean array<double>"
 
 
-def sampled_centres(entries: DataFrame, count: int, per_task: int = CENTRES_PER_TASK) -> np.ndarray:
-    """Centres for a non-empty table, fitted on a sample of fixed size per centre.
+def split_groups(entries: DataFrame, part_size: int, restless_share: float = 0.015) -> DataFrame:
+    """Give each entry a ``part`` of its group, from 0, and its squared ``distance`` from the mean.
 
-    One task fits at most ``count`` of them if it can. Otherwise coarse centres divide the sample,
-    and each part gets its share of about ``count`` centres in a task of its own.
+    A group gets a part per ``part_size`` entries, and :data:`FAN_OUT` at most. Its entries first
+    form many fine cells, which are merged into seeds. Lloyd's algorithm then runs until at most
+    ``restless_share`` of all entries are nearer to another part's mean than to their own.
     """
-    size = count * _SAMPLE_PER_CENTRE
-    sample = stable_sample(entries.select("id", "vector"), "id", size)
-    if count <= per_task:
-        return _fit_parts(sample.selectExpr("*", "'all' AS part", f"{count} AS share"))
-
-    coarse = sampled_centres(entries, max(per_task // 2, count // 16), per_task)
-    divided = materialize(sample.withColumn("coarse", nearest_cells(coarse, 1)[0]))
-    shares = (
-        divided.groupBy("coarse")
-        .agg((F.count("*") * count / divided.count()).alias("wanted"))
-        .withColumn("cuts", F.ceil(F.col("wanted") / per_task))
+    steps = Steps(entries.sparkSession)
+    plans = entries.groupBy("group").agg(
+        F.least(F.ceil(F.count("*") / part_size), F.lit(FAN_OUT)).alias("n_parts"),
+        F.ceil(F.count("*") / _BLOCK_ROWS).alias("n_blocks"),
     )
-    # There is one share per coarse centre. A part too large for one task is cut at random.
-    parts = divided.join(F.broadcast(shares), "coarse").selectExpr(
-        "*", "array(coarse, pmod(hash(id), cuts)) AS part", "ceil(wanted / cuts) AS share"
-    )
-    return _fit_parts(parts)
-
-
-def settled_centres(
-    entries: DataFrame, centres: np.ndarray, restless_share: float = 0.015
-) -> tuple[np.ndarray, np.ndarray]:
-    """Improve centres over all entries until few would move, by Lloyd's algorithm.
-
-    Returns centres whose cells are all occupied, and the means of those cells. At most
-    ``restless_share`` of the entries are nearer to another cell's mean than to their own.
+    plans = steps.write(plans)
+    planned = entries.join(plans, "group")
+    dealt = planned.groupBy("group", F.pmod(F.xxhash64("id"), "n_blocks"))
+    rows = dealt.agg(F.sort_array(F.collect_list(F.struct("id", "vector"))).alias("rows"))
+    blocks = steps.write(rows.selectExpr("group", "rows.id AS ids", "rows.vector AS vectors"))
+
+    seeds = _merged(_lloyd_pass(blocks, _fine_centres(planned)).join(plans, "group"))
+    state = steps.write(_lloyd_pass(blocks, seeds))
+    while True:
+        following = steps.write(_lloyd_pass(blocks, state))
+        moved, total = following.agg(F.sum("moved"), F.sum("total")).fillna(0).first()
+        if moved <= restless_share * total:
+            return steps.finish(_placed(blocks, state))
+        steps.discard(state)
+        state = following
+
+
+def _fine_centres(planned: DataFrame) -> DataFrame:
+    """Entries drawn by their hashes, as the ``means`` around which fine cells form."""
+    most = FAN_OUT * _FINE_CELLS_PER_PART
+    drawn = top_rows(planned, ["group"], [F.xxhash64("id", "group"), "id"], most, rank="rank")
+    drawn = drawn.where(F.col("rank") <= F.col("n_parts") * _FINE_CELLS_PER_PART)
+    listed = drawn.groupBy("group").agg(F.sort_array(F.collect_set("vector")).alias("means"))
+    return listed.withColumn("centres", F.slice("means", 1, 1))
+
+
+def _lloyd_pass(blocks: DataFrame, state: DataFrame) -> DataFrame:
+    """Make each group's ``means`` its ``centres``, and find the sizes and means of their cells.
+
+    Empty cells are dropped. ``moved`` counts the entries that the old centres placed elsewhere.
     """
-    sizes, means, _ = _cell_means(entries, centres, centres)
-    for _ in range(_MAX_PASSES):
-        centres, means = centres[sizes > 0], means[sizes > 0]
-        sizes, next_means, moved = _cell_means(entries, means, centres)
-        if moved <= restless_share * sizes.sum():
-            return centres, means
-        centres, means = means, next_means
-    raise RuntimeError(f"The cells have not settled after {_MAX_PASSES} passes")
-
-
-def nearest_cells(centres: np.ndarray, count: int) -> Column:
-    """The ``count`` cells nearest to the column ``vector``, nearest first."""
-
-    @F.arrow_udf("array<int>")
-    def locate(vectors: pa.Array) -> pa.Array:
-        return from_matrix(_rank_cells(to_matrix(vectors), centres, count).astype(np.int32))
-
-    return locate("vector")
 
+    def summarize(block: dict[str, pa.Scalar]) -> pa.RecordBatch:
+        vectors, centres = _matrix(block["vectors"]), _matrix(block["means"])
+        nearest = _nearest(vectors, centres)
+        moved = nearest != _nearest(vectors, _matrix(block["centres"]))
+        parts, sizes = np.unique(nearest, return_counts=True)
+        members = parts[:, None] == nearest
+        return pa.record_batch(
+            {
+                "group": pa.repeat(block["group"], len(parts)),
+                "part": parts,
+                "size": sizes,
+                "moved": (members & moved).sum(axis=1),
+                "centre": from_matrix(centres[parts].astype(np.float32)),
+                "mean": from_matrix(members @ vectors / sizes[:, None]),
+            }
+        )
+
+    cells = (
+        _per_block(blocks, state, summarize, _SUMS)
+        .groupBy("group", "part")
+        .agg(
+            F.sum("size").alias("n"),
+            F.sum("moved").alias("moved"),
+            F.first("centre").alias("centre"),
+            mean_vector("mean", weight="size").alias("mean"),
+        )
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("part", "n", "centre", "mean")))
+    return cells.groupBy("group").agg(
+        in_order["centre"].alias("centres"),
+        in_order["mean"].alias("means"),
+        in_order["n"].alias("sizes"),
+        F.sum("moved").alias("moved"),
+        F.sum("n").alias("total"),
+    )
 
-def cell_and_distance(centres: np.ndarray, means: np.ndarray) -> Column:
-    """The ``cell`` of the column ``vector`` and its squared ``distance`` from that cell's mean."""
 
-    @F.arrow_udf("cell int, distance double")
-    def place(vectors: pa.Array) -> pa.Array:
-        matrix = to_matrix(vectors).astype(np.float64)
-        cells = _nearest(matrix, centres)
-        distances = np.square(matrix - means[cells]).sum(axis=1)
-        return pa.StructArray.from_arrays([cells.astype(np.int32), distances], ["cell", "distance"])
+def _merged(fine: DataFrame) -> DataFrame:
+    """Merge each group's fine cells into ``n_parts``, always the two that add least variance."""
+
+    @F.arrow_udf("array<array<double>>")
+    def merge(means: pa.Array, sizes: pa.Array, n_parts: pa.Array) -> pa.Array:
+        groups = zip(map(_matrix, means), sizes.to_pylist(), n_parts.to_pylist())
+        return pa.array([_ward(*group).tolist() for group in groups])
+
+    seeds = merge("means", "sizes", "n_parts").alias("means")
+    return fine.select("group", seeds, F.slice("centres", 1, 1).alias("centres"))
+
+
+def _ward(means: np.ndarray, sizes: list[int], count: int) -> np.ndarray:
+    weights, lengths = np.array(sizes, float), np.square(means).sum(axis=1)
+    costs = (lengths[:, None] + lengths - 2 * means @ means.T) / np.add.outer(*[1 / weights] * 2)
+    np.fill_diagonal(costs, np.inf)
+    alive = np.ones(len(means), bool)
+    for _ in range(len(means) - count):
+        pair = kept, absorbed = list(np.unravel_index(costs.argmin(), costs.shape))
+        means[kept] = np.average(means[pair], axis=0, weights=weights[pair])
+        weights[kept], alive[absorbed] = weights[pair].sum(), False
+        changed = np.square(means - means[kept]).sum(axis=1) / (1 / weights + 1 / weights[kept])
+        costs[kept] = costs[:, kept] = np.where(alive, changed, np.inf)
+        costs[absorbed] = costs[:, absorbed] = costs[kept, kept] = np.inf
+    return means[alive]
+
+
+def _placed(blocks: DataFrame, state: DataFrame) -> DataFrame:
+    def place(block: dict[str, pa.Scalar]) -> pa.RecordBatch:
+        vectors = _matrix(block["vectors"])
+        parts = _nearest(vectors, _matrix(block["centres"]))
+        return pa.record_batch(
+            {
+                "id": block["ids"].values,
+                "vector": block["vectors"].values,
+                "group": pa.repeat(block["group"], len(parts)),
+                "part": parts,
+                "distance": np.square(vectors - _matrix(block["means"])[parts]).sum(axis=1),
+            }
+        )
+
+    schema = "id long, vector array<float>, group long, part int, distance double"
+    return _per_block(blocks, state, place, schema)
+
+
+def _per_block(
+    blocks: DataFrame,
+    state: DataFrame,
+    work: Callable[[dict[str, pa.Scalar]], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Apply ``work`` to each block of entries together with the state of its group."""
+
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in zip(*batch.columns):
+                yield work(dict(zip(batch.column_names, row)))
 
-    return place("vector")
+    return blocks.join(state.select("group", "centres", "means"), "group").mapInArrow(each, schema)
 
 
-def _rank_cells(vectors: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
-    """For each row of a matrix, its ``count`` nearest centres in order."""
-    centres, count = np.asarray(centres, dtype=np.float64), min(count, len(centres))
-    half_lengths = np.square(centres).sum(axis=1) / 2
-    ranks = []
-    for part in np.array_split(vectors, 1 + len(vectors) * len(centres) // _SCORES_AT_ONCE):
-        remoteness = half_lengths - part.astype(np.float64, copy=False) @ centres.T
-        if count == 1:
-            ranks.append(remoteness.argmin(axis=1, keepdims=True))
-            continue
-        near = np.argpartition(remoteness, count - 1, axis=1)[:, :count]
-        order = np.take_along_axis(remoteness, near, axis=1).argsort(axis=1)
-        ranks.append(np.take_along_axis(near, order, axis=1))
-    return np.concatenate(ranks)
+def _matrix(vectors: pa.ListScalar) -> np.ndarray:
+    return to_matrix(vectors.values).astype(np.float64)
 
 
 def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return _rank_cells(vectors, centres, 1)[:, 0]
-
-
-def _fit_parts(sample: DataFrame) -> np.ndarray:
-    """Fit each ``part`` of a sample with its ``share`` of centres."""
-
-    def fit(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("shuffled", "ascending"), ("id", "ascending")])
-        centres = _k_means(to_matrix(rows["vector"]), rows["share"][0].as_py())
-        # The centres borrow ids from their part, which puts them in a repeatable order.
-        return pa.table({"id": rows["id"][: len(centres)], "vector": from_matrix(centres)})
-
-    schema = sample.select("id", "vector").schema.toNullable()
-    parts = sample.withColumn("shuffled", F.hash("id")).groupBy("part")
-    return to_matrix(parts.applyInArrow(fit, schema).toArrow().sort_by("id")["vector"])
-
-
-def _k_means(vectors: np.ndarray, count: int) -> np.ndarray:
-    """At most ``count`` centres of a shuffled sample that fits in memory."""
-    vectors = vectors.astype(np.float64)
-    centres = _seeds(vectors[: count * _SEEDING_PER_CENTRE], count)
-    for _ in range(_LOCAL_PASSES):
-        sizes, sums = _cell_sums(vectors, _nearest(vectors, centres), len(centres))
-        previous, centres = centres, sums[sizes > 0] / sizes[sizes > 0, None]
-        if np.array_equal(previous, centres):
-            break
-    return centres.astype(np.float32)
-
-
-def _seeds(vectors: np.ndarray, count: int) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007): the best of several draws each time."""
-    random = np.random.default_rng(0)
-    lengths = np.square(vectors).sum(axis=1)
-    chosen, costs = [0], np.square(vectors - vectors[0]).sum(axis=1)
-    while len(chosen) < count and costs.max() > 1e-12 * lengths.max():
-        drawn = random.choice(len(vectors), _SEED_TRIALS, p=costs / costs.sum())
-        distances = lengths[drawn, None] + lengths - 2 * vectors[drawn] @ vectors.T
-        outcomes = np.clip(distances, 0, costs)
-        best = outcomes.sum(axis=1).argmin()
-        chosen.append(drawn[best])
-        costs = outcomes[best]
-    return vectors[chosen]
-
-
-def _cell_sums(vectors: np.ndarray, cells: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    sums = [vectors[cells == cell].sum(axis=0) for cell in range(count)]
-    return np.bincount(cells, minlength=count), np.stack(sums)
-
-
-def _cell_means(
-    entries: DataFrame, centres: np.ndarray, previous: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """One pass: each cell's size and mean, and how many entries ``previous`` puts elsewhere."""
-    count, width = centres.shape
-
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(1 + count + count * width)
-        for batch in batches:
-            vectors = to_matrix(batch["vector"]).astype(np.float64)
-            cells = _nearest(vectors, centres)
-            sizes, sums = _cell_sums(vectors, cells, count)
-            moved = np.count_nonzero(cells != _nearest(vectors, previous))
-            totals += np.concatenate([[moved], sizes, sums.ravel()])
-        yield pa.record_batch({"slot": np.arange(len(totals)), "total": totals})
-
-    partial_totals = entries.select("vector").mapInArrow(summarize, "slot bigint, total double")
-    summed = partial_totals.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
-    moved, sizes, sums = np.split(summed.sort_by("slot")["total"].to_numpy(), [1, 1 + count])
-    return sizes, sums.reshape(count, width) / np.maximum(sizes, 1)[:, None], moved[0]
+    """Centres count in single precision, which hides the order in which their sums were added."""
+    centres = centres.astype(np.float32).astype(np.float64)
+    remoteness = np.square(centres).sum(axis=1) / 2 - vectors @ centres.T
+    return remoteness.argmin(axis=1).astype(np.int32)

@@ -42,8 +42,3 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
-def stable_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """About ``size`` rows chosen by their unique key, or all if there are no more than that."""
-    return rows.where(F.pmod(F.xxhash64(key), F.lit(max(rows.count(), 1))) < size)

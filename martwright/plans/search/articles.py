@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martwright.functions.text import unescaped
 from martwright.functions.vectors import vector_fault
 from martwright.operators.ordering import top_rows, with_position
+from martwright.scratch import materialize
 
 
 def search_text(missing: str = "") -> Column:
@@ -21,8 +23,18 @@ def metadata(missing: str = "") -> Column:
 
 
 def prepared(articles: DataFrame, missing: str = "") -> DataFrame:
-    """Every row with its metadata and, as ``id``, its zero-based position in file order."""
-    numbered = with_position(articles.select("record_id", metadata(missing)), ["record_id"], "id")
+    """Every row with its metadata and, as ``id``, its zero-based position by ``record_id``.
+
+    Rows straight from CSV files may lack that column. They are then numbered by file name and by
+    their order within the file, and the position is their ``record_id`` too.
+    """
+    if "record_id" in articles.columns:
+        rows = articles.select("record_id", metadata(missing))
+        numbered = with_position(rows, ["record_id"], "id")
+    else:
+        place = F.struct(unescaped(F.input_file_name()), F.monotonically_increasing_id())
+        rows = materialize(articles.select(place.alias("place"), metadata(missing)))
+        numbered = with_position(rows, ["place"], "id").withColumn("record_id", F.col("id"))
     return numbered.selectExpr("record_id", "string(id) AS id", "metadata")
 
 

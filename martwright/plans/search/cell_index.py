@@ -1,7 +1,9 @@
-"""Approximate search: entries are stored by cell, and a query reads only the cells near it.
+"""Approximate search: entries are stored by cell, and a query reads only the promising cells.
 
-This is an inverted file (Jégou, Douze and Schmid, 2011). The number of cells grows with the square
-root of the entries. How many cells a query must read is measured while building, not guessed.
+This is an inverted file (Jégou, Douze and Schmid, 2011) with about half the square root of the
+entries as cells. Each query first reads the cells whose centres score best. The hits found there
+set a bar, and it then reads every other cell that could hold something better. So a query that is
+near no subject reads many cells, and keeps its recall.
 """
 
 from __future__ import annotations
@@ -9,14 +11,12 @@ from __future__ import annotations
 import math
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martwright.functions.vectors import DIMENSION, from_matrix, to_matrix
-from martwright.operators import clustering, similarity
-from martwright.operators.frames import stable_sample
+from martwright.functions.vectors import mean_vector
+from martwright.operators import similarity
+from martwright.operators.clustering import FAN_OUT, split_groups
 from martwright.operators.ordering import top_rows
 from martwright.scratch import materialize
 from martwright.session import run_together
@@ -24,36 +24,34 @@ from martwright.sinks.warehouse import Warehouse
 
 INDEX = "search.cells"
 
-# The parts of an index, which are published together. ``recall`` is the share of true hits that
-# reading the nearest ``probes`` cells finds.
+# The parts of an index, which are published together.
 _PARTS = {
-    "entries": "id bigint, vector array<float>, cell int, distance double",
-    "centres": "cell int, vector array<double>",
-    "recall": "probes bigint, recall double",
+    "entries": "id bigint, vector array<float>, cell bigint, distance double",
+    "centres": "cell bigint, vector array<double>, radius double",
 }
-_TRIAL_QUERIES = 500
+_FIRST_PROBES = 2
+# Up to so many cells are named in the scan, so that Parquet statistics skip all others.
+_LISTED_CELLS = 1000
 
 
 class CellIndex:
     """A stored index. ``entries`` has each one's cell and squared distance from its centre."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._part = partial(_read_part, spark, path)
-        self.entries = self._part("entries")
-
-    def centres(self) -> np.ndarray:
-        """One row per cell."""
-        return to_matrix(self._part("centres").toArrow().sort_by("cell")["vector"])
-
-    def search(self, queries: DataFrame, k: int = 5, recall: float = 0.99) -> DataFrame:
-        """Nearly the ``k`` best entries for each query, with their true scores and ranks."""
-        routed = materialize(queries.withColumn("cells", self._route(k, recall)))
-        probes = routed.select("query_id", "vector", F.explode("cells").alias("cell"))
-        cells = [cell for (cell,) in probes.select("cell").distinct().collect()]
-        nearby = self.entries.where(F.col("cell").isin(cells)).drop("distance")
-        return similarity.top_k_in_cells(nearby, probes, k)
-
-    def neighbours(self, k: int = 5, recall: float = 0.93) -> DataFrame:
+        self.entries, self.centres = (
+            spark.read.schema(schema).parquet(f"{path}/{part}") for part, schema in _PARTS.items()
+        )
+
+    def search(self, queries: DataFrame, k: int = 5, reach: float = 0.5) -> DataFrame:
+        """Nearly the ``k`` best entries for each query, with their true scores and ranks.
+
+        No entry beats its centre by more than the query's length times the cell's radius, and in
+        many dimensions hardly any comes close. ``reach`` is the share of that lead which is taken
+        to be possible; at 1 the scores are those of exact search.
+        """
+        return self._search(self.entries.drop("distance"), materialize(queries), k, reach)
+
+    def neighbours(self, k: int = 5, reach: float = 0.25) -> DataFrame:
         """Nearly the ``k`` best other entries for every entry, as its ``query_id``.
 
         Copies of a vector search once between them, and only the first ``k + 1`` can be anyone's
@@ -61,26 +59,34 @@ class CellIndex:
         """
         fingerprint = F.expr("concat(hex(xxhash64(vector)), ':', hex(xxhash64(0, vector)))")
         stored = self.entries.drop("distance").withColumn("fingerprint", fingerprint)
-        firsts = top_rows(stored, ["fingerprint"], ["id"], k + 1, rank="copy")
-        firsts = materialize(firsts.withColumn("cells", self._route(k + 1, recall)))
-        probes = firsts.where("copy = 1").selectExpr(
-            "fingerprint AS query_id", "vector", "explode(cells) AS cell"
-        )
-        hits = similarity.top_k_in_cells(firsts.select("id", "vector", "cell"), probes, k + 1)
+        firsts = materialize(top_rows(stored, ["fingerprint"], ["id"], k + 1, rank="copy"))
+        asking = firsts.where("copy = 1").selectExpr("fingerprint AS query_id", "vector")
+        hits = self._search(firsts.select("id", "vector", "cell"), asking, k + 1, reach)
         shared = materialize(hits.selectExpr("query_id AS fingerprint", "id", "score"))
         own = stored.selectExpr("id AS query_id", "fingerprint").join(shared, "fingerprint")
         return similarity.ranked(own.where("id <> query_id").drop("fingerprint"), k)
 
-    def _route(self, k: int, recall: float) -> Column:
-        """The cells to read: enough for the recall, and for ``k`` hits even in the smallest."""
-        measured = self._part("recall").where(F.col("recall") >= recall).agg(F.min("probes"))
-        occupied = self.entries.groupBy("cell").count()
-        (for_recall,), counts, centres = run_together(
-            self.entries.sparkSession, measured.first, occupied.collect, self.centres
+    def _search(self, entries: DataFrame, queries: DataFrame, k: int, reach: float) -> DataFrame:
+        def read(routes: DataFrame) -> DataFrame:
+            probes = routes.selectExpr("query_id", "id AS cell").join(queries, "query_id")
+            cells = [cell for (cell,) in routes.select("id").distinct().take(_LISTED_CELLS + 1)]
+            listed = F.col("cell").isin(cells) if len(cells) <= _LISTED_CELLS else F.lit(True)
+            return similarity.top_k_in_cells(entries.where(listed), probes, k)
+
+        centres = self.centres.selectExpr("cell AS id", "vector")
+        nearest = materialize(similarity.exact_top_k(centres, queries, _FIRST_PROBES))
+        found = materialize(read(nearest))
+
+        # Two more values per vector make a dot product say by how much a cell may clear the bar.
+        bars = found.where(F.col("rank") == k).select("query_id", "score")
+        lead = f"{reach} * sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
+        hopes = queries.join(bars, "query_id", "left").selectExpr(
+            "query_id", f"concat(vector, array({lead}, nvl(-score, 1e300))) AS vector"
         )
-        sizes = [0] * (len(centres) - len(counts)) + sorted(size for _, size in counts)
-        for_hits = 1 + int(np.searchsorted(np.cumsum(sizes), k))
-        return clustering.nearest_cells(centres, max(for_recall or len(centres), for_hits))
+        limits = self.centres.selectExpr("cell AS id", "concat(vector, array(radius, 1)) AS vector")
+        promising = similarity.matches_above(limits, hopes, 0.0).where("score > 0")
+        further = materialize(promising.join(nearest, ["query_id", "id"], "left_anti"))
+        return similarity.ranked(found.unionByName(read(further)).drop("rank"), k)
 
 
 def load(warehouse: Warehouse) -> CellIndex:
@@ -88,72 +94,39 @@ def load(warehouse: Warehouse) -> CellIndex:
     return CellIndex(warehouse.spark, warehouse.table(INDEX).files())
 
 
-def build(warehouse: Warehouse, entries: DataFrame, k: int = 5) -> CellIndex:
-    """Replace the index with cells fitted on a sample, measured for the ``k`` best hits."""
-    entries = materialize(entries.select("id", "vector"))
-    total = entries.count()
-    count = min(math.ceil(math.sqrt(total) / 2), clustering.MAX_CENTRES)
-    centres = clustering.sampled_centres(entries, count) if total else _no_centres()
+def build(warehouse: Warehouse, entries: DataFrame, cell_size: int | None = None) -> CellIndex:
+    """Replace the index, splitting all entries level by level into cells of about ``cell_size``."""
+    placed = _in_one_cell(entries)
+    total = max(placed.count(), 1)
+    cell_size = cell_size or math.ceil(2 * math.sqrt(total))
+    for _ in range(max(math.ceil(math.log(total / cell_size, FAN_OUT)), 1)):
+        placed = _split(placed, cell_size)
+    return _publish(warehouse, INDEX, placed)
+
+
+def build_subjects(warehouse: Warehouse, entries: DataFrame) -> CellIndex:
+    """Store entries and centres for the at most 64 cells of one level, which stand for subjects."""
+    return _publish(warehouse, "search.subject_cells", _split(_in_one_cell(entries), cell_size=1))
+
+
+def _in_one_cell(entries: DataFrame) -> DataFrame:
+    return materialize(entries.selectExpr("bigint(id) AS id", "vector", "0L AS cell"))
+
+
+def _split(placed: DataFrame, cell_size: int) -> DataFrame:
+    parts = split_groups(placed.selectExpr("id", "vector", "cell AS group"), cell_size)
+    return parts.selectExpr("id", "vector", f"group * {FAN_OUT} + part AS cell", "distance")
+
+
+def _publish(warehouse: Warehouse, name: str, placed: DataFrame) -> CellIndex:
+    radius = F.sqrt(F.max("distance")).alias("radius")
+    parts = {
+        "entries": placed.hint("rebalance", "cell").sortWithinPartitions("cell"),
+        "centres": placed.groupBy("cell").agg(mean_vector("vector").alias("vector"), radius),
+    }
 
     def write(path: str) -> None:
-        _write_cells(entries, centres, centres, path)
-        stored = _read_part(warehouse.spark, path, "entries").drop("distance")
-        _recall_curve(stored, centres, k).write.parquet(f"{path}/recall")
-
-    return CellIndex(warehouse.spark, warehouse.table(INDEX).replace_files(write))
-
-
-def build_settled(warehouse: Warehouse, entries: DataFrame, count: int) -> DataFrame:
-    """Store entries and centres for at most ``count`` cells that k-means has settled on.
-
-    Unlike :func:`build`, this passes over all entries until the cells are stable, so it suits a
-    few cells that stand for subjects. Returns the stored entries.
-    """
-    entries = materialize(entries.select("id", "vector"))
-    centres = means = _no_centres()
-    if not entries.isEmpty():
-        seeds = clustering.sampled_centres(entries, count)
-        centres, means = clustering.settled_centres(entries, seeds)
-    write = partial(_write_cells, entries, centres, means)
-    path = warehouse.table("search.settled_cells").replace_files(write)
-    return _read_part(warehouse.spark, path, "entries")
-
-
-def _read_part(spark: SparkSession, path: str, part: str) -> DataFrame:
-    return spark.read.schema(_PARTS[part]).parquet(f"{path}/{part}")
-
-
-def _write_cells(entries: DataFrame, centres: np.ndarray, means: np.ndarray, path: str) -> None:
-    """Write entries sorted by cell, so that Parquet statistics skip the cells not asked for."""
-    spark = entries.sparkSession
-    placed = entries.withColumn("place", clustering.cell_and_distance(centres, means))
-    by_cell = placed.selectExpr("bigint(id) AS id", "vector", "place.*").hint("rebalance", "cell")
-    cells = np.arange(len(means), dtype=np.int32)
-    listed = pa.table({"cell": cells, "vector": from_matrix(means.astype(np.float64))})
-    run_together(
-        spark,
-        lambda: by_cell.sortWithinPartitions("cell").write.parquet(f"{path}/entries"),
-        lambda: spark.createDataFrame(listed).write.parquet(f"{path}/centres"),
-    )
-
-
-def _recall_curve(stored: DataFrame, centres: np.ndarray, k: int) -> DataFrame:
-    """The recall by number of probes, from one exact search with a fixed number of entries.
-
-    Hits that score zero are left out, because an all-zero query ties with every entry.
-    """
-    trials = stable_sample(stored, "id", _TRIAL_QUERIES).selectExpr("id AS query_id", "vector")
-    route = clustering.nearest_cells(centres, len(centres))
-    trials = materialize(trials.withColumn("route", route))
-    needed = (
-        similarity.exact_top_k(stored, trials, k + 1)
-        .where("id <> query_id AND score <> 0")
-        .join(trials, "query_id")
-        .selectExpr("array_position(route, cell) AS probes")
-    )
-    return needed.selectExpr("probes", "cume_dist() OVER (ORDER BY probes) AS recall").distinct()
-
-
-def _no_centres() -> np.ndarray:
-    """What an index without entries routes its queries by."""
-    return np.zeros((1, DIMENSION))
+        writes = (partial(rows.write.parquet, f"{path}/{part}") for part, rows in parts.items())
+        run_together(warehouse.spark, *writes)
+
+    return CellIndex(warehouse.spark, warehouse.table(name).replace_files(write))

@@ -1,32 +1,29 @@
-"""Encoders: functions from a text column to a column of vectors of length 1, or 0 without words.
+"""Encoders, which give each row a ``vector`` for its text: of length 1, or 0 without words.
 
-The two built-in ones match words, not meaning. For meaning, pass a pretrained sentence model to
+The built-in ones match words, not meaning. For meaning, pass a pretrained sentence model to
 :func:`model_encoder`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martwright.functions.text import words
+from martwright.functions.text import folded_words, words
 from martwright.functions.vectors import DIMENSION, from_matrix, unit_rows
 from martwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-Encoder = Callable[[Column], Column]
+# Takes rows, the name of their unique key and their text, and adds the column ``vector``.
+Encoder = Callable[[DataFrame, str, Column], DataFrame]
 TextModel = Callable[[Sequence[str]], np.ndarray]
 
-# Only this many words get a weight of their own, so the model has a fixed greatest size.
-COMMON_WORDS = 50_000
-
 _SLOTS_PER_WORD = 6
 
 
@@ -63,62 +60,60 @@ def model_encoder(load_model: Callable[[], TextModel], batch_size: int = 100) ->
             parts = [model(texts[at : at + batch_size]) for at in range(0, len(texts), batch_size)]
             yield from_matrix(np.concatenate(parts, dtype=np.float32))
 
-    return encode
+    return lambda rows, _, text: rows.withColumn("vector", encode(text))
 
 
-class WordModel:
-    """A text model that sums a fixed sparse random vector per word, known as random indexing.
+def word_encoder(weights: DataFrame | None = None) -> Encoder:
+    """Random indexing: the sum of a fixed sparse random vector per word, times its weight.
 
-    Each word is spread over several positions, so two words hardly ever collide in all of them.
-    ``weights`` damps common words; all others count in full.
+    ``weights`` from :func:`word_weights` are joined to the words, so there may be any number of
+    them. A word without a weight counts in full.
     """
 
-    def __init__(self, weights: Mapping[str, float] | None = None):
-        self.weights = dict(weights or {})
+    def encode(rows: DataFrame, key: str, text: Column) -> DataFrame:
+        if weights is None:
+            terms = F.transform(folded_words(text), lambda word: _term(word, F.lit(1.0)))
+            return rows.withColumn("vector", _random_index(terms))
+        used = rows.select(key, F.explode(folded_words(text)).alias("word"))
+        term = _term(F.col("word"), F.coalesce("weight", F.lit(1.0)))
+        weighed = used.join(weights, "word", "left").groupBy(key)
+        listed = rows.join(weighed.agg(F.collect_list(term).alias("_terms")), key, "left")
+        return listed.withColumn("vector", _random_index(F.col("_terms"))).drop("_terms")
 
-    @classmethod
-    def from_table(cls, weights: DataFrame) -> WordModel:
-        """The model for a result of :func:`word_weights`."""
-        return cls(dict(weights.select("word", "weight").collect()))
+    return encode
 
-    def __call__(self, texts: Sequence[str]) -> np.ndarray:
-        folded = pa.array([text.casefold() for text in texts], pa.string())
-        pieces = pc.split_pattern_regex(folded, r"[^\p{L}\p{Nd}]+")
-        occurrences = pieces.flatten().dictionary_encode()
-        vocabulary = occurrences.dictionary.to_numpy(zero_copy_only=False)
-        weights = np.array([self.weights.get(word, 1.0) if word else 0.0 for word in vocabulary])
 
-        # The digits of a word's hash, in base 2 * DIMENSION, are its signed positions.
-        base = 2 * DIMENSION
-        places = base ** np.arange(_SLOTS_PER_WORD, dtype=np.uint64)
-        digits = (pd.util.hash_array(vocabulary)[:, None] // places % base).astype(np.int64)
-        positions, amounts = digits // 2, (digits % 2 * 2 - 1) * weights[:, None]
+def word_weights(texts: DataFrame) -> DataFrame:
+    """The inverse document frequency of every word in the column ``text``.
 
-        rows = pc.list_parent_indices(pieces).to_numpy()[:, None]
-        used = occurrences.indices.to_numpy()
-        return _unit_sums((len(texts), DIMENSION), rows, positions[used], amounts[used])
+    Weights run from near 0 for a word in every text up to 1 for a word in a single one.
+    """
+    counts = texts.select(F.explode(F.array_distinct(folded_words("text"))).alias("word"))
+    weight = 1 - F.log(texts.count() + 2.0, F.count("*"))
+    return counts.groupBy("word").agg(weight.alias("weight"))
 
 
-def word_encoder(model: WordModel | None = None) -> Encoder:
-    """The encoder of a word model; by default all words weigh the same."""
-    chosen = model or WordModel()
-    return model_encoder(lambda: chosen, batch_size=2000)
+def _term(word: Column, weight: Column) -> Column:
+    return F.struct(F.xxhash64(word).alias("hash"), weight.alias("weight"))
 
 
-def word_weights(texts: DataFrame, common_words: int = COMMON_WORDS) -> DataFrame:
-    """The inverse document frequency of the commonest words in the column ``text``.
+def _random_index(terms: Column) -> Column:
+    """Spread each term over several positions, so that two hardly ever collide in all of them."""
 
-    Weights run from near 0 for a word in every text up to 1, the weight of all rarer words.
-    """
-    total = texts.count()
-    frequencies = (
-        texts.select(F.explode(F.array_distinct(words("text"))).alias("word"))
-        .groupBy("word")
-        .count()
-        .orderBy(F.desc("count"), "word")
-        .limit(common_words)
-    )
-    return frequencies.select("word", (1 - F.log(total + 2.0, "count")).alias("weight"))
+    @F.arrow_udf("array<float>")
+    def add_up(lists: pa.Array) -> pa.Array:
+        hashes, weights = (field.to_numpy() for field in lists.flatten().flatten())
+        # Adding in the order of the hashes gives equal texts equal sums, to the last bit.
+        order = np.argsort(hashes)
+        rows = pc.list_parent_indices(lists).to_numpy()[order, None]
+        # The digits of a word's hash, in base 2 * DIMENSION, are its signed positions.
+        base = 2 * DIMENSION
+        places = base ** np.arange(_SLOTS_PER_WORD, dtype=np.uint64)
+        digits = (hashes.view(np.uint64)[order, None] // places % base).astype(np.int64)
+        amounts = (digits % 2 * 2 - 1) * weights[order, None]
+        return from_matrix(_unit_sums((len(lists), DIMENSION), rows, digits // 2, amounts))
+
+    return add_up(terms)
 
 
 def _unit_sums(

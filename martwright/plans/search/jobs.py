@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martwright.functions.text import has_words, preview
-from martwright.operators.frames import one_row, spread, stable_sample
+from martwright.operators.frames import one_row, spread
 from martwright.operators.similarity import exact_top_k
 from martwright.plans.search import articles, cell_index
-from martwright.plans.search.encoders import Encoder, WordModel, word_encoder, word_weights
+from martwright.plans.search.encoders import Encoder, word_encoder, word_weights
 from martwright.plans.search.index import VectorIndex
 from martwright.reporting import log, report
 from martwright.scratch import cached
@@ -21,8 +21,7 @@ from martwright.sinks.warehouse import Warehouse
 from martwright.sources.schemas import RAW_TABLES
 
 TEXT_INDEX = "article_texts"
-
-_AUDITED_QUERIES = 1000
+WORD_WEIGHTS = "models.word_weights"
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -45,11 +44,18 @@ def export_prepared(warehouse: Warehouse, exported: DataFrame) -> DataFrame:
     return read_csv(warehouse.spark, path, records.schema)
 
 
-def build_index(warehouse: Warehouse, export_path: str, encoder: Encoder) -> VectorIndex:
-    """Rebuild the index from a CSV export: prepare the texts, reset, encode and upsert."""
-    records = export_prepared(warehouse, read_export(warehouse.spark, export_path))
+def build_index(
+    warehouse: Warehouse, export_path: str, encoder: Encoder | None = None
+) -> VectorIndex:
+    """Rebuild the index from CSV files with title and subtitle: prepare, reset, encode, upsert.
+
+    Without an encoder, word weights are learned from the texts and stored for later searches.
+    """
+    records = spread(export_prepared(warehouse, read_export(warehouse.spark, export_path)))
+    text = F.col("metadata.title")
+    encoder = encoder or train_word_encoder(warehouse, records.select(text.alias("text")))
     index = VectorIndex(warehouse, TEXT_INDEX).create(reset=True)
-    with cached(spread(records).withColumn("vector", encoder(F.col("metadata.title")))) as encoded:
+    with cached(encoder(records, "record_id", text)) as encoded:
         return index.upsert(encoded)
 
 
@@ -69,27 +75,21 @@ def search_texts(
     Entries have an ``id``, a ``vector`` and the ``text`` that hits show a preview of.
     """
     asked = questions.where(has_words("query_text"))
-    vectors = asked.select("query_id", encoder(F.col("query_text")).alias("vector"))
+    vectors = encoder(asked, "query_id", F.col("query_text"))
     hits = exact_top_k(entries.select("id", "vector", preview("text").alias("preview")), vectors, k)
     return hits.select("query_id", "rank", "id", "score", "preview")
 
 
 def train_word_encoder(warehouse: Warehouse, texts: DataFrame) -> Encoder:
     """Learn word weights from the column ``text``, store them and return their encoder."""
-    weights = warehouse.publish("models.word_weights", word_weights(texts))
-    return word_encoder(WordModel.from_table(weights))
+    return word_encoder(warehouse.publish(WORD_WEIGHTS, word_weights(texts)))
 
 
 def answer_approximately(warehouse: Warehouse, queries: DataFrame, k: int = 5) -> DataFrame:
-    """Publish the hits of the stored cell index, and log their recall against exact search.
-
-    Exact search is what the index is there to avoid, so the recall is measured on about a
-    thousand queries if there are more.
-    """
+    """Publish the hits of the stored cell index, and log their recall against exact search."""
     index = cell_index.load(warehouse)
     hits = warehouse.publish("search.saved_query_hits", index.search(queries, k))
-    audited = stable_sample(queries, "query_id", _AUDITED_QUERIES)
-    exact = exact_top_k(index.entries.select("id", "vector"), audited, k)
+    exact = exact_top_k(index.entries.select("id", "vector"), queries, k)
     floors = exact.groupBy("query_id").agg(F.min("score").alias("floor"))
     recall = hits.join(floors, "query_id").selectExpr("avg(int(score >= floor)) AS recall")
     report("approximate search", recall)

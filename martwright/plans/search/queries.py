@@ -12,7 +12,6 @@ from martwright.plans.search import articles, cell_index, jobs
 from martwright.plans.search.encoders import hashed_encoder, word_encoder
 from martwright.plans.search.index import VectorIndex
 from martwright.plans.search.sentence_model import MODEL_SETTING, sentence_encoder
-from martwright.reporting import log
 from martwright.scratch import materialize, scratch_folder
 from martwright.sinks.csv_files import export_csv
 from martwright.sinks.warehouse import Warehouse
@@ -20,7 +19,6 @@ from martwright.sources.tables import read_source
 
 SAMPLE_QUESTION = "what is ethics in AI"
 HITS = 5
-CELLS = 64
 UPSERT_BATCHES = 3
 
 
@@ -45,12 +43,21 @@ def article_search_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to the sample question, from an index built from a CSV export of the articles."""
     export = f"{scratch_folder(spark, 'export')}/articles"
     export_csv(_articles(spark, data_dir).drop("embedding"), export)
-    encoder = word_encoder()
-    index = jobs.build_index(Warehouse.temporary(spark), export, encoder)
+    warehouse = Warehouse.temporary(spark)
+    index = jobs.build_index(warehouse, export)
+    encoder = word_encoder(warehouse.read(jobs.WORD_WEIGHTS))
     hits = jobs.search_index(index, SAMPLE_QUESTION, encoder, HITS)
     return hits.withColumn("indexed", F.lit(index.read().count()).cast("bigint"))
 
 
+def article_csv_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The index built from CSV files that hold only titles and subtitles, in file order."""
+    export = f"{scratch_folder(spark, 'export')}/articles"
+    export_csv(_articles(spark, data_dir).orderBy("record_id").select("title", "subtitle"), export)
+    index = jobs.build_index(Warehouse.temporary(spark), export)
+    return index.read().selectExpr("id", "metadata.title AS text", "vector")
+
+
 def embed_text_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every article as a signed word-hash vector, with its number of words."""
     return spread(_texts(spark, data_dir)).select(
@@ -61,23 +68,16 @@ def embed_text_hashed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every article as the vector that the text index gives it by default."""
-    vector = word_encoder()(F.col("text")).alias("vector")
-    return spread(_texts(spark, data_dir)).select("record_id", vector)
+    """Every article as the sum of a random vector per word, all words weighing the same."""
+    return word_encoder()(spread(_texts(spark, data_dir)), "record_id", F.col("text")).drop("text")
 
 
 def embed_text_pretrained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every article encoded in batches by the sentence model that the session names.
-
-    Without one, word weights learned from the articles stand in, and a warning says so.
-    """
-    texts = spread(_texts(spark, data_dir))
-    if folder := spark.conf.get(MODEL_SETTING, None):
-        encoder = sentence_encoder(folder)
-    else:
-        log.warning("%s is not set; encoding with learned word weights instead", MODEL_SETTING)
-        encoder = jobs.train_word_encoder(Warehouse.temporary(spark), texts)
-    return texts.select("record_id", encoder(F.col("text")).alias("vector"))
+    """Every article encoded in batches by the sentence model that the session must name."""
+    if not (folder := spark.conf.get(MODEL_SETTING, None)):
+        raise RuntimeError(f"Set {MODEL_SETTING} to the folder of a pretrained sentence model")
+    encoder = sentence_encoder(folder)
+    return encoder(spread(_texts(spark, data_dir)), "record_id", F.col("text")).drop("text")
 
 
 def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = latest.select(F.col("article_id").alias("id"), articles.search_text().alias("text"))
     texts = spread(materialize(texts))
     encoder = jobs.train_word_encoder(Warehouse.temporary(spark), texts)
-    entries = texts.withColumn("vector", encoder(F.col("text")))
+    entries = encoder(texts, "id", F.col("text"))
     hits = jobs.search_texts(entries, read_source(spark, data_dir, "search_queries"), encoder, HITS)
     return hits.withColumnRenamed("id", "article_id")
 
@@ -122,21 +122,21 @@ def vector_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's cell among at most 64, and its squared distance from the cell's mean."""
-    cells = cell_index.build_settled(Warehouse.temporary(spark), _entries(spark, data_dir), CELLS)
-    return cells.selectExpr("id AS article_id", "cell", "distance")
+    index = cell_index.build_subjects(Warehouse.temporary(spark), _entries(spark, data_dir))
+    return index.entries.selectExpr("id AS article_id", "int(cell) AS cell", "distance")
 
 
 def vector_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the five best articles for each saved query vector, from the cells near it."""
     warehouse = Warehouse.temporary(spark)
-    cell_index.build(warehouse, _entries(spark, data_dir), HITS)
+    cell_index.build(warehouse, _entries(spark, data_dir))
     hits = jobs.answer_approximately(warehouse, _query_vectors(spark, data_dir), HITS)
     return hits.selectExpr("query_id", "rank", "id AS article_id", "score")
 
 
 def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearly the five most similar other articles for every article."""
-    index = cell_index.build(Warehouse.temporary(spark), _entries(spark, data_dir), HITS)
+    index = cell_index.build(Warehouse.temporary(spark), _entries(spark, data_dir))
     return index.neighbours(HITS).selectExpr(
         "query_id AS article_id", "rank", "id AS related_id", "score"
     )

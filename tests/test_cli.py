@@ -13,6 +13,7 @@ from martwright.sinks.database import URL_VARIABLE, Database
 from martwright.sources.landing import land_files
 from martwright.sources.schemas import FEEDS
 from martwright.sources.tables import read_source
+from tests.comparing import assert_rows
 from tests.odd_tables import odd_tables, write_rows
 
 # The commands of each flow in order, each with a table that it must fill.
@@ -30,6 +31,7 @@ FLOWS = {
         "build-forecast --data {data} --level 0.8": "analytics.market_data",
         "predict-prices --periods 3": "adhoc.market_data_forecast",
         "build-analytics --data {data}": "analytics.stock_analytics",
+        "forecast-watchlist --data {data} --symbols Q --as-of 2025-04-01": "analytics.market_data",
         "train-returns --data {data} --before 2025-03-01": None,
         "predict-returns --data {data} --since 2025-03-01": "analytics.return_predictions",
     },
@@ -47,6 +49,7 @@ FLOWS = {
     },
     "reports": {
         "audit-sources --data {data}": "audit.repeated_keys",
+        "catalog-sources --data {data}": "audit.catalog",
         "relate-articles --data {data}": "search.related_articles",
         "answer-saved-searches --data {data}": "search.saved_query_hits",
         "publish-query --name churn_survival --data {data}": "reports.churn_survival",
@@ -111,6 +114,23 @@ def test_a_built_index_can_be_searched(run, tmp_path, capsys):
     assert run("sql --select 'SELECT id FROM search_article_texts'") == 0
 
 
+def test_plain_files_are_indexed_in_file_order(warehouse, run, tmp_path):
+    (folder := tmp_path / "plain").mkdir()
+    (folder / "b.csv").write_text("title,subtitle\n007,\n")
+    (folder / "a.csv").write_text('title,subtitle\nZ,"two\nlines"\n,\ntitle,subtitle\n')
+    assert run(f"build-search --export {folder}") == 0
+    assert_rows(
+        warehouse.read("search.article_texts").select("id", "metadata.title"),
+        [("0", "Z two\nlines"), ("1", " "), ("2", "title subtitle"), ("3", "007 ")],
+    )
+
+
+def test_the_timeline_shows_only_the_named_symbols(warehouse, run):
+    assert run("build-forecast --data {data} --symbols UP Q UNKNOWN") == 0
+    timeline = warehouse.read("analytics.market_data")
+    assert_rows(timeline.groupBy("symbol").agg({"forecast": "count"}), [("Q", 7), ("UP", 7)])
+
+
 def test_prices_are_exported_to_the_named_database(spark, run, monkeypatch):
     database = Database.for_trial(spark)
     monkeypatch.setenv(URL_VARIABLE, database.url)

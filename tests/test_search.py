@@ -9,11 +9,13 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
+from martwright.functions.vectors import unit_rows
 from martwright.operators import clustering, similarity
 from martwright.plans.search import articles, cell_index, jobs, queries
-from martwright.plans.search.encoders import WordModel, model_encoder
+from martwright.plans.search.encoders import model_encoder, word_encoder, word_weights
 from martwright.plans.search.expected_sql import PREPARE_ARTICLES, SCORES_CTE, VECTOR_UPSERT
 from martwright.plans.search.index import VectorIndex
 from tests.comparing import assert_rows, duckdb_over, rows_of
@@ -54,6 +56,29 @@ def best_five(scores):
     ]
 
 
+def recall(hits, scores) -> float:
+    found = hits.toPandas()
+    assert len(found) == 5 * len(scores)
+    return (scores[found.query_id, found.id] >= np.sort(scores)[found.query_id, -5]).mean()
+
+
+def plain_vectors(texts, learned_from) -> np.ndarray:
+    """Random indexing word by word, with the weights that some texts give."""
+
+    def split(text):
+        return [word.encode() for word in re.findall(r"[^\W_]+", text.casefold())]
+
+    seen_in = Counter(word for text in learned_from for word in set(split(text)))
+    sums = np.zeros((len(texts), 384))
+    for row, text in zip(sums, texts):
+        for word, count in sorted(Counter(split(text)).items()):
+            weight = 1 - math.log(seen_in.get(word, 1), len(learned_from) + 2)
+            for slot in range(6):
+                position, sign = divmod(xxhash.xxh64_intdigest(word, 42) // 768**slot % 768, 2)
+                row[position] += count * weight * (2 * sign - 1)
+    return unit_rows(sums).astype(float)
+
+
 @pytest.mark.parametrize("broadcast_limit", [100, 3])
 def test_exact_search_is_the_same_broadcast_or_shuffled(spark, cloud, broadcast_limit):
     entries, asked = vector_frame(spark, cloud[0], "id"), vector_frame(spark, cloud[1], "query_id")
@@ -68,12 +93,31 @@ def test_a_hot_cell_is_searched_in_blocks(spark, cloud):
     assert_rows(similarity.top_k_in_cells(entries, probes, 5, block_rows=9), best_five(cloud[2]))
 
 
-@pytest.mark.parametrize("per_task", [8, 64])
-def test_centres_do_not_depend_on_partitioning(spark, cloud, per_task):
-    entries = vector_frame(spark, cloud[0], "id")
-    centres = clustering.sampled_centres(entries, 20, per_task)
-    assert 12 <= len(centres) <= 28
-    assert np.array_equal(centres, clustering.sampled_centres(entries.repartition(3), 20, per_task))
+def test_cells_do_not_depend_on_partitioning(spark, cloud):
+    entries = vector_frame(spark, cloud[0], "id").withColumn("group", F.col("id") % 2)
+    placed = clustering.split_groups(entries, part_size=15)
+    assert 12 <= placed.select("group", "part").distinct().count() <= 20
+    assert_rows(clustering.split_groups(entries.repartition(3), part_size=15), rows_of(placed))
+
+
+def test_search_in_hundreds_of_cells_of_vectors_of_unequal_length(spark, warehouse):
+    random = np.random.default_rng(6)
+    lengths = random.uniform(0.2, 3, size=(3000, 1))
+    entries = (random.normal(size=(3000, 32)) * lengths).astype(np.float32)
+    asked = random.normal(size=(40, 32)).astype(np.float32)
+    index = cell_index.build(warehouse, vector_frame(spark, entries, "id"), cell_size=10)
+    assert index.centres.count() > 256
+
+    questions, exact = vector_frame(spark, asked, "query_id"), asked.astype(float) @ entries.T
+    assert recall(index.search(questions), exact) >= 0.9
+    assert_rows(index.search(questions, reach=1), best_five(exact))
+
+
+def test_queries_near_no_subject_keep_their_recall(spark, warehouse, large_sample_dir):
+    entries = indexed_vectors(large_sample_dir).to_numpy()
+    asked = unit_rows(np.random.default_rng(7).normal(size=(64, 384)))
+    index = cell_index.build(warehouse, vector_frame(spark, entries, "id"))
+    assert recall(index.search(vector_frame(spark, asked, "query_id")), asked @ entries.T) >= 0.9
 
 
 def test_copies_are_related_to_their_first_fellows(spark, warehouse, cloud):
@@ -141,18 +185,16 @@ def test_text_search_scores_like_brute_force(spark, odd_dir):
         """SELECT article_id, arg_max(concat(title, ' ', subtitle), record_id) AS text
            FROM articles GROUP BY article_id""",
     ).text
-    seen_in = Counter(word for text in texts for word in set(re.findall(r"[^\W_]+", text.lower())))
-    model = WordModel({word: 1 - math.log(n, len(texts) + 2) for word, n in seen_in.items()})
     asked = fetch(odd_dir, "FROM search_queries").set_index("query_id").query_text
     hits = queries.semantic_search(spark, odd_dir).toPandas().sort_values("rank")
     for query_id, found in hits.groupby("query_id"):
-        scores = model(list(texts)) @ model([asked[query_id]])[0]
+        scores = plain_vectors(texts, texts) @ plain_vectors([asked[query_id]], texts)[0]
         assert found.score.to_numpy() == pytest.approx(np.sort(scores)[:-6:-1], abs=1e-5)
 
 
 def test_the_built_index_answers_like_brute_force(spark, odd_dir):
     records = fetch(odd_dir, f"{PREPARE_ARTICLES} ORDER BY record_id")
-    *vectors, question = WordModel()([*records.text, queries.SAMPLE_QUESTION]).astype(float)
+    *vectors, question = plain_vectors([*records.text, queries.SAMPLE_QUESTION], records.text)
     expected = [
         (rank, str(entry), score, records.preview[entry], len(records))
         for _, score, entry, rank in best_five([(vectors * question).sum(axis=1)])
@@ -160,27 +202,46 @@ def test_the_built_index_answers_like_brute_force(spark, odd_dir):
     assert_rows(queries.article_search_build(spark, odd_dir), expected)
 
 
-@pytest.mark.parametrize("query", [queries.embed_text, queries.embed_text_pretrained])
-def test_vectors_have_length_one_unless_the_text_has_no_words(spark, odd_dir, query):
-    rows = query(spark, odd_dir).toPandas().merge(fetch(odd_dir, PREPARE_ARTICLES), how="right")
+def test_plain_files_keep_their_order_and_every_character(spark, odd_dir, many_partitions):
+    texts = fetch(odd_dir, f"{PREPARE_ARTICLES} ORDER BY record_id").text
+    expected = zip(map(str, texts.index), texts, plain_vectors(texts, texts).tolist())
+    assert_rows(queries.article_csv_index(spark, odd_dir), expected)
+
+
+def test_pretrained_encoding_refuses_to_run_without_a_model(spark, odd_dir):
+    with pytest.raises(RuntimeError, match="sentenceModel"):
+        queries.embed_text_pretrained(spark, odd_dir)
+
+
+def test_vectors_have_length_one_unless_the_text_has_no_words(spark, odd_dir):
+    encoded = queries.embed_text(spark, odd_dir).toPandas()
+    rows = encoded.merge(fetch(odd_dir, PREPARE_ARTICLES), how="right")
     vectors = np.stack(rows.vector)
     assert vectors.shape[1] == 384
     assert np.allclose(np.linalg.norm(vectors, axis=1), rows.text.str.contains(r"[^\W_]"))
 
 
-def test_the_word_model_ignores_case_and_order_and_reads_to_the_end():
-    model, filler = WordModel({"filler": 0.0}), "filler " * 50_000
-    first, *same, other = model(["Größe zählt", " ZÄHLT, GRÖSSE!", f"{filler}größe zählt", "size"])
+def test_the_word_encoder_ignores_case_and_order_and_reads_to_the_end(spark):
+    texts = ["Größe zählt", " ZÄHLT, GRÖSSE!", "filler " * 50_000 + "größe zählt", "size"]
+    encoder = word_encoder(spark.sql("SELECT 'filler' AS word, 0D AS weight"))
+    encoded = encoder(spark.createDataFrame(enumerate(texts), ["n", "text"]), "n", F.col("text"))
+    first, *same, other = (np.array(row.vector) for row in sorted(encoded.collect()))
     assert np.allclose(same, first) and abs(first @ other) < 0.3
 
 
+def test_every_word_gets_its_weight_under_the_spelling_that_is_looked_up(spark):
+    text = " ".join(f"w{number}" for number in range(60_000))
+    texts = spark.createDataFrame(zip([f"Größe {text}", f"GRÖSSE {text}"]), ["text"])
+    assert_rows(word_weights(texts).groupBy("weight").count(), [(0.5, 60_001)])
+
+
 def test_a_supplied_model_gets_texts_in_batches(spark):
     def load_model():
         return lambda texts: np.array([[len(text), len(texts)] for text in texts])
 
-    texts = spark.range(0, 5, numPartitions=1).selectExpr("nullif(space(int(id)), '') AS text")
-    vectors = texts.select(model_encoder(load_model, batch_size=2)(F.col("text"))).collect()
-    assert [vector for (vector,) in vectors] == [[0, 2], [1, 2], [2, 2], [3, 2], [4, 1]]
+    rows, text = spark.range(0, 5, numPartitions=1), F.expr("nullif(space(int(id)), '')")
+    vectors = model_encoder(load_model, batch_size=2)(rows, "id", text).collect()
+    assert [vector for _, vector in vectors] == [[0, 2], [1, 2], [2, 2], [3, 2], [4, 1]]
 
 
 def test_titles_that_look_like_numbers_stay_text(spark, tmp_path):
