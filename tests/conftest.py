@@ -35,13 +35,13 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _samples("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
     """Sample tables with enough rows to judge a model's accuracy."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _samples("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -73,3 +73,9 @@ def configure(spark):
 def many_partitions(configure):
     """Keeps tiny shuffles spread over all partitions, as large ones are."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+def _samples(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
