@@ -8,6 +8,8 @@ other column is left behind. Null ids, null texts and repeated rows follow the r
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from martwright.llm.line_dedup import remove_repeated_lines
 from martwright.llm.near_duplicates import with_classes
 from martwright.llm.tables import read_table, word_vocabulary
 from martwright.scratch import Steps
+from martwright.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,6 +75,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="folder with documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the encoded documents")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
+
+
 def _as_documents(docs: DataFrame) -> DataFrame:
     n_chars = F.length("text").cast("long").alias("n_chars")
     return docs.select("doc_id", "text", "lang", "source", n_chars)
+
+
+if __name__ == "__main__":
+    main()
