@@ -18,7 +18,7 @@ def least_connected(edges: DataFrame) -> DataFrame:
     steps = Steps(edges.sparkSession)
     edges = steps.write(edges.where("root < id").select("id", "root").distinct())
     while True:
-        least = edges.groupBy("id").agg(F.min("root").alias("least"))
+        least = steps.write(edges.groupBy("id").agg(F.min("root").alias("least")))
         relinked = edges.join(least, "id").selectExpr(
             "if(root = least, id, root) AS id", "least AS root", "root != least AS moved"
         )
@@ -27,7 +27,7 @@ def least_connected(edges: DataFrame) -> DataFrame:
             "id", "coalesce(onward, root) AS root", "moved OR onward IS NOT NULL AS moved"
         )
         merged = steps.write(skipped.groupBy("id", "root").agg(F.max("moved").alias("moved")))
-        steps.discard(edges)
+        steps.discard(edges, least)
         if merged.where("moved").isEmpty():
             return merged.drop("moved")
         edges = merged

@@ -7,7 +7,8 @@ Independent runs, as many as the target recall needs, share the same shuffles.
 
 Copies are reduced to one document first. Buckets that no sample can split, as those of thousands of
 near copies, are compared in tiles of bounded size. A tile returns link counts and a spanning forest
-rather than its pairs, so rows grow with the documents and not with the links.
+rather than its pairs, so rows grow with the documents and not with the links. Aggregates are
+written out before they are joined back, because only then can Spark split a hot key.
 """
 
 from __future__ import annotations
@@ -99,7 +100,7 @@ def with_classes(docs: DataFrame, paths: ChosenPaths = ChosenPaths()) -> DataFra
         .join(least_connected(linked), "id", "left")
         .withColumnRenamed("id", "original")
     )
-    classes = members.join(per_original, "original", "left").selectExpr(
+    classes = members.join(steps.write(per_original), "original", "left").selectExpr(
         "id",
         "coalesce(root, original) AS class_id",
         "coalesce(n, 0) + n_copies - 1 AS n_links",
@@ -134,13 +135,12 @@ def _tiled(corpus: Corpus, paths: ChosenPaths, steps: Steps) -> tuple[DataFrame,
     copies = sketches.groupBy("sum_a", "sum_b").agg(
         F.min("id").alias("original"), F.count("*").alias("n_copies")
     )
-    members = sketches.join(copies, ["sum_a", "sum_b"])
+    members = sketches.join(steps.write(copies), ["sum_a", "sum_b"])
     members = steps.write(members.select("id", "original", "n_copies", "n_bytes"))
     originals = members.where("id = original").drop("original")
     buckets = _final_buckets(originals, sketches, paths, paths.passes(corpus.size), steps)
-    steps.discard(sketches)
     grouped = steps.write(_grouped(buckets, steps).join(originals, "id"))
-    return members, _tiles(grouped, corpus.texts(), paths)
+    return members, _tiles(grouped, corpus, paths, steps)
 
 
 def _sketches(texts: DataFrame, paths: ChosenPaths) -> DataFrame:
@@ -159,17 +159,23 @@ def _sketches(texts: DataFrame, paths: ChosenPaths) -> DataFrame:
 def _final_buckets(
     originals: DataFrame, sketches: DataFrame, paths: ChosenPaths, n_passes: int, steps: Steps
 ) -> DataFrame:
-    """Each ``id`` with the ``first`` id of every bucket in which a path of its ends in company."""
+    """Each ``id`` with the ``first`` id of every bucket in which a path of its ends in company.
+
+    A pass keeps the samples of only those documents that go on, and discards the table before it.
+    """
     roots = F.sequence(F.lit(1).cast("long"), F.lit(paths.runs(n_passes * _SPLITS_PER_PASS)))
-    open_paths = originals.select("id", roots.alias("paths"))
+    open_paths, walkers = originals.select("id", roots.alias("paths")), sketches
     finished = []
     for passes_left in reversed(range(n_passes)):
-        walking = open_paths.join(sketches, "id")
-        walking = walking.select("id", "samples", F.explode("paths").alias("path"))
+        remaining = steps.write(open_paths.join(walkers.select("id", "samples"), "id"))
+        steps.discard(walkers)
+        walkers = remaining
+        walking = walkers.select("id", "samples", F.explode("paths").alias("path"))
         for _ in range(_SPLITS_PER_PASS):
             walking = _split(walking, paths.threshold)
         sizes = walking.groupBy("path").agg(F.count("*").alias("size"), F.min("id").alias("first"))
-        placed = steps.write(walking.drop("samples").join(sizes.where("size > 1"), "path"))
+        shared = steps.write(sizes.where("size > 1"))
+        placed = steps.write(walking.drop("samples").join(shared, "path"))
 
         goes_on = (F.col("size") > paths.small_bucket) & F.lit(passes_left > 0)
         finished.append(placed.where(~goes_on).select("id", "first"))
@@ -199,23 +205,27 @@ def _grouped(buckets: DataFrame, steps: Steps) -> DataFrame:
     buckets = steps.write(buckets.distinct())
     least_met = buckets.groupBy("id").agg(F.min("first").alias("met"))
     group_of = buckets.join(least_met, "id").groupBy("first").agg(F.min("met").alias("group"))
-    return buckets.join(group_of, "first").groupBy("id").agg(F.collect_set("group").alias("groups"))
+    merged = buckets.join(steps.write(group_of), "first")
+    return merged.groupBy("id").agg(F.collect_set("group").alias("groups"))
 
 
-def _tiles(grouped: DataFrame, texts: DataFrame, paths: ChosenPaths) -> GroupedData:
+def _tiles(grouped: DataFrame, corpus: Corpus, paths: ChosenPaths, steps: Steps) -> GroupedData:
     """Deal each group into parts of bounded size. A tile holds one part or two."""
-    seats = grouped.withColumn("group", F.explode("groups"))
+    group = F.explode("groups").alias("group")
     load = F.greatest(F.count("*") / paths.tile_documents, F.sum("n_bytes") / _TILE_BYTES)
     n_parts = F.least(F.ceil(load), F.count("*")).alias("n_parts")
-    seats = seats.join(seats.groupBy("group").agg(n_parts), "group").select(
+    sizes = steps.write(grouped.select("n_bytes", group).groupBy("group").agg(n_parts))
+    sized = corpus.with_texts(grouped).select("*", group).join(sizes, "group")
+    seats = sized.select(
         "id",
+        "text",
         "n_copies",
         "group",
         "n_parts",
         F.pmod(F.xxhash64("id"), "n_parts").alias("part"),
         F.filter("groups", lambda other: other < F.col("group")).alias("lesser_groups"),
     )
-    facing = seats.join(texts, "id").selectExpr("*", "explode(sequence(0, n_parts - 1)) AS other")
+    facing = seats.selectExpr("*", "explode(sequence(0, n_parts - 1)) AS other")
     sides = {"left": F.least("part", "other"), "right": F.greatest("part", "other")}
     return facing.withColumns(sides).drop("other", "n_parts").groupBy("group", "left", "right")
 
