@@ -12,11 +12,10 @@ import json
 import math
 import re
 from array import array
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Hashable, Iterator
+from contextlib import closing
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,14 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from martwright.llm.corpus import with_working_column
+from martwright.llm.corpus import whole_text, with_working_column
 from martwright.llm.words import is_space, use_small_batches, utf8_bytes
 from martwright.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Entries in each of a task's three caches.
-_CACHE_SIZE = 1 << 17
+# Entries in each of a task's caches.
+_CACHE_SIZE = 1 << 19
 # Moves the character that ends a word out of the byte alphabet, making it a symbol of its own.
 _WORD_END_SHIFT = 0x1000
 _SPACING_SAMPLE = "It's  a b.\n\nc \td 12 345"
@@ -45,10 +44,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(Encoder(vocabulary).encode, batches)
+        with closing(Encoder(vocabulary)) as encoder:
+            yield from map(encoder.encode, batches)
 
     use_small_batches(docs.sparkSession)
-    docs, ids = with_working_column(docs, token_ids("text"))
+    docs, ids = with_working_column(docs, token_ids(whole_text()))
     return docs.withColumn("token_ids", ids).drop(ids)
 
 
@@ -82,15 +82,10 @@ class Vocabulary:
 
         size = max(tokenizer.get_vocab().values()) + 1
         self._tokens = pa.array([tokenizer.id_to_token(number) for number in range(size)])
-        self.lengths = [1] * size
         self._ranks = [-1] * size
         self._halves: dict[int, tuple[int, int]] = {}
         self._merge_ranks: dict[tuple[int, int], int] = {}
-        self.suffixes = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for token, spelling in self._read_merges(model).items():
-            self.lengths[token] = len(spelling)
-            self.suffixes.add_word(spelling, token)
-        self.suffixes.make_automaton()
+        self.spelled = {symbols: token for token, symbols in self._read_merges(model).items()}
 
     def may_follow(self, left: int, right: int) -> bool:
         """Whether merging the symbols of two tokens gives exactly these two.
@@ -176,6 +171,47 @@ class Vocabulary:
         return has_all_bytes and by_chunk == self.words(_SPACING_SAMPLE)
 
 
+class _State(dict):
+    """A state of the suffix-matching automaton: the longest end of the input that starts a token.
+
+    It maps each symbol to the next state, which is worked out on first use. ``matches`` has the
+    length and id of every token that ends here, longest first.
+    """
+
+    __slots__ = ("_symbols", "_state_of", "matches")
+
+    def __init__(self, symbols: str, spelled: dict[str, int], state_of: Callable[[str], _State]):
+        self._symbols, self._state_of = symbols, state_of
+        self.matches = [(len(end), spelled[end]) for end in _ends(symbols) if end in spelled]
+
+    def __missing__(self, symbol: str) -> _State:
+        return self.setdefault(symbol, self._state_of(self._symbols + symbol))
+
+    @classmethod
+    def start(cls, spelled: dict[str, int]) -> _State:
+        """The first state of a new automaton for these tokens."""
+        beginnings = {symbols[:end] for symbols in spelled for end in range(len(symbols) + 1)}
+
+        def state_of(read: str) -> _State:
+            return states[next(end for end in _ends(read) if end in beginnings)]
+
+        states = _Cache(lambda symbols: cls(symbols, spelled, state_of))
+        return states[""]
+
+
+class _Cache(dict):
+    """Computes the values that it lacks, and starts afresh when it is full."""
+
+    def __init__(self, compute: Callable):
+        self._compute = compute
+
+    def __missing__(self, key: Hashable):
+        if len(self) >= _CACHE_SIZE:
+            self.clear()
+        value = self[key] = self._compute(key)
+        return value
+
+
 class Encoder:
     """Encodes the texts of one task, remembering the chunks, words and pairs that it met last."""
 
@@ -183,40 +219,55 @@ class Encoder:
         self._vocabulary = vocabulary
         specials = sorted(vocabulary.special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, specials)) or '(?!)'})")
-        self._may_follow = lru_cache(_CACHE_SIZE)(vocabulary.may_follow)
-        self._word_ids = lru_cache(_CACHE_SIZE)(self._encode_word)
-        self._chunk_ids = lru_cache(_CACHE_SIZE)(self._encode_chunk)
+        self._start = _State.start(vocabulary.spelled)
+        self._may_follow = _Cache(lambda pair: vocabulary.may_follow(*pair))
+        self._word_ids = _Cache(self._encode_word)
+        self._chunk_ids = _Cache(self._encode_chunk)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Python sees each distinct chunk once; Arrow does the rest."""
         chunks, first_chunks = self._vocabulary.chunks(texts)
         coded = chunks.dictionary_encode()
-        distinct = pa.array(map(self._chunk_ids, coded.dictionary.to_pylist()), pa.large_binary())
-        _, offsets, ids = distinct.take(coded.indices).buffers()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        encoded = pa.array([self._chunk_ids[chunk] for chunk in distinct], pa.large_binary())
+        _, offsets, ids = encoded.take(coded.indices).buffers()
         bounds = np.frombuffer(offsets, np.int64)[first_chunks] // 4
         return pa.ListArray.from_arrays(bounds, np.frombuffer(ids or b"", np.int32, bounds[-1]))
 
+    def close(self) -> None:
+        """Free the caches now, since the worker goes on to other tasks."""
+        self._word_ids.clear()
+        self._chunk_ids.clear()
+
     def _encode_chunk(self, chunk: str) -> bytes:
         encoded = []
         for index, part in enumerate(self._special.split(chunk)):
             if index % 2:
                 encoded.append(array("i", [self._vocabulary.special_ids[part]]))
             else:
-                encoded.extend(map(self._word_ids, self._vocabulary.words(part)))
+                encoded += [self._word_ids[word] for word in self._vocabulary.words(part)]
         return b"".join(encoded)
 
     def _encode_word(self, word: str) -> bytes:
-        lengths, may_follow = self._vocabulary.lengths, self._may_follow
-        last_tokens: list[int] = []
-        for end, token in self._vocabulary.suffixes.iter(word):
-            if end == len(last_tokens):
-                before = end - lengths[token]
-                if before < 0 or may_follow(last_tokens[before], token):
-                    last_tokens.append(token)
-
-        ids, end = array("i"), len(word) - 1
-        while end >= 0:
-            ids.append(last_tokens[end])
-            end -= lengths[last_tokens[end]]
+        state, may_follow = self._start, self._may_follow
+        # The length and id of the last token of each prefix.
+        last: list[tuple[int, int]] = []
+        for end, symbol in enumerate(word):
+            state = state[symbol]
+            for match in state.matches:
+                length, token = match
+                if length > end or may_follow[last[-length][1], token]:
+                    last.append(match)
+                    break
+
+        ids, end = array("i"), len(word)
+        while end:
+            length, token = last[end - 1]
+            ids.append(token)
+            end -= length
         ids.reverse()
         return ids.tobytes()
+
+
+def _ends(symbols: str) -> Iterator[str]:
+    return (symbols[start:] for start in range(len(symbols) + 1))
