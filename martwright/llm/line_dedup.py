@@ -11,6 +11,7 @@ never listed. All of it is DataFrame operations; words are compared by 64-bit ha
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -37,19 +38,16 @@ def remove_repeated_lines(
     words stay, and so do null and empty texts. Of copies and repeated rows, only the first keeps
     its words. ``removed_lines`` lists the numbers of the removed lines, from 0.
 
-    Rarity comes from ``2 ** counter_bits`` hashed word counters, the only thing broadcast. Their
-    number changes the work but never the result.
+    Rarity comes from ``2 ** counter_bits`` hashed word counters, which are broadcast. Their number
+    changes the work but never the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     share = Fraction(threshold).limit_denominator(1_000_000)
     corpus = Corpus(docs)
     steps = Steps(corpus.spark)
-    texts = corpus.texts().select("id", _split_lines(F.col("text")).alias("lines"))
-    lines = texts.select("id", F.posexplode("lines").alias("line_no", "line"))
-
-    rarity = steps.write(_rarity_levels(lines, counter_bits))
-    summaries = _summaries(lines, rarity, counter_bits, share)
+    rarity = steps.write(_rarity_levels(corpus.texts(), counter_bits))
+    summaries = _summaries(corpus.texts(), rarity, counter_bits, share)
     same_words = ["fingerprint", "bits_a", "bits_b"]
     firsts = steps.write(top_rows(summaries, same_words, _LINE).drop("fingerprint"))
     entries = firsts.select("*", F.posexplode("prefix").alias("place", "token")).select(
@@ -57,7 +55,7 @@ def remove_repeated_lines(
     )
     other_line = F.expr("a.id != b.id OR a.line_no != b.line_no")
     contested = entries.alias("a").join(entries.alias("b"), _may_match(share) & other_line, "semi")
-    matched = _matched_lines(steps.write(contested), texts, share, steps)
+    matched = _matched_lines(steps.write(contested), corpus, share, steps)
 
     kept = firsts.select(*_LINE).join(matched, _LINE, "anti")
     name = unused_name(docs, "kept_lines")
@@ -65,59 +63,73 @@ def remove_repeated_lines(
     return _keeping(corpus.with_findings(kept), F.col(name)).drop(name)
 
 
-def _split_lines(text: Column) -> Column:
-    """Lines with only spaces between their words, which splits much faster than a pattern."""
-    for space in "\t\v\f\r":
-        text = F.replace(text, F.lit(space), F.lit(" "))
-    return F.split(text, "\n")
+def _spaced(controls: str) -> Column:
+    """The text with spaces for these controls. Splitting at one character beats any pattern."""
+    text = F.col("text")
+    for control in controls:
+        text = F.replace(text, F.lit(control), F.lit(" "))
+    return text
+
+
+def _lines() -> Column:
+    return F.split(_spaced("\t\v\f\r"), "\n")
 
 
-def _word_hashes(line: Column) -> Column:
-    return F.transform(F.array_remove(F.split(line, " "), ""), lambda word: F.xxhash64(word))
+def _word_set(line: Column, token_of: Callable[[Column], Column]) -> Column:
+    return F.array_distinct(F.transform(F.array_remove(F.split(line, " "), ""), token_of))
 
 
-def _counter(word_hash: Column, counter_bits: int) -> Column:
-    return F.shiftrightunsigned(word_hash, 64 - counter_bits)
+def _counter(word: Column, counter_bits: int) -> Column:
+    return F.shiftrightunsigned(F.hash(word), 32 - counter_bits)
 
 
-def _rarity_levels(lines: DataFrame, counter_bits: int) -> DataFrame:
+def _rarity_levels(texts: DataFrame, counter_bits: int) -> DataFrame:
     """One row with one small number per counter: twice the log2 of the words it counted."""
-    words = lines.select(F.explode(F.split("line", " ")).alias("word"))
-    counted = words.select(_counter(F.xxhash64("word"), counter_bits).alias("id"))
-    counts = counted.union(lines.sparkSession.range(1 << counter_bits)).groupBy("id").count()
+    words = texts.select(F.explode(F.split(_spaced("\t\n\v\f\r"), " ")).alias("word"))
+    counted = words.select(_counter(F.col("word"), counter_bits).alias("id"))
+    counts = counted.union(texts.sparkSession.range(1 << counter_bits)).groupBy("id").count()
     in_order = "sort_array(collect_list(id * 128 + int(2 * log2(count))))"
     return counts.agg(F.expr(f"transform({in_order}, keyed -> tinyint(keyed % 128)) AS levels"))
 
 
 def _summaries(
-    lines: DataFrame, rarity: DataFrame, counter_bits: int, share: Fraction
+    texts: DataFrame, rarity: DataFrame, counter_bits: int, share: Fraction
 ) -> DataFrame:
     """Each line with words as its ``size``, rarest words, 128 parity bits and fingerprint."""
 
-    def ranked(word_hash: Column) -> Column:
-        level = F.col("levels")[_counter(word_hash, counter_bits)].cast("long")
-        return F.shiftleft(level, 56).bitwiseOR(word_hash.bitwiseAND((1 << 56) - 1))
+    def ranked(word: Column) -> Column:
+        level = F.col("levels")[_counter(word, counter_bits)].cast("long")
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
 
-    tokens = F.sort_array(F.array_distinct(F.transform(_word_hashes(F.col("line")), ranked)))
     ordered = (
-        lines.withColumn("levels", rarity.scalar())
-        .select(*_LINE, tokens.alias("ordered"))
+        texts.select("id", F.posexplode(_lines()).alias("line_no", "line"))
+        .withColumn("levels", rarity.scalar())
+        .select(*_LINE, F.sort_array(_word_set(F.col("line"), ranked)).alias("ordered"))
         .select(*_LINE, once(F.col("ordered")).alias("tokens"))
         .where(F.size("tokens") > 0)
     )
     # A match may lack this many of the line's words, so it shares one of that many and one more.
     spare = f"int(size(tokens) * {share.denominator - share.numerator}L div {share.denominator})"
-    parity = "aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft({} >> 6 & 1L, int(t & 63L)))"
-    return ordered.selectExpr(
+    bit = "shiftleft(1L, int(t & 63L))"
+    flip = f"if(t & 64L = 0L, array(bits[0] ^ {bit}, bits[1]), array(bits[0], bits[1] ^ {bit}))"
+    parity = F.expr(f"aggregate(tokens, array(0L, 0L), (bits, t) -> {flip})")
+    return ordered.withColumn("bits", parity).selectExpr(
         *_LINE,
         "bigint(size(tokens)) AS size",
         f"slice(tokens, 1, {spare} + 1) AS prefix",
-        f"{parity.format('t')} AS bits_a",
-        f"{parity.format('~t')} AS bits_b",
+        "bits[0] AS bits_a",
+        "bits[1] AS bits_b",
         "xxhash64(tokens) AS fingerprint",
     )
 
 
+def _word_sets(texts: DataFrame) -> DataFrame:
+    """The hashed ``words`` of the lines that each text lists as ``wanted``."""
+    split = texts.select("id", "wanted", once(_lines()).alias("lines"))
+    words = _word_set(F.get("lines", "line_no"), lambda word: F.xxhash64(word))
+    return split.withColumn("line_no", F.explode("wanted")).select(*_LINE, words.alias("words"))
+
+
 def _may_match(share: Fraction) -> Column:
     """The filters on prefix entries ``a`` and ``b``, if their token is the first one shared."""
     part, whole = share.numerator, share.denominator
@@ -129,22 +141,19 @@ def _may_match(share: Fraction) -> Column:
     return F.expr(" AND ".join([prefix, bitmap, length, position]))
 
 
-def _matched_lines(
-    entries: DataFrame, texts: DataFrame, share: Fraction, steps: Steps
-) -> DataFrame:
+def _matched_lines(entries: DataFrame, corpus: Corpus, share: Fraction, steps: Steps) -> DataFrame:
     """The lines that have a verified earlier match, among the entries that have any candidate.
 
     The entries of a token take turns, in random order and in waves of growing size, at being the
     earlier line. A line with many matches meets one early and drops out, and only lines with few
     matches face the large waves. So each wave lists a few pairs per line, and none is skipped.
     """
-    wanted = texts.join(entries.groupBy("id").agg(F.collect_set("line_no").alias("wanted")), "id")
-    hashes = F.array_distinct(_word_hashes(F.get("lines", "line_no"))).alias("words")
-    words = steps.write(wanted.withColumn("line_no", F.explode("wanted")).select(*_LINE, hashes))
+    wanted = steps.write(entries.groupBy("id").agg(F.collect_set("line_no").alias("wanted")))
+    words = steps.write(_word_sets(corpus.with_texts(wanted)))
     earlier_words = words.toDF("earlier_id", "earlier_line_no", "earlier_words")
 
     chance = F.pmod(F.xxhash64(*_LINE), F.lit(_CHANCE_STEPS)) / _CHANCE_STEPS
-    queued = entries.join(entries.groupBy("token").count(), "token")
+    queued = entries.join(steps.write(entries.groupBy("token").count()), "token")
     queued = steps.write(queued.withColumn("turn", chance * F.col("count")))
     is_later = F.expr("a.id > b.id OR a.id = b.id AND a.line_no > b.line_no")
     n_shared = F.size(F.array_intersect("words", "earlier_words")).cast("long")
