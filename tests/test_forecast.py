@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from martwright.plans.forecast import automatic, drift, jobs, pooled, queries, series
 from martwright.plans.market.expected_sql import BARS_CTE
 from martwright.sinks.warehouse import Warehouse
+from martwright.sources.tables import read_source
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.series import daily_bars
 
@@ -45,6 +46,18 @@ def test_predicting_needs_only_the_stored_model(spark, warehouse):
     assert rows_of(jobs.predict(later, periods=1)) == [("FLAT", date(2025, 1, 13), 0.1, 0.1, 0.1)]
 
 
+def test_a_watchlist_keeps_other_prices_but_publishes_only_its_own(spark, warehouse, odd_dir):
+    deliveries, as_of = read_source(spark, odd_dir, "stock_price"), date(2025, 4, 1)
+    jobs.forecast_watchlist(warehouse, deliveries, ["FLAT"], as_of)
+    first, again = (
+        rows_of(jobs.forecast_watchlist(warehouse, deliveries, ['"UP"', "UNKNOWN"], as_of))
+        for _ in range(2)
+    )
+    assert first == again and {symbol for symbol, *_ in first} == {"UP"}
+    stored = warehouse.read("raw.stock_price").select("symbol").distinct()
+    assert rows_of(stored) == [("FLAT",), ("UP",)]
+
+
 def test_the_automatic_model_keeps_only_the_parts_that_a_series_has(spark):
     days = np.arange(207)
     walk = 100 + np.random.default_rng(1).normal(0, 0.1, len(days)).cumsum()

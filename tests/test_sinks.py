@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from martwright.scratch import materialize, scratch_folder
+from martwright.scratch import Steps, materialize, scratch_folder
 from martwright.sinks import loads
 from martwright.sinks.audits import CheckError, audited_publish
 from martwright.sinks.csv_files import export_csv, read_csv
@@ -247,6 +247,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert Path(file.removeprefix("file:")).is_relative_to(shared.removeprefix("file:"))
 
 
+def test_steps_remove_their_own_tables_and_no_others(spark):
+    steps, foreign = Steps(spark), materialize(spark.range(3))
+    first = steps.write(foreign)
+    files = [Path(file.removeprefix("file:")) for file in first.inputFiles()]
+    result = steps.finish(first.where("id > 0"))
+    with pytest.raises(KeyError):
+        steps.discard(foreign)
+    assert not any(file.exists() for file in files)
+    assert (result.count(), foreign.count()) == (2, 3)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -97,6 +97,36 @@ def test_a_batch_touches_only_the_months_of_its_sessions(warehouse, tmp_path, jo
     assert_rows(result.groupBy("sessionid").count(), [("idle", 1), ("resumed", 2)])
 
 
+def test_a_new_bar_touches_only_the_bucket_of_its_symbol(warehouse, tmp_path):
+    def run(wave, symbols):
+        bar = {"bar_id": wave, "date": date(2025, 1, 1), "close": float(wave)}
+        rows = [bar | {"symbol": symbol} for symbol in symbols]
+        write_rows(tmp_path / "stock_price" / f"{wave}.parquet", "stock_price", rows)
+        stream = arrivals(warehouse.spark, str(tmp_path), "stock_price")
+        return market.track_indicators(warehouse, stream)
+
+    table = warehouse.table("analytics.latest_indicators")
+    own = table.partitions_of(run(0, "ABCDEFGH").where("symbol = 'A'"))
+    with out_of_reach(table, table.partitions() - own):
+        latest = run(1, "A")
+    assert_rows(latest.groupBy("close").count(), [(0.0, 7), (1.0, 1)])
+
+
+def test_an_edited_article_touches_only_its_run_of_ids(spark, warehouse, tmp_path):
+    def run(wave, *article_ids):
+        vector = [1.0] * 384
+        rows = [{"article_id": n, "record_id": n + wave, "embedding": vector} for n in article_ids]
+        write_rows(tmp_path / "articles" / f"{wave}.parquet", "articles", rows)
+        saved = spark.createDataFrame([(1, vector)], "query_id bigint, embedding array<float>")
+        return search.match_articles(warehouse, arrivals(spark, str(tmp_path), "articles"), saved)
+
+    run(0, 10, 2000)
+    index, matches = map(warehouse.table, ["search.articles", "search.matches"])
+    with out_of_reach(index, {0}), out_of_reach(matches, {0}):
+        run(1, 2000)
+    assert_rows(matches.read().select("article_id", "record_id"), [(10, 10), (2000, 2001)])
+
+
 @pytest.fixture
 def land(tmp_path):
     """Lands a file of session times."""
