@@ -36,6 +36,7 @@ def expand_replies(
 
     Null roles and texts are empty. Rows without a turn come last, rows of one turn are ordered by
     role and text, and repeated rows stay. Rows without a conv_id and other columns are ignored.
+    A conversation must fit into one row, as its last example does.
     """
     role = F.coalesce("role", F.lit("")).alias("role")
     turn = F.struct(F.isnull("turn"), "turn", role, whole_text().alias("text"))
