@@ -11,7 +11,6 @@ never listed. All of it is DataFrame operations; words are compared by 64-bit ha
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +19,11 @@ from pyspark.sql import functions as F
 from martwright.functions.evaluation import once
 from martwright.llm.corpus import WORD, Corpus, unused_name, whole_text, with_working_column
 from martwright.operators.ordering import top_rows
-from martwright.scratch import Steps
+from martwright.scratch import Steps, cached
 
 _LINE = ["id", "line_no"]
+# A table of fewer, wider rows stays in the processor's cache while words are counted.
+_COUNTERS_PER_ROW = 16
 # Lines try about so many partners per word at first, and so many times more in each further wave.
 _FIRST_WAVE, _WAVE_GROWTH = 4, 16
 _CHANCE_STEPS = 1 << 40
@@ -46,10 +47,13 @@ def remove_repeated_lines(
     share = Fraction(threshold).limit_denominator(1_000_000)
     corpus = Corpus(docs)
     steps = Steps(corpus.spark)
-    rarity = steps.write(_rarity_levels(corpus.texts(), counter_bits))
-    summaries = _summaries(corpus.texts(), rarity, counter_bits, share)
-    same_words = ["fingerprint", "bits_a", "bits_b"]
-    firsts = steps.write(top_rows(summaries, same_words, _LINE).drop("fingerprint"))
+    lines = corpus.texts().select("id", F.posexplode(_lines()).alias("line_no", "line"))
+    with cached(lines.select(*_LINE, _word_set(F.col("line")))) as sets:
+        words = sets.select(*_LINE, F.explode("words").alias("word"))
+        rarity = steps.write(_rarity_levels(words, counter_bits))
+        distinct = top_rows(_parities(words), ["fingerprint", "bits_a", "bits_b"], _LINE)
+        prefixes = _prefixes(sets, rarity, counter_bits, share)
+        firsts = steps.write(distinct.drop("fingerprint").join(prefixes, _LINE))
     entries = firsts.select("*", F.posexplode("prefix").alias("place", "token")).select(
         *_LINE, "token", "size", (F.col("size") - F.col("place")).alias("rest"), "bits_a", "bits_b"
     )
@@ -63,71 +67,67 @@ def remove_repeated_lines(
     return _keeping(corpus.with_findings(kept), F.col(name)).drop(name)
 
 
-def _spaced(controls: str) -> Column:
-    """The text with spaces for these controls. Splitting at one character beats any pattern."""
+def _lines() -> Column:
+    """Lines with only spaces between their words. Splitting at one character beats any pattern."""
     text = F.col("text")
-    for control in controls:
+    for control in "\t\v\f\r":
         text = F.replace(text, F.lit(control), F.lit(" "))
-    return text
-
+    return F.split(text, "\n")
 
-def _lines() -> Column:
-    return F.split(_spaced("\t\v\f\r"), "\n")
 
-
-def _word_set(line: Column, token_of: Callable[[Column], Column]) -> Column:
-    return F.array_distinct(F.transform(F.array_remove(F.split(line, " "), ""), token_of))
+def _word_set(line: Column) -> Column:
+    hashes = F.transform(F.split(line, " "), lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit("")))).alias("words")
 
 
 def _counter(word: Column, counter_bits: int) -> Column:
-    return F.shiftrightunsigned(F.hash(word), 32 - counter_bits)
+    return F.shiftrightunsigned(word, 64 - counter_bits)
 
 
-def _rarity_levels(texts: DataFrame, counter_bits: int) -> DataFrame:
+def _rarity_levels(words: DataFrame, counter_bits: int) -> DataFrame:
     """One row with one small number per counter: twice the log2 of the words it counted."""
-    words = texts.select(F.explode(F.split(_spaced("\t\n\v\f\r"), " ")).alias("word"))
     counted = words.select(_counter(F.col("word"), counter_bits).alias("id"))
-    counts = counted.union(texts.sparkSession.range(1 << counter_bits)).groupBy("id").count()
-    in_order = "sort_array(collect_list(id * 128 + int(2 * log2(count))))"
-    return counts.agg(F.expr(f"transform({in_order}, keyed -> tinyint(keyed % 128)) AS levels"))
+    every_row = words.sparkSession.range(0, 1 << counter_bits, _COUNTERS_PER_ROW)
+    slot = F.col("id").bitwiseAND(_COUNTERS_PER_ROW - 1)
+    counts = [F.count_if(slot == number) for number in range(_COUNTERS_PER_ROW)]
+    rows = (
+        counted.union(every_row)
+        .groupBy(F.expr(f"id div {_COUNTERS_PER_ROW} AS row"))
+        .agg(F.array(*((2 * F.log2(count + 1)).cast("byte") for count in counts)).alias("levels"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("row", "levels")))
+    return rows.agg(F.flatten(in_order["levels"]).alias("levels"))
+
+
+def _parities(words: DataFrame) -> DataFrame:
+    """Each line's ``size``, ``fingerprint`` and 128 bits, of which every word flips one."""
+    parity = "bit_xor(shiftleft({} >> 6 & 1, int(word & 63)))"
+    return words.groupBy(*_LINE).agg(
+        F.count("*").alias("size"),
+        F.bit_xor("word").alias("fingerprint"),
+        F.expr(parity.format("word")).alias("bits_a"),
+        F.expr(parity.format("~word")).alias("bits_b"),
+    )
 
 
-def _summaries(
-    texts: DataFrame, rarity: DataFrame, counter_bits: int, share: Fraction
-) -> DataFrame:
-    """Each line with words as its ``size``, rarest words, 128 parity bits and fingerprint."""
+def _prefixes(sets: DataFrame, rarity: DataFrame, counter_bits: int, share: Fraction) -> DataFrame:
+    """Each line's rarest words in order, as tokens whose top byte is their level."""
 
-    def ranked(word: Column) -> Column:
+    def token(word: Column) -> Column:
         level = F.col("levels")[_counter(word, counter_bits)].cast("long")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
-
-    ordered = (
-        texts.select("id", F.posexplode(_lines()).alias("line_no", "line"))
-        .withColumn("levels", rarity.scalar())
-        .select(*_LINE, F.sort_array(_word_set(F.col("line"), ranked)).alias("ordered"))
-        .select(*_LINE, once(F.col("ordered")).alias("tokens"))
-        .where(F.size("tokens") > 0)
-    )
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word, 8))
+
     # A match may lack this many of the line's words, so it shares one of that many and one more.
-    spare = f"int(size(tokens) * {share.denominator - share.numerator}L div {share.denominator})"
-    bit = "shiftleft(1L, int(t & 63L))"
-    flip = f"if(t & 64L = 0L, array(bits[0] ^ {bit}, bits[1]), array(bits[0], bits[1] ^ {bit}))"
-    parity = F.expr(f"aggregate(tokens, array(0L, 0L), (bits, t) -> {flip})")
-    return ordered.withColumn("bits", parity).selectExpr(
-        *_LINE,
-        "bigint(size(tokens)) AS size",
-        f"slice(tokens, 1, {spare} + 1) AS prefix",
-        "bits[0] AS bits_a",
-        "bits[1] AS bits_b",
-        "xxhash64(tokens) AS fingerprint",
-    )
+    spare = f"int(size(words) * {share.denominator - share.numerator}L div {share.denominator})"
+    prefix = F.slice(F.sort_array(F.transform("words", token)), 1, F.expr(spare) + 1)
+    return sets.withColumn("levels", rarity.scalar()).select(*_LINE, prefix.alias("prefix"))
 
 
 def _word_sets(texts: DataFrame) -> DataFrame:
     """The hashed ``words`` of the lines that each text lists as ``wanted``."""
     split = texts.select("id", "wanted", once(_lines()).alias("lines"))
-    words = _word_set(F.get("lines", "line_no"), lambda word: F.xxhash64(word))
-    return split.withColumn("line_no", F.explode("wanted")).select(*_LINE, words.alias("words"))
+    wanted = split.withColumn("line_no", F.explode("wanted"))
+    return wanted.select(*_LINE, _word_set(F.get("lines", "line_no")))
 
 
 def _may_match(share: Fraction) -> Column:
