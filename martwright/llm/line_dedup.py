@@ -22,8 +22,8 @@ from martwright.operators.ordering import top_rows
 from martwright.scratch import Steps, cached
 
 _LINE = ["id", "line_no"]
-# A table of fewer, wider rows stays in the processor's cache while words are counted.
-_COUNTERS_PER_ROW = 16
+# Sixteen counters share a row, so that all rows fit Spark's fast hash table while counting.
+_SLOT_BITS = 4
 # Lines try about so many partners per word at first, and so many times more in each further wave.
 _FIRST_WAVE, _WAVE_GROWTH = 4, 16
 _CHANCE_STEPS = 1 << 40
@@ -86,13 +86,13 @@ def _counter(word: Column, counter_bits: int) -> Column:
 
 def _rarity_levels(words: DataFrame, counter_bits: int) -> DataFrame:
     """One row with one small number per counter: twice the log2 of the words it counted."""
-    counted = words.select(_counter(F.col("word"), counter_bits).alias("id"))
-    every_row = words.sparkSession.range(0, 1 << counter_bits, _COUNTERS_PER_ROW)
-    slot = F.col("id").bitwiseAND(_COUNTERS_PER_ROW - 1)
-    counts = [F.count_if(slot == number) for number in range(_COUNTERS_PER_ROW)]
+    n_slots = 1 << _SLOT_BITS
+    counted = words.select(_counter(F.col("word"), counter_bits).cast("int").alias("id"))
+    every_row = words.sparkSession.range(0, 1 << counter_bits, n_slots).selectExpr("int(id)")
+    counts = [F.count_if(F.col("id").bitwiseAND(n_slots - 1) == slot) for slot in range(n_slots)]
     rows = (
         counted.union(every_row)
-        .groupBy(F.expr(f"id div {_COUNTERS_PER_ROW} AS row"))
+        .groupBy(F.shiftright("id", _SLOT_BITS).alias("row"))
         .agg(F.array(*((2 * F.log2(count + 1)).cast("byte") for count in counts)).alias("levels"))
     )
     in_order = F.sort_array(F.collect_list(F.struct("row", "levels")))
@@ -127,7 +127,8 @@ def _word_sets(texts: DataFrame) -> DataFrame:
     """The hashed ``words`` of the lines that each text lists as ``wanted``."""
     split = texts.select("id", "wanted", once(_lines()).alias("lines"))
     wanted = split.withColumn("line_no", F.explode("wanted"))
-    return wanted.select(*_LINE, _word_set(F.get("lines", "line_no")))
+    picked = wanted.select(*_LINE, once(F.get("lines", "line_no")).alias("line"))
+    return picked.select(*_LINE, _word_set(F.col("line")))
 
 
 def _may_match(share: Fraction) -> Column:
