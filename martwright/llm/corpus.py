@@ -6,15 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martwright.functions.evaluation import once
+from martwright.llm.prefilter import may_be_in
 from martwright.operators.ordering import with_position
-from martwright.scratch import materialize
 from martwright.session import prepare
 
 # In Java patterns, white space is the space and the five controls from tab to carriage return.
 WORD = r"\S+"
 
-_MAX_FILTER_CELLS = 1 << 20
-
 
 class Corpus:
     """Documents with a unique key, under which findings come back to them after a shuffle.
@@ -42,19 +40,8 @@ class Corpus:
         return self._docs.select(F.col(self._key).alias("id"), whole_text().alias("text"), *more)
 
     def with_texts(self, wanted: DataFrame) -> DataFrame:
-        """Add the ``text`` to the rows of a stored table that names some documents by ``id``.
-
-        A bit filter of bounded size keeps most other texts out of the shuffle. Beyond some ten
-        million ids it fills up, and the join does all the work.
-        """
-        n_cells = min(wanted.count() // 4 + 1, _MAX_FILTER_CELLS)
-        cell = F.pmod(F.xxhash64("id"), F.lit(n_cells)).cast("int").alias("cell")
-        bit = F.expr("shiftleft(1L, hash(id))").alias("bit")
-        marks = wanted.select(cell, bit).union(self.spark.range(n_cells).selectExpr("id", "0L"))
-        cells = marks.groupBy("cell").agg(F.bit_or("bit").alias("bits"))
-        in_order = F.sort_array(F.collect_list(F.struct("cell", "bits")))["bits"]
-        bits = materialize(cells.agg(in_order.alias("bits"))).scalar()
-        return wanted.join(self.texts().where(bits[cell].bitwiseAND(bit) != 0), "id")
+        """Add the ``text`` to the rows of a stored table that names some documents by ``id``."""
+        return wanted.join(self.texts().where(may_be_in(wanted, "id")), "id")
 
     def n_bytes(self) -> int:
         """The size of all texts in UTF-8."""

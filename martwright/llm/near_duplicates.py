@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from martwright.llm.components import least_connected
 from martwright.llm.corpus import Corpus
+from martwright.llm.prefilter import may_be_in
 from martwright.llm.shingles import Sets
 from martwright.llm.words import map_text_blocks
 from martwright.operators.frames import stack
@@ -138,7 +139,10 @@ def _tiled(corpus: Corpus, paths: ChosenPaths, steps: Steps) -> tuple[DataFrame,
     members = sketches.join(steps.write(copies), ["sum_a", "sum_b"])
     members = steps.write(members.select("id", "original", "n_copies", "n_bytes"))
     originals = members.where("id = original").drop("original")
-    buckets = _final_buckets(originals, sketches, paths, paths.passes(corpus.size), steps)
+    doubtful = may_be_in(members.where("id != original"), "id")
+    confirmed = sketches.where(doubtful).join(originals, "id", "semi")
+    distinct = sketches.where(~doubtful).unionByName(confirmed)
+    buckets = _final_buckets(distinct, paths, paths.passes(corpus.size), steps)
     grouped = steps.write(_grouped(buckets, steps).join(originals, "id"))
     return members, _tiles(grouped, corpus, paths, steps)
 
@@ -157,34 +161,36 @@ def _sketches(texts: DataFrame, paths: ChosenPaths) -> DataFrame:
 
 
 def _final_buckets(
-    originals: DataFrame, sketches: DataFrame, paths: ChosenPaths, n_passes: int, steps: Steps
+    sketches: DataFrame, paths: ChosenPaths, n_passes: int, steps: Steps
 ) -> DataFrame:
-    """Each ``id`` with the ``first`` id of every bucket in which a path of its ends in company.
-
-    A pass keeps the samples of only those documents that go on, and discards the table before it.
-    """
+    """Each ``id`` with the ``first`` id of every bucket in which a path of its ends in company."""
     roots = F.sequence(F.lit(1).cast("long"), F.lit(paths.runs(n_passes * _SPLITS_PER_PASS)))
-    open_paths, walkers = originals.select("id", roots.alias("paths")), sketches
+    walkers = steps.write(sketches.select("id", "samples", roots.alias("paths")))
     finished = []
     for passes_left in reversed(range(n_passes)):
-        remaining = steps.write(open_paths.join(walkers.select("id", "samples"), "id"))
-        steps.discard(walkers)
-        walkers = remaining
-        walking = walkers.select("id", "samples", F.explode("paths").alias("path"))
-        for _ in range(_SPLITS_PER_PASS):
-            walking = _split(walking, paths.threshold)
-        sizes = walking.groupBy("path").agg(F.count("*").alias("size"), F.min("id").alias("first"))
-        shared = steps.write(sizes.where("size > 1"))
-        placed = steps.write(walking.drop("samples").join(shared, "path"))
-
+        placed = steps.write(_next_buckets(walkers, paths.threshold, steps))
         goes_on = (F.col("size") > paths.small_bucket) & F.lit(passes_left > 0)
         finished.append(placed.where(~goes_on).select("id", "first"))
         if placed.where(goes_on).isEmpty():
             break
-        open_paths = placed.where(goes_on).groupBy("id").agg(F.collect_list("path").alias("paths"))
+        per_text = placed.where(goes_on).groupBy("id").agg(F.collect_list("path").alias("paths"))
+        open_paths = steps.write(per_text)
+        remaining = walkers.drop("paths").where(may_be_in(open_paths, "id")).join(open_paths, "id")
+        walked, walkers = walkers, steps.write(remaining)
+        steps.discard(walked)
     return stack(finished)
 
 
+def _next_buckets(walkers: DataFrame, threshold: float, steps: Steps) -> DataFrame:
+    """Split all paths a few times, and keep those that several documents still share."""
+    walking = walkers.select("id", "samples", F.explode("paths").alias("path"))
+    for _ in range(_SPLITS_PER_PASS):
+        walking = _split(walking, threshold)
+    sizes = walking.groupBy("path").agg(F.count("*").alias("size"), F.min("id").alias("first"))
+    shared = steps.write(sizes.where("size > 1"))
+    return walking.drop("samples").where(may_be_in(shared, "path")).join(shared, "path")
+
+
 def _split(walking: DataFrame, threshold: float) -> DataFrame:
     """Extend each path by the samples that its hash picks, 1 / threshold of them on average."""
     chance = F.pmod(F.xxhash64("path"), F.lit(_CHANCE_STEPS)) / _CHANCE_STEPS
