@@ -20,10 +20,12 @@ from martwright.functions.evaluation import once
 from martwright.llm.corpus import WORD, Corpus, unused_name, whole_text, with_working_column
 from martwright.operators.ordering import top_rows
 from martwright.scratch import Steps, cached
+from martwright.session import temporary_settings
 
 _LINE = ["id", "line_no"]
-# Sixteen counters share a row, so that all rows fit Spark's fast hash table while counting.
-_SLOT_BITS = 4
+# Eight counters share a row, and Spark's fast hash table is given room for all rows.
+_SLOT_BITS = 3
+_ROOM_FOR_COUNTERS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "18"}
 # Lines try about so many partners per word at first, and so many times more in each further wave.
 _FIRST_WAVE, _WAVE_GROWTH = 4, 16
 _CHANCE_STEPS = 1 << 40
@@ -47,15 +49,10 @@ def remove_repeated_lines(
     share = Fraction(threshold).limit_denominator(1_000_000)
     corpus = Corpus(docs)
     steps = Steps(corpus.spark)
-    lines = corpus.texts().select("id", F.posexplode(_lines()).alias("line_no", "line"))
-    with cached(lines.select(*_LINE, _word_set(F.col("line")))) as sets:
-        words = sets.select(*_LINE, F.explode("words").alias("word"))
-        rarity = steps.write(_rarity_levels(words, counter_bits))
-        distinct = top_rows(_parities(words), ["fingerprint", "bits_a", "bits_b"], _LINE)
-        prefixes = _prefixes(sets, rarity, counter_bits, share)
-        firsts = steps.write(distinct.drop("fingerprint").join(prefixes, _LINE))
-    entries = firsts.select("*", F.posexplode("prefix").alias("place", "token")).select(
-        *_LINE, "token", "size", (F.col("size") - F.col("place")).alias("rest"), "bits_a", "bits_b"
+    firsts = _distinct_lines(corpus, counter_bits, share, steps)
+    # Shorter keys sort faster, and a collision only brings two entries before the filters.
+    entries = firsts.select("*", F.posexplode("prefix").alias("place", "token")).selectExpr(
+        *_LINE, "token & 4294967295 AS token", "size", "size - place AS rest", "bits_a", "bits_b"
     )
     other_line = F.expr("a.id != b.id OR a.line_no != b.line_no")
     contested = entries.alias("a").join(entries.alias("b"), _may_match(share) & other_line, "semi")
@@ -67,6 +64,18 @@ def remove_repeated_lines(
     return _keeping(corpus.with_findings(kept), F.col(name)).drop(name)
 
 
+def _distinct_lines(corpus: Corpus, counter_bits: int, share: Fraction, steps: Steps) -> DataFrame:
+    """The first line with each set of words, as its ``size``, parity bits and ``prefix``."""
+    lines = corpus.texts().select("id", F.posexplode(_lines()).alias("line_no", "line"))
+    with cached(lines.select(*_LINE, _word_set(F.col("line")))) as sets:
+        words = sets.select(*_LINE, F.explode("words").alias("word"))
+        with temporary_settings(corpus.spark, _ROOM_FOR_COUNTERS):
+            rarity = steps.write(_rarity_levels(words, counter_bits))
+        distinct = top_rows(_parities(words), ["fingerprint", "bits_a", "bits_b"], _LINE)
+        prefixes = _prefixes(sets, rarity, counter_bits, share)
+        return steps.write(distinct.drop("fingerprint").join(prefixes, _LINE))
+
+
 def _lines() -> Column:
     """Lines with only spaces between their words. Splitting at one character beats any pattern."""
     text = F.col("text")
