@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 from martwright.llm.words import running_total
 from martwright.session import ship_with_tasks
@@ -63,9 +64,7 @@ class BackoffAutomaton:
         if histories:
             padding = np.flatnonzero(histories[-1].last_word == start_word)[0]
             targets[start_word] = first_state[self._memory] + padding
-        order = np.argsort(keys)
-        self._keys, self._targets = keys[order], targets[order]
-        self._weights = np.log10(probabilities[order])
+        self._arcs, self._targets, self._weights = pd.Index(keys), targets, np.log10(probabilities)
 
     def traverse(self, words: np.ndarray) -> np.ndarray:
         """Read words from left to right, and return the weight gathered at each.
@@ -90,9 +89,8 @@ class BackoffAutomaton:
         waiting = np.arange(len(states))
         while len(waiting):
             here = states[waiting]
-            keys = self._key(here, words[waiting])
-            arcs = np.minimum(self._keys.searchsorted(keys), len(self._keys) - 1)
-            found = self._keys[arcs] == keys
+            arcs = self._arcs.get_indexer(self._key(here, words[waiting]))
+            found = arcs >= 0
             gathered[waiting] += np.where(found, self._weights[arcs], self._failure_weights[here])
             states[waiting] = np.where(found, self._targets[arcs], self._failure_targets[here])
             waiting = waiting[~found]

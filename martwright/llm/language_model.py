@@ -96,7 +96,8 @@ def _requests(
 
     if longer is None:
         return blocks.mapInArrow(request_each, _REQUESTS)
-    return blocks.groupBy("block").cogroup(longer.groupBy("block")).applyInArrow(request, _REQUESTS)
+    owned = longer.select("block", "bucket", "owned")
+    return blocks.groupBy("block").cogroup(owned.groupBy("block")).applyInArrow(request, _REQUESTS)
 
 
 def _add_up(requests: pa.Table) -> pa.Table:
