@@ -70,7 +70,8 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     graph = steps.write(mentions.select(F.explode("patterns").alias("pattern"), "value").distinct())
     known = steps.write(seeds.select("value", "resembles", "confidence").distinct())
     for _ in range(bootstrap.passes):
-        previous, known = known, steps.write(_extended(known, graph, bootstrap))
+        trusted = steps.write(_trusted_patterns(known, graph, bootstrap))
+        previous, known = known, steps.write(_extended(known, graph, trusted))
         if known.count() == previous.count():
             break
 
@@ -82,8 +83,8 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     return corpus.with_findings(spans).withColumn("spans", F.coalesce("spans", F.array()))
 
 
-def _extended(known: DataFrame, graph: DataFrame, bootstrap: Bootstrap) -> DataFrame:
-    """One pass over the graph: values score their patterns, and trusted patterns their values."""
+def _trusted_patterns(known: DataFrame, graph: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The patterns that the known values vouch for, with the confidence that they pass on."""
     support = [
         F.struct(
             F.sum(F.when(F.col("resembles") == kind, F.col("confidence"))).alias("weight"),
@@ -96,11 +97,15 @@ def _extended(known: DataFrame, graph: DataFrame, bootstrap: Bootstrap) -> DataF
     scored = votes.agg(F.greatest(*support).alias("best"), evidence.alias("evidence"))
     # Rounding keeps the order of a floating-point sum from deciding a case on the limit.
     confidence = F.round(F.col("best.weight") / F.col("evidence"), 6)
-    trusted = scored.where(confidence >= bootstrap.min_confidence).select(
+    return scored.where(confidence >= bootstrap.min_confidence).select(
         "pattern",
         F.col("best.kind").alias("resembles"),
         (bootstrap.decay * confidence).alias("confidence"),
     )
+
+
+def _extended(known: DataFrame, graph: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The known values and those of the trusted patterns, each with its strongest claim."""
     claims = known.unionByName(graph.join(trusted, "pattern").drop("pattern"))
     strongest = claims.groupBy("value").agg(F.max(F.struct("confidence", "resembles")).alias("top"))
     return strongest.select("value", "top.resembles", "top.confidence")
