@@ -53,7 +53,7 @@ class LeakRules:
     min_similarity: float = 0.5
     # Scores worth fewer equal words than the first need the whole item; the second always suffice.
     least_words: int = 8
-    ample_words: int = 50
+    ample_words: int = 13
 
     def needed_score(self, item_words: int) -> float:
         """The least alignment score at which a passage copies an item of this length."""
