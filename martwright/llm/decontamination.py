@@ -81,7 +81,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     origins = F.sort_array(F.collect_set(F.col("position") - F.col("offset"))).alias("origins")
     suspects = hits.groupBy("id", "item").agg(origins).join(items, "item")
     per_text = F.collect_list(F.struct("item_id", "text", "origins")).alias("suspects")
-    to_align = texts.join(suspects.groupBy("id").agg(per_text), "id")
+    to_align = corpus.with_texts(steps.write(suspects.groupBy("id").agg(per_text)))
 
     def align(block):
         return pa.Table.from_pylist(list(_aligned(block, rules)), pa.schema(_LEAK_TYPES))
