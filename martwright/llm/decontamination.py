@@ -5,8 +5,8 @@ passages around a hit are aligned with the item. An n-gram is rare if few items
 words are unlikely to meet by chance. How often it does occur plays no part, for that would hide
 the items that leaked most.
 
-Only two tables of fixed size are broadcast: hashed word counts, and a bit filter that keeps
-n-grams that cannot be seeds out of the join. The benchmark itself may be of any size.
+Only tables of bounded size are broadcast by hand: hashed word counts, and bit filters that keep
+hopeless n-grams and texts out of the joins. The benchmark itself may be of any size.
 """
 
 from __future__ import annotations
