@@ -78,10 +78,12 @@ def _distinct_lines(corpus: Corpus, counter_bits: int, share: Fraction, steps: S
 
 def _lines() -> Column:
     """Lines with only spaces between their words. Splitting at one character beats any pattern."""
-    text = F.col("text")
+    text = spaced = F.col("text")
+    has_controls = F.lit(False)
     for control in "\t\v\f\r":
-        text = F.replace(text, F.lit(control), F.lit(" "))
-    return F.split(text, "\n")
+        spaced = F.replace(spaced, F.lit(control), F.lit(" "))
+        has_controls |= text.contains(control)
+    return F.split(F.when(has_controls, spaced).otherwise(text), "\n")
 
 
 def _word_set(line: Column) -> Column:
@@ -123,7 +125,8 @@ def _prefixes(sets: DataFrame, rarity: DataFrame, counter_bits: int, share: Frac
     """Each line's rarest words in order, as tokens whose top byte is their level."""
 
     def token(word: Column) -> Column:
-        level = F.col("levels")[_counter(word, counter_bits)].cast("long")
+        # No level is null, but Spark sorts plain numbers unboxed only if their type says so.
+        level = F.zeroifnull(F.col("levels")[_counter(word, counter_bits)].cast("long"))
         return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(word, 8))
 
     # A match may lack this many of the line's words, so it shares one of that many and one more.
@@ -160,14 +163,17 @@ def _matched_lines(entries: DataFrame, corpus: Corpus, share: Fraction, steps: S
     """
     wanted = steps.write(entries.groupBy("id").agg(F.collect_set("line_no").alias("wanted")))
     words = steps.write(_word_sets(corpus.with_texts(wanted)))
-    earlier_words = words.toDF("earlier_id", "earlier_line_no", "earlier_words")
+    # Both sides are renamed alike, so that Spark sees one plan and shuffles the words once a wave.
+    later, earlier = ([f"{side}_{name}" for name in _LINE] for side in ("later", "earlier"))
+    later_words = words.toDF(*later, "later_words")
+    earlier_words = words.toDF(*earlier, "earlier_words")
 
     chance = F.pmod(F.xxhash64(*_LINE), F.lit(_CHANCE_STEPS)) / _CHANCE_STEPS
     queued = entries.join(steps.write(entries.groupBy("token").count()), "token")
     queued = steps.write(queued.withColumn("turn", chance * F.col("count")))
     is_later = F.expr("a.id > b.id OR a.id = b.id AND a.line_no > b.line_no")
-    n_shared = F.size(F.array_intersect("words", "earlier_words")).cast("long")
-    n_both = F.size("words").cast("long") + F.size("earlier_words")
+    n_shared = F.size(F.array_intersect("later_words", "earlier_words")).cast("long")
+    n_both = F.size("later_words").cast("long") + F.size("earlier_words")
     is_similar = (share.denominator + share.numerator) * n_shared >= share.numerator * n_both
 
     matched, waiting, first, last = words.select(*_LINE).limit(0), queued, 0, _FIRST_WAVE
@@ -176,11 +182,12 @@ def _matched_lines(entries: DataFrame, corpus: Corpus, share: Fraction, steps: S
         pairs = (
             waiting.alias("a")
             .join(wave.alias("b"), _may_match(share) & is_later)
-            .selectExpr("a.id", "a.line_no", "b.id AS earlier_id", "b.line_no AS earlier_line_no")
+            .select("a.id", "a.line_no", "b.id", "b.line_no")
+            .toDF(*later, *earlier)
             .distinct()
         )
-        compared = pairs.join(earlier_words, ["earlier_id", "earlier_line_no"]).join(words, _LINE)
-        verified = steps.write(compared.where(is_similar).select(*_LINE).distinct())
+        compared = pairs.join(earlier_words, earlier).join(later_words, later)
+        verified = steps.write(compared.where(is_similar).select(*later).distinct().toDF(*_LINE))
         matched = matched.union(verified)
         waiting = steps.write(waiting.where(F.col("count") > last).join(verified, _LINE, "anti"))
         first, last = last, last * _WAVE_GROWTH
