@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from martwright.functions.bands import Bands
 from martwright.functions.dates import month_start
 from martwright.operators.frames import fan_out
+from martwright.operators.keys import paired_counts
 from martwright.plans.churn.staging import Staged
 from martwright.scratch import materialize
 
@@ -127,6 +128,7 @@ def staged_metrics(staged: Staged, categories: Collection[str] | None = None) ->
     """The :func:`churn_metrics` of the full fact, without building its rows.
 
     Each table is counted per key and segment, and the joins multiply these counts instead of rows.
+    People are summed per address before it is looked up, so a shared address is no hot key.
     """
     labels = {"monthly": _month(), **segments()}
     chosen = list(categories or labels)
@@ -136,15 +138,16 @@ def staged_metrics(staged: Staged, categories: Collection[str] | None = None) ->
         return rows.groupBy(*keys, *columns).agg(F.count("*").alias(count))
 
     person, bands = ["individual_id"], ("by_age", "by_tenure", "by_premium")
-    joined = (
+    leavers = (
         counted(staged.terminations, "events", person, "monthly")
         .join(counted(staged.customers, "policies", [*person, "address_id"], *bands), person)
-        .join(counted(staged.demographics, "households", person), person, "left")
-        .join(counted(staged.flags, "flags", person), person, "left")
-        .join(counted(staged.addresses, "homes", ["address_id"], "by_state"), "address_id", "left")
+        .join(paired_counts(staged.demographics, staged.flags, *person), person, "left")
     )
-    n_rows = F.expr("events * policies * nvl(households, 1) * nvl(flags, 1) * nvl(homes, 1)")
-    return _totals(joined, {name: F.col(name) for name in chosen}, n_rows)
+    n_facts = F.expr("events * policies * greatest(n_left, 1) * greatest(n_right, 1)")
+    per_address = leavers.groupBy("address_id", *(name for name in chosen if name != "by_state"))
+    homes = counted(staged.addresses, "homes", ["address_id"], "by_state")
+    joined = per_address.agg(F.sum(n_facts).alias("facts")).join(homes, "address_id", "left")
+    return _totals(joined, {name: F.col(name) for name in chosen}, F.expr("facts * nvl(homes, 1)"))
 
 
 def _totals(rows: DataFrame, breakdowns: dict[str, Column], n_rows: Column) -> DataFrame:

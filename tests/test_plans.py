@@ -54,6 +54,12 @@ def test_all_churn_breakdowns_share_one_scan_of_each_table(plan):
     assert not re.search("Broadcast|social_security_number|street_address", steps)
 
 
+@pytest.mark.parametrize("name", ["churn_metrics", "churn_by_state", "churn_by_age"])
+def test_the_people_of_an_address_are_summed_before_they_are_shuffled_to_it(plan, name):
+    below_the_join = plan(name).partition("SortMergeJoin [address_id")[2]
+    assert re.search(r"HashAggregate\(keys=\[address_id.*partial_sum", below_the_join)
+
+
 def test_headers_are_found_without_a_shuffle(spark, tmp_path):
     (tmp_path / "feed=termination").mkdir()
     (tmp_path / "feed=termination" / "a.csv").write_text("id,day")
