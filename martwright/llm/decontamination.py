@@ -1,9 +1,10 @@
 """Test items that leaked into a corpus, also where they were edited or partly reworded.
 
 Each item's rare n-grams are its seeds. They are joined to the n-grams of the corpus, and only the
-passages around a hit are aligned with the item. An n-gram is rare if few items share it and its
-words are unlikely to meet by chance. How often it does occur plays no part, for that would hide
-the items that leaked most.
+passages around a hit are aligned with the item. An n-gram is rare if its words are unlikely to meet
+by chance, or if it is the least likely in a stretch of the item, so no verbatim copy goes unseen.
+How many documents or items hold it plays no part, for that would hide the items that leaked most
+and the passages that many items share.
 
 Only tables of bounded size are broadcast by hand: hashed word counts, and bit filters that keep
 hopeless n-grams and texts out of the joins. The benchmark itself may be of any size.
@@ -29,14 +30,16 @@ ship_with_tasks(__name__)
 
 _COUNTER_BITS = 16
 _FILTER_BITS = 26
+# A document with more suspected items than this takes several rows, so that none grows large.
+_SUSPECTS_PER_ROW = 32
 _LEAK_TYPES = {
     "id": "int64",
-    "item_id": "int64",
+    "item": "int64",
     "similarity": "double",
     "start": "int64",
     "end": "int64",
 }
-_LEAKS = "id long, item_id long, similarity double, start long, end long"
+_LEAKS = "id long, item long, similarity double, start long, end long"
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,6 @@ class LeakRules:
     seed_words: int = 3
     # Words drawn by their corpus frequencies form a seed at most once in 2 ** this many tries.
     min_surprise_bits: float = 30
-    max_items_per_seed: int = 16
     # An item's rarest n-grams are seeds in any case, so that every item can be found.
     min_seeds: int = 4
     # The share of a perfect score that makes a copy: half an item, or a third of it replaced.
@@ -73,22 +75,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
     corpus = Corpus(docs)
     steps = Steps(corpus.spark)
     texts = corpus.texts()
-    items = items.select(F.col("item_id").cast("long"), "text").distinct()
+    # Equal texts are searched once. The struct keeps a null id in the set.
+    ids = F.collect_set(F.struct(F.col("item_id").cast("long").alias("item_id")))
+    items = items.groupBy("text").agg(ids.alias("ids"))
     items = steps.write(items.withColumn("item", F.monotonically_increasing_id()))
     seeds = steps.write(_seeds(items, _word_surprise(texts), rules))
 
     hits = _grams_passing(texts, _bit_filter(seeds), rules).join(seeds, "gram")
-    origins = F.sort_array(F.collect_set(F.col("position") - F.col("offset"))).alias("origins")
-    suspects = hits.groupBy("id", "item").agg(origins).join(items, "item")
-    per_text = F.collect_list(F.struct("item_id", "text", "origins")).alias("suspects")
-    to_align = corpus.with_texts(steps.write(suspects.groupBy("id").agg(per_text)))
+    # Repeated item texts compress so well that a large table would look fit for a broadcast.
+    to_align = corpus.with_texts(steps.write(_suspects(hits, items)).hint("merge"))
 
     def align(block):
         return pa.Table.from_pylist(list(_aligned(block, rules)), pa.schema(_LEAK_TYPES))
 
     leak = F.struct("item_id", "similarity", "start", "end").alias("leak")
     ordered = F.sort_array(F.collect_list(F.struct(-F.col("similarity"), leak)))["leak"]
-    leaks = map_text_blocks(to_align, align, _LEAKS).groupBy("id").agg(ordered.alias("leaks"))
+    copies = map_text_blocks(to_align, align, _LEAKS)
+    named = copies.join(items.select("item", F.inline("ids")), "item")
+    leaks = named.groupBy("id").agg(ordered.alias("leaks"))
     return corpus.with_findings(steps.finish(leaks)).withColumns(
         {"contaminated": F.isnotnull("leaks"), "leaks": F.coalesce("leaks", F.array())}
     )
@@ -113,7 +117,7 @@ def _word_surprise(texts: DataFrame) -> np.ndarray:
 
 
 def _seeds(items: DataFrame, word_surprise: np.ndarray, rules: LeakRules) -> DataFrame:
-    """The rare n-grams of each ``item``, with their ``offset`` in it."""
+    """The rare n-grams of each ``item``, with their first and last ``offset`` in it."""
 
     def grams_of(block):
         words = Words.without_punctuation(block["text"])
@@ -129,12 +133,21 @@ def _seeds(items: DataFrame, word_surprise: np.ndarray, rules: LeakRules) -> Dat
         )
 
     grams = map_text_blocks(items, grams_of, "item long, offset long, gram long, surprise double")
-    sharing = grams.groupBy("gram").agg(F.count_distinct("item").alias("n_items"))
-    rarest_first = Window.partitionBy("item").orderBy("n_items", F.desc("surprise"), "offset")
-    ranked = grams.join(sharing, "gram").withColumn("rank", F.row_number().over(rarest_first))
+    in_order = Window.partitionBy("item").orderBy("offset")
+    reach = max(rules.least_words - rules.seed_words, 0)
+    rarity = F.struct(-F.col("surprise"), "offset")
+    # Each whole stretch of ``least_words`` names its rarest n-gram on the row where it begins.
+    whole = F.lead("offset", reach).over(in_order).isNotNull()
+    named = F.when(whole, F.min(rarity).over(in_order.rowsBetween(0, reach))["offset"])
+    names = F.collect_list("named").over(in_order.rowsBetween(-reach, 0))
+    rank = F.row_number().over(Window.partitionBy("item").orderBy(rarity))
     unlikely = F.col("surprise") >= rules.min_surprise_bits
-    rare = unlikely & (F.col("n_items") <= rules.max_items_per_seed)
-    return ranked.where(rare | (F.col("rank") <= rules.min_seeds)).select("gram", "item", "offset")
+    rare = unlikely | F.array_contains(names, F.col("offset")) | (rank <= rules.min_seeds)
+    seeds = grams.withColumn("named", named).withColumn("rare", rare).where("rare")
+    # The passages around a repeated seed's outermost offsets cover those of all between them.
+    outermost = F.array_distinct(F.array(F.min("offset"), F.max("offset")))
+    placed = seeds.groupBy("gram", "item").agg(outermost.alias("offsets"))
+    return placed.select("gram", "item", F.explode("offsets").alias("offset"))
 
 
 def _bit_filter(seeds: DataFrame) -> np.ndarray:
@@ -161,6 +174,16 @@ def _grams_passing(texts: DataFrame, bit_filter: np.ndarray, rules: LeakRules) -
     return map_text_blocks(texts, passing, "id long, position long, gram long")
 
 
+def _suspects(hits: DataFrame, items: DataFrame) -> DataFrame:
+    """All items that hit a document, with where their copies would begin, in rows of a few each."""
+    origins = F.sort_array(F.collect_set(F.col("position") - F.col("offset"))).alias("origins")
+    number = F.row_number().over(Window.partitionBy("id").orderBy("item"))
+    pairs = hits.groupBy("id", "item").agg(origins)
+    dealt = pairs.withColumn("row", F.ceil(number / _SUSPECTS_PER_ROW)).join(items, "item")
+    suspects = F.collect_list(F.struct("item", "text", "origins")).alias("suspects")
+    return dealt.groupBy("id", "row").agg(suspects).drop("row")
+
+
 def _aligned(block: pa.RecordBatch, rules: LeakRules) -> Iterator[dict]:
     """The best passage of each document for each suspected item, if it is a copy."""
     suspects = block["suspects"].flatten()
@@ -175,7 +198,7 @@ def _aligned(block: pa.RecordBatch, rules: LeakRules) -> Iterator[dict]:
         if score >= rules.needed_score(len(item)):
             yield {
                 "id": block["id"][row].as_py(),
-                "item_id": suspects.field("item_id")[index].as_py(),
+                "item": suspects.field("item")[index].as_py(),
                 "similarity": score / (MATCH * len(item)),
                 "start": start + start_of(item, text[start:], item_end, end),
                 "end": start + end,

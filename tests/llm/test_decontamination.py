@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -27,6 +28,22 @@ def benchmark(spark, rows):
     return spark.createDataFrame(rows, TEXT_TABLES["benchmark"])
 
 
+def checked_leaks(spark, made, items) -> list[int]:
+    """The number of leaks in each document, once they have proved equal to a full alignment."""
+    listed = benchmark(spark, list(enumerate(map(" ".join, items))))
+    found = in_id_order(find_leaks(documents(spark, map(" ".join, made)), listed))
+    for words, row in zip(map(np.array, made), found, strict=True):
+        expected = []
+        for number, item in enumerate(map(np.array, items)):
+            score, item_end, end = best_ending(item, words)
+            if score >= LeakRules().needed_score(len(item)):
+                start = start_of(item, words, item_end, end)
+                expected.append((number, score / (MATCH * len(item)), start, end))
+        assert list(map(tuple, row.leaks)) == sorted(expected, key=lambda leak: -leak[1])
+        assert row.contaminated == bool(expected)
+    return [len(row.leaks) for row in found]
+
+
 @given(*[st.lists(st.integers(0, 3), max_size=15).map(np.array)] * 2)
 def test_alignment_matches_the_full_table(item, passage):
     score, item_end, end = best_ending(item, passage)
@@ -58,6 +75,37 @@ def test_seeds_find_what_aligning_everything_finds(spark):
     assert sum(row.contaminated for row in found) > 55
 
 
+@pytest.mark.parametrize("n_items", [17, 150])
+def test_a_passage_is_found_however_many_items_share_it(spark, n_items):
+    chance = random.Random(12)
+    passage = random_words(chance, 50, 10**6)
+    items = [[*passage, *random_words(chance, 8, 10**6)] for _ in range(n_items)]
+    copies = [passage, edited(chance, passage, 10), passage[20:33], items[3], passage[:6], []]
+    made = [[*random_words(chance, 40), *copy, *random_words(chance, 40)] for copy in copies]
+    assert checked_leaks(spark, made, items) == [n_items] * 4 + [0, 0]
+
+
+def test_a_text_under_many_ids_leaks_under_each_of_them(spark):
+    item = random_words(random.Random(13), 60, 10**6)
+    made = [item[start : start + 13] for start in range(48)]
+    assert checked_leaks(spark, made, [item] * 20) == [20] * 48
+
+
+def test_a_shared_passage_of_common_words_is_found(spark):
+    chance = random.Random(14)
+    passage = random_words(chance, 50, 20)
+    items = [[*passage, *random_words(chance, 8, 10**6)] for _ in range(17)]
+    made = [passage[start : start + 13] for start in range(38)] + [passage * 200]
+    assert checked_leaks(spark, made, items) == [17] * 39
+
+
+def test_a_run_of_one_common_word_is_found(spark):
+    chance = random.Random(15)
+    item = [*random_words(chance, 10, 10**6), *["again"] * 40]
+    made = [[*random_words(chance, 200), *["again"] * count] for count in (5, 13, 2_000)]
+    assert checked_leaks(spark, made, [item]) == [0, 1, 1]
+
+
 def test_an_item_in_most_documents_is_found_despite_case_and_punctuation(spark):
     # Quiz questions made up for the test.
     question = "Which river runs through the old town of Éze"
