@@ -47,7 +47,8 @@ def split_groups(entries: DataFrame, part_size: int, restless_share: float = 0.0
     rows = dealt.agg(F.sort_array(F.collect_list(F.struct("id", "vector"))).alias("rows"))
     blocks = steps.write(rows.selectExpr("group", "rows.id AS ids", "rows.vector AS vectors"))
 
-    seeds = _merged(_lloyd_pass(blocks, _fine_centres(planned)).join(plans, "group"))
+    fine = steps.write(_fine_centres(planned))
+    seeds = steps.write(_merged(_lloyd_pass(blocks, fine).join(plans, "group")))
     state = steps.write(_lloyd_pass(blocks, seeds))
     while True:
         following = steps.write(_lloyd_pass(blocks, state))
@@ -161,7 +162,11 @@ def _per_block(
     work: Callable[[dict[str, pa.Scalar]], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
-    """Apply ``work`` to each block of entries together with the state of its group."""
+    """Apply ``work`` to each block of entries together with the state of its group.
+
+    ``state`` must be a written table, which Spark broadcasts if it is small and otherwise joins
+    with a large group in pieces. An aggregate by group would draw all of its blocks into one task.
+    """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

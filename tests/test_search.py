@@ -19,7 +19,7 @@ from martwright.plans.search.encoders import model_encoder, word_encoder, word_w
 from martwright.plans.search.expected_sql import PREPARE_ARTICLES, SCORES_CTE, VECTOR_UPSERT
 from martwright.plans.search.index import VectorIndex
 from tests.comparing import assert_rows, duckdb_over, rows_of
-from tests.odd_tables import NAN
+from tests.odd_tables import NAN, write_tables
 
 
 def vector_frame(spark, matrix, key):
@@ -100,6 +100,36 @@ def test_cells_do_not_depend_on_partitioning(spark, cloud):
     assert_rows(clustering.split_groups(entries.repartition(3), part_size=15), rows_of(placed))
 
 
+@pytest.mark.parametrize("broadcast_size", ["10m", "-1"])
+@pytest.mark.parametrize("query", [queries.related_articles])
+def test_no_clustering_pass_is_left_to_one_task(
+    spark, tmp_path, configure, monkeypatch, query, broadcast_size
+):
+    vectors = unit_rows(np.random.default_rng(8).normal(size=(400, 384))).tolist()
+    exported = [dict(record_id=n, article_id=n, embedding=row) for n, row in enumerate(vectors)]
+    tables = {"articles": exported, "search_queries": [dict(query_id=0, embedding=vectors[0])]}
+    # With blocks and thresholds scaled down, these few articles count as a large group.
+    monkeypatch.setattr(clustering, "_BLOCK_ROWS", 16)
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": broadcast_size,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        }
+    )
+    per_block, busy_tasks = clustering._per_block, []
+
+    def counting_tasks(*arguments):
+        rows = per_block(*arguments)
+        busy_tasks.append(rows.select(F.spark_partition_id()).distinct().count())
+        return rows
+
+    monkeypatch.setattr(clustering, "_per_block", counting_tasks)
+    query(spark, write_tables(tmp_path, tables))
+    assert min(busy_tasks) > 1
+
+
 def test_search_in_hundreds_of_cells_of_vectors_of_unequal_length(spark, warehouse):
     random = np.random.default_rng(6)
     lengths = random.uniform(0.2, 3, size=(3000, 1))
