@@ -101,7 +101,9 @@ def test_cells_do_not_depend_on_partitioning(spark, cloud):
 
 
 @pytest.mark.parametrize("broadcast_size", ["10m", "-1"])
-@pytest.mark.parametrize("query", [queries.related_articles, queries.vector_cells])
+@pytest.mark.parametrize(
+    "query", [queries.related_articles, queries.vector_cells, queries.vector_search_approx]
+)
 def test_no_clustering_pass_is_left_to_one_task(
     spark, tmp_path, configure, monkeypatch, query, broadcast_size
 ):
