@@ -26,6 +26,8 @@ FAN_OUT = 64
 
 _FINE_CELLS_PER_PART = 8
 _BLOCK_ROWS = 2048
+# The centres of up to this many groups are broadcast: at most 0.8 MB a group at 384 values.
+_BROADCAST_GROUPS = FAN_OUT
 _SUMS = "group long, part int, size long, moved long, centre array<float>, mean array<double>"
 
 
@@ -42,19 +44,24 @@ def split_groups(entries: DataFrame, part_size: int, restless_share: float = 0.0
         F.ceil(F.count("*") / _BLOCK_ROWS).alias("n_blocks"),
     )
     plans = steps.write(plans)
-    planned = entries.join(plans, "group")
+    few_groups = plans.count() <= _BROADCAST_GROUPS
+
+    def shared(by_group: DataFrame) -> DataFrame:
+        return F.broadcast(by_group) if few_groups else by_group
+
+    planned = entries.join(shared(plans), "group")
     dealt = planned.groupBy("group", F.pmod(F.xxhash64("id"), "n_blocks"))
     rows = dealt.agg(F.sort_array(F.collect_list(F.struct("id", "vector"))).alias("rows"))
     blocks = steps.write(rows.selectExpr("group", "rows.id AS ids", "rows.vector AS vectors"))
 
     fine = steps.write(_fine_centres(planned))
-    seeds = steps.write(_merged(_lloyd_pass(blocks, fine).join(plans, "group")))
-    state = steps.write(_lloyd_pass(blocks, seeds))
+    seeds = steps.write(_merged(_lloyd_pass(blocks, shared(fine)).join(plans, "group")))
+    state = steps.write(_lloyd_pass(blocks, shared(seeds)))
     while True:
-        following = steps.write(_lloyd_pass(blocks, state))
+        following = steps.write(_lloyd_pass(blocks, shared(state)))
         moved, total = following.agg(F.sum("moved"), F.sum("total")).fillna(0).first()
         if moved <= restless_share * total:
-            return steps.finish(_placed(blocks, state))
+            return steps.finish(_placed(blocks, shared(state)))
         steps.discard(state)
         state = following
 
@@ -164,8 +171,8 @@ def _per_block(
 ) -> DataFrame:
     """Apply ``work`` to each block of entries together with the state of its group.
 
-    ``state`` must be a written table, which Spark broadcasts if it is small and otherwise joins
-    with a large group in pieces. An aggregate by group would draw all of its blocks into one task.
+    A shuffle by group draws all blocks of a group into one task, so the ``state`` of few groups
+    must be broadcast. That of many must be a written table, which lets Spark split a large group.
     """
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

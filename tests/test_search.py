@@ -132,6 +132,41 @@ def test_no_clustering_pass_is_left_to_one_task(
     assert min(busy_tasks) > 1
 
 
+@pytest.mark.parametrize("query", [queries.vector_cells, queries.vector_search_approx])
+def test_clustering_passes_leave_the_vectors_in_their_tasks(
+    spark, tmp_path, configure, many_partitions, monkeypatch, query
+):
+    vectors = unit_rows(np.random.default_rng(9).normal(size=(200, 384))).tolist()
+    exported = [dict(record_id=n, article_id=n, embedding=row) for n, row in enumerate(vectors)]
+    tables = {"articles": exported, "search_queries": [dict(query_id=0, embedding=vectors[0])]}
+    monkeypatch.setattr(clustering, "_BLOCK_ROWS", 16)
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.enabled": "false",
+        }
+    )
+    per_block, busy_tasks = clustering._per_block, []
+
+    def counting_tasks(blocks, *arguments):
+        rows = per_block(blocks, *arguments)
+        tasks = (side.select(F.spark_partition_id()).distinct() for side in (blocks, rows))
+        busy_tasks.append([side.count() for side in tasks])
+        return rows
+
+    monkeypatch.setattr(clustering, "_per_block", counting_tasks)
+    query(spark, write_tables(tmp_path, tables))
+    assert busy_tasks and all(working == reading > 1 for reading, working in busy_tasks)
+
+
+def test_cells_are_the_same_broadcast_or_shuffled(spark, cloud, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    entries = vector_frame(spark, cloud[0], "id").withColumn("group", F.col("id") % 2)
+    placed = clustering.split_groups(entries, part_size=15)
+    monkeypatch.setattr(clustering, "_BROADCAST_GROUPS", 1)
+    assert_rows(clustering.split_groups(entries, part_size=15), rows_of(placed))
+
+
 def test_search_in_hundreds_of_cells_of_vectors_of_unequal_length(spark, warehouse):
     random = np.random.default_rng(6)
     lengths = random.uniform(0.2, 3, size=(3000, 1))
