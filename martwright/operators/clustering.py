@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from martwright.functions.vectors import from_matrix, mean_vector, to_matrix
 from martwright.operators.ordering import top_rows
 from martwright.scratch import Steps
-from martwright.session import ship_with_tasks
+from martwright.session import ship_with_tasks, temporary_settings
 
 ship_with_tasks(__name__)
 
@@ -26,6 +26,10 @@ FAN_OUT = 64
 
 _FINE_CELLS_PER_PART = 8
 _BLOCK_ROWS = 2048
+# A block is one row of 3 MB at 384 values. By default Parquet puts at least 100 rows on a page and
+# decodes 4,096 at once, so a task would hold all of its vectors in memory.
+_WRITE_BLOCKS_SINGLY = {"parquet.page.size.row.check.min": "1"}
+_READ_BLOCKS_SINGLY = {"spark.sql.parquet.columnarReaderBatchSize": "1"}
 # The centres of up to this many groups are broadcast: at most 0.8 MB a group at 384 values.
 _BROADCAST_GROUPS = FAN_OUT
 _SUMS = "group long, part int, size long, moved long, centre array<float>, mean array<double>"
@@ -38,7 +42,8 @@ def split_groups(entries: DataFrame, part_size: int, restless_share: float = 0.0
     form many fine cells, which are merged into seeds. Lloyd's algorithm then runs until at most
     ``restless_share`` of all entries are nearer to another part's mean than to their own.
     """
-    steps = Steps(entries.sparkSession)
+    spark = entries.sparkSession
+    steps = Steps(spark)
     plans = entries.groupBy("group").agg(
         F.least(F.ceil(F.count("*") / part_size), F.lit(FAN_OUT)).alias("n_parts"),
         F.ceil(F.count("*") / _BLOCK_ROWS).alias("n_blocks"),
@@ -52,26 +57,40 @@ def split_groups(entries: DataFrame, part_size: int, restless_share: float = 0.0
     planned = entries.join(shared(plans), "group")
     dealt = planned.groupBy("group", F.pmod(F.xxhash64("id"), "n_blocks"))
     rows = dealt.agg(F.sort_array(F.collect_list(F.struct("id", "vector"))).alias("rows"))
-    blocks = steps.write(rows.selectExpr("group", "rows.id AS ids", "rows.vector AS vectors"))
-
-    fine = steps.write(_fine_centres(planned))
-    seeds = steps.write(_merged(_lloyd_pass(blocks, shared(fine)).join(plans, "group")))
-    state = steps.write(_lloyd_pass(blocks, shared(seeds)))
-    while True:
-        following = steps.write(_lloyd_pass(blocks, shared(state)))
-        moved, total = following.agg(F.sum("moved"), F.sum("total")).fillna(0).first()
-        if moved <= restless_share * total:
-            return steps.finish(_placed(blocks, shared(state)))
-        steps.discard(state)
-        state = following
-
-
-def _fine_centres(planned: DataFrame) -> DataFrame:
-    """Entries drawn by their hashes, as the ``means`` around which fine cells form."""
+    with temporary_settings(spark, _WRITE_BLOCKS_SINGLY):
+        blocks = steps.write(rows.selectExpr("group", "rows.id AS ids", "rows.vector AS vectors"))
+
+    drawn = steps.write(_drawn_ids(planned))
+    fine = steps.write(_fine_centres(entries, shared(drawn)))
+    with temporary_settings(spark, _READ_BLOCKS_SINGLY):
+        seeds = steps.write(_merged(_lloyd_pass(blocks, shared(fine)).join(plans, "group")))
+        state = steps.write(_lloyd_pass(blocks, shared(seeds)))
+        while True:
+            following = steps.write(_lloyd_pass(blocks, shared(state)))
+            moved, total = following.agg(F.sum("moved"), F.sum("total")).fillna(0).first()
+            if moved <= restless_share * total:
+                return steps.finish(_placed(blocks, shared(state)))
+            steps.discard(state)
+            state = following
+
+
+def _drawn_ids(planned: DataFrame) -> DataFrame:
+    """The ``group`` and ``id`` of one entry per fine cell, drawn by their hashes.
+
+    One task ranks the candidates that all tasks offer for a group, so their vectors stay behind.
+    """
     most = FAN_OUT * _FINE_CELLS_PER_PART
-    drawn = top_rows(planned, ["group"], [F.xxhash64("id", "group"), "id"], most, rank="rank")
+    ids = planned.select("group", "id", "n_parts")
+    drawn = top_rows(ids, ["group"], [F.xxhash64("id", "group"), "id"], most, rank="rank")
     drawn = drawn.where(F.col("rank") <= F.col("n_parts") * _FINE_CELLS_PER_PART)
-    listed = drawn.groupBy("group").agg(F.sort_array(F.collect_set("vector")).alias("means"))
+    return drawn.select("group", "id")
+
+
+def _fine_centres(entries: DataFrame, drawn: DataFrame) -> DataFrame:
+    """The vectors of the drawn entries, as the ``means`` around which fine cells form."""
+    same_entry = [entries[key].eqNullSafe(drawn[key]) for key in drawn.columns]
+    chosen = entries.join(drawn, same_entry, "left_semi")
+    listed = chosen.groupBy("group").agg(F.sort_array(F.collect_set("vector")).alias("means"))
     return listed.withColumn("centres", F.slice("means", 1, 1))
 
 

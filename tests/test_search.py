@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
@@ -18,6 +18,7 @@ from martwright.plans.search import articles, cell_index, jobs, queries
 from martwright.plans.search.encoders import model_encoder, word_encoder, word_weights
 from martwright.plans.search.expected_sql import PREPARE_ARTICLES, SCORES_CTE, VECTOR_UPSERT
 from martwright.plans.search.index import VectorIndex
+from martwright.scratch import Steps
 from tests.comparing import assert_rows, duckdb_over, rows_of
 from tests.odd_tables import NAN, write_tables
 
@@ -62,6 +63,32 @@ def recall(hits, scores) -> float:
     return (scores[found.query_id, found.id] >= np.sort(scores)[found.query_id, -5]).mean()
 
 
+def plan_nodes(plan) -> list:
+    """All nodes of a physical plan that has run."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        below = [plan.executedPlan()]
+    elif plan.nodeName().endswith("QueryStage"):
+        below = [plan.plan()]
+    else:
+        below = [plan.children().apply(n) for n in range(plan.children().size())]
+    return [plan, *(node for child in below for node in plan_nodes(child))]
+
+
+@pytest.fixture
+def step_nodes(monkeypatch):
+    """By name, the plan nodes of all steps that are written, with their metrics."""
+    write, nodes = Steps.write, defaultdict(list)
+
+    def recording(steps, rows):
+        rows.collect()
+        for node in plan_nodes(rows._jdf.queryExecution().executedPlan()):
+            nodes[node.nodeName()].append(node)
+        return write(steps, rows)
+
+    monkeypatch.setattr(Steps, "write", recording)
+    return nodes
+
+
 def plain_vectors(texts, learned_from) -> np.ndarray:
     """Random indexing word by word, with the weights that some texts give."""
 
@@ -159,6 +186,37 @@ def test_clustering_passes_leave_the_vectors_in_their_tasks(
     assert busy_tasks and all(working == reading > 1 for reading, working in busy_tasks)
 
 
+def test_no_task_gathers_the_vectors_of_many_small_partitions(spark, monkeypatch, step_nodes):
+    vectors = np.random.default_rng(10).normal(size=(2000, 128)).astype(np.float32)
+    entries = vector_frame(spark, vectors, "id").withColumn("group", F.expr("id DIV 2000"))
+    monkeypatch.setattr(clustering, "_BLOCK_ROWS", 16)
+    placed = clustering.split_groups(entries.repartition(8), part_size=1000, restless_share=1)
+    assert placed.count() == len(vectors)
+    shuffles = [stage.mapStats().get() for stage in step_nodes["ShuffleQueryStage"]]
+    assert max(max(shuffle.bytesByPartitionId()) for shuffle in shuffles) < vectors.nbytes / 3
+
+
+def test_clustering_passes_decode_one_block_at_a_time(spark, cloud, monkeypatch, step_nodes):
+    entries = vector_frame(spark, cloud[0], "id").withColumn("group", F.col("id") % 2)
+    monkeypatch.setattr(clustering, "_BLOCK_ROWS", 16)
+    settings = spark.conf.getAll
+    clustering.split_groups(entries, part_size=15, restless_share=1)
+    scans = [node for node in step_nodes["ColumnarToRow"] if "vectors" in node.output().toString()]
+    blocks, batches = (
+        [scan.metrics().apply(name).value() for scan in scans]
+        for name in ("numOutputRows", "numInputBatches")
+    )
+    assert min(blocks) > 1 and batches == blocks
+    assert spark.conf.getAll == settings
+
+
+def test_an_entry_without_an_id_can_start_a_cell(spark):
+    rows = [(None, [0.0, 1.0], 0), (1, [1.0, 0.0], 0)]
+    entries = spark.createDataFrame(rows, "id bigint, vector array<float>, group bigint")
+    placed = clustering.split_groups(entries, part_size=1)
+    assert_rows(placed.select("id", "part", "distance"), [(None, 0, 0.0), (1, 1, 0.0)])
+
+
 def test_cells_are_the_same_broadcast_or_shuffled(spark, cloud, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     entries = vector_frame(spark, cloud[0], "id").withColumn("group", F.col("id") % 2)
