@@ -227,5 +227,18 @@ class Table:
         self.folder.write_text(f"version-{version.number:010d}.json", json.dumps(asdict(version)))
 
 
+class RepeatableLoad(Table):
+    """A handle for one write to a table. Repeating the latest ``load_id`` changes nothing."""
+
+    def __init__(self, table: Table, load_id: str):
+        super().__init__(table.spark, table.folder.path)
+        self._load_id = load_id
+
+    def _insert(self, rows: DataFrame, version: _Version) -> Table:
+        if version.last_load == self._load_id:
+            return self
+        return super()._insert(rows, replace(version, last_load=self._load_id))
+
+
 def _new_folder() -> str:
     return f"data-{uuid4().hex}"

@@ -94,21 +94,25 @@ def catch_up_by_key(
     stream: DataFrame,
     key: str,
     partition_by: Partitioning,
-    apply_batch: Callable[[DataFrame, set[int], str], object],
+    apply_batch: Callable[[DataFrame, DataFrame, set[int], str], object],
 ) -> None:
-    """Like :func:`catch_up`, but also pass the partitions in which the batch's keys have any rows.
+    """Like :func:`catch_up`, but also pass the batch's repeated keys and their rows' partitions.
 
-    Keyed state remembers each key's partitions, so a table that is divided by time can be updated
-    by key without a search through its history. A hot key is one small row of that state.
+    A key is repeated once the stream has brought more than one row of it; no other key has a row
+    in an earlier batch. Keyed state remembers each key's row count and partitions, so a table that
+    is divided by time can be updated by key without a search through its history. A hot key is one
+    small row of that state.
     """
     whereabouts = F.collect_set(F.expr(partition_by.expression)).alias("_partitions")
-    both = stack([stream, stream.groupBy(key).agg(whereabouts)])
+    both = stack([stream, stream.groupBy(key).agg(whereabouts, F.count("*").alias("_rows"))])
 
     def apply_located(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            listed = batch.select(F.explode("_partitions")).distinct().collect()
-            rows = batch.where("_partitions IS NULL").drop("_partitions")
-            apply_batch(rows, {partition for (partition,) in listed}, f"{name}-{number}")
+            rows = batch.where("_rows IS NULL").drop("_partitions", "_rows")
+            repeated = batch.where("_rows > 1")
+            listed = repeated.select(F.explode("_partitions")).distinct().collect()
+            partitions = {partition for (partition,) in listed}
+            apply_batch(rows, repeated.select(key), partitions, f"{name}-{number}")
 
     writer = _writer(warehouse, name, both).outputMode("update")
     _run_with_state(warehouse, writer.foreachBatch(apply_located))

@@ -10,8 +10,8 @@ from martwright.operators.frames import stack
 from martwright.operators.history import chain_versions
 from martwright.operators.merge import key_list
 from martwright.plans.sessions import models
-from martwright.scratch import cached
-from martwright.sinks.table import by_month
+from martwright.scratch import cached, cached_on_disk
+from martwright.sinks.table import RepeatableLoad, by_month
 from martwright.sinks.warehouse import Warehouse
 from martwright.streaming.runner import catch_up_by_key, first_sightings, keep_counts
 
@@ -32,7 +32,7 @@ def join_sessions(warehouse: Warehouse, channels: DataFrame, times: DataFrame) -
     seen = warehouse.table("raw.distinct_session_rows").create(sides.schema, arrival_month)
     summary = warehouse.table("analytics.distinct_sessions").create(shown)
 
-    def pair(batch: DataFrame, months: set[int], batch_id: str) -> None:
+    def pair(batch: DataFrame, _: DataFrame, months: set[int], batch_id: str) -> None:
         earlier = seen.read(months).join(key_list(batch, ["sessionid"]), "sessionid", "left_semi")
         rows = stack([earlier.withColumn("stored", F.lit(True)), batch]).groupBy(*shown.names)
         first_seen = F.expr("count(stored) = 0 AS new"), F.min("loaded_on").alias("loaded_on")
@@ -73,17 +73,20 @@ def count_hourly(warehouse: Warehouse, times: DataFrame, grace_days: int = 3) ->
 def keep_history(warehouse: Warehouse, times: DataFrame) -> DataFrame:
     """Maintain type-2 history of session times, fitting late rows in between older versions.
 
-    A batch chains its sessions' versions anew, and touches only the months that these lie in.
+    A session's only row is its current version, and is simply added. A batch chains the versions
+    of its other sessions anew, and rewrites only the months that these lie in.
     """
     month = by_month("valid_from")
     table = warehouse.table("snapshot.session_times").create(_HISTORY_SCHEMA, month)
 
-    def merge(arrived: DataFrame, months: set[int], _: str) -> None:
-        touched, nearby = key_list(arrived, ["sessionid"]), table.read(months)
-        stored = nearby.join(touched, "sessionid", "left_semi")
-        changes = stack([stored.select(*arrived.columns), arrived]).distinct()
-        others = nearby.join(touched, "sessionid", "left_anti")
-        table.overwrite(stack([others, chain_versions(changes, ["sessionid"])]), months)
+    def merge(arrived: DataFrame, repeated: DataFrame, months: set[int], batch_id: str) -> None:
+        touched = key_list(repeated, ["sessionid"]).withColumn("touched", F.lit(True))
+        versions = stack([table.read(months), arrived.withColumn("is_current", F.lit(True))])
+        with cached_on_disk(versions.join(touched, "sessionid", "left")) as marked:
+            changes = marked.where("touched").select(*arrived.columns).distinct()
+            others = marked.where("touched IS NULL").drop("touched")
+            chained = chain_versions(changes, ["sessionid"])
+            RepeatableLoad(table, batch_id).overwrite(stack([others, chained]), months)
 
     events = models.timed_events(times).selectExpr("sessionid", "ts AS valid_from")
     catch_up_by_key(warehouse, "session_times", events, "sessionid", month, merge)

@@ -6,6 +6,7 @@ import os
 import random
 from contextlib import contextmanager
 from datetime import date, datetime
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -19,6 +20,7 @@ from tests.comparing import assert_matches_sql, assert_rows, out_of_reach
 from tests.odd_tables import odd_tables, write_rows
 
 CHANNELS, TIMES = "user_session_channel", "session_timestamp"
+JAN, FEB, MAR = (datetime(2025, month, 1) for month in (1, 2, 3))
 
 # Each job, the tables that it reads as streams, and what it must end up with.
 JOBS = [
@@ -97,6 +99,48 @@ def test_a_batch_touches_only_the_months_of_its_sessions(warehouse, tmp_path, jo
     assert_rows(result.groupBy("sessionid").count(), [("idle", 1), ("resumed", 2)])
 
 
+@pytest.fixture
+def deliver(spark, tmp_path):
+    """Adds a file of rows to a raw table's inbox, and returns the stream of that table."""
+    numbers = count()
+
+    def add(name, columns, rows):
+        rows = [{"loaded_on": date(2025, 3, 9)} | dict(zip(columns, row)) for row in rows]
+        write_rows(tmp_path / name / f"{next(numbers)}.parquet", name, rows)
+        return arrivals(spark, str(tmp_path), name)
+
+    return add
+
+
+@pytest.fixture
+def history_after(warehouse, deliver):
+    return lambda *rows: sessions.keep_history(warehouse, deliver(TIMES, ["sessionid", "ts"], rows))
+
+
+def test_a_new_session_joins_the_history_once_without_reading_its_month(warehouse, history_after):
+    history_after(("idle", JAN))
+    with out_of_reach(warehouse.table("snapshot.session_times"), {202501}):
+        with stopping_after_a_write():
+            history_after(("new", JAN))
+    assert_rows(history_after(), [("idle", JAN, None, True), ("new", JAN, None, True)])
+
+
+def test_history_ignores_nulls_and_copies_and_keeps_the_neighbours_of_a_late_row(history_after):
+    nulls, copies = [(None, JAN), (None, JAN), ("late", None)], [("copied", JAN)] * 2
+    history_after(*nulls, *copies, ("resent", JAN), ("late", MAR), ("idle", JAN), ("idle", FEB))
+    assert_rows(
+        history_after(*nulls, ("resent", JAN), ("late", JAN)),
+        [
+            ("copied", JAN, None, True),
+            ("resent", JAN, None, True),
+            ("late", JAN, MAR, False),
+            ("late", MAR, None, True),
+            ("idle", JAN, FEB, False),
+            ("idle", FEB, None, True),
+        ],
+    )
+
+
 def test_a_new_bar_touches_only_the_bucket_of_its_symbol(warehouse, tmp_path):
     def run(wave, symbols):
         bar = {"bar_id": wave, "date": date(2025, 1, 1), "close": float(wave)}
