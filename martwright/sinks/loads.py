@@ -13,7 +13,7 @@ from martwright.operators.frames import stack, stack_labelled
 from martwright.operators.history import HISTORY_COLUMNS, changed_keys, changed_versions
 from martwright.operators.merge import has_key, key_list, require_unique, updated_rows
 from martwright.operators.ordering import newest_rows
-from martwright.scratch import cached, materialize
+from martwright.scratch import cached, cached_on_disk, materialize
 from martwright.sinks.table import Partitioning, Table, by_month
 
 # A history keeps open versions in the partition of their month, deleted ones in that of minus the
@@ -118,14 +118,18 @@ def take_snapshot(
     stored = table.create(schema, Partitioning(placing, gather=False)).partitions()
     changes = changed_keys(table.read(_OPEN_VERSIONS), source, keys, updated_at, bool(deleted_at))
 
-    closing, searched = set(), _DELETED_VERSIONS
+    searched = _DELETED_VERSIONS
     if stored:
         changes = materialize(changes)
-        closing = table.partitions_of(changes.where("_old IS NOT NULL").select("_old.*"))
         if updated_at in keys:
             months = changes.where("_old IS NULL").selectExpr(f"-2 - {month}").distinct()
             searched = {partition for (partition,) in months.collect()}
-    ended = changes.where("_old IS NOT NULL").select(*keys)
-    kept = table.read(closing).join(ended, list(keys), "left_anti")
     versions = changed_versions(changes, table.read(searched), keys, updated_at, deleted_at)
-    return table.overwrite(stack([kept, versions]), closing)
+
+    # Once cached, the ended keys have a known size, so a few of them spare their months a shuffle.
+    needed = dict.fromkeys([*keys, updated_at, "valid_to", "is_deleted"])
+    ended = changes.where("_old IS NOT NULL").select("_old.*").select(*needed)
+    with cached_on_disk(ended):
+        closing = table.partitions_of(ended) if stored else set()
+        kept = table.read(closing).join(ended, list(keys), "left_anti")
+        return table.overwrite(stack([kept, versions]), closing)

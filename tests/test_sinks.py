@@ -194,6 +194,35 @@ def test_snapshots_follow_updates_deletes_and_returns(spark, table):
     )
 
 
+def test_a_month_is_not_shuffled_to_close_a_few_versions(spark, table, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    overwrite, plans = table.overwrite, []
+
+    def recorded(rows, partitions):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return overwrite(rows, partitions)
+
+    monkeypatch.setattr(table, "overwrite", recorded)
+    for day in (1, 2):
+        at = f"make_date(2025, 1, if(id = 0, {day}, 1)) AS at"
+        loads.take_snapshot(table, spark.range(3000 * day).selectExpr("id", at), ["id"], "at")
+    assert "LeftAnti" in plans[-1] and "Exchange hashpartitioning" not in plans[-1]
+    assert tuple(table.read().selectExpr("count(*)", "count(valid_to)").first()) == (6001, 1)
+
+
+def test_snapshots_cope_with_null_times_repeated_keys_and_an_empty_source(spark, table):
+    def snapshot(run_at, *rows):
+        source = spark.createDataFrame(rows, "k string, at timestamp_ntz")
+        loads.take_snapshot(table, source, ["k"], "at", deleted_at=run_at)
+
+    snapshot(T1, ("dated", T1), ("undated", None))
+    with pytest.raises(PySparkException, match="null or repeated"):
+        snapshot(T2, ("dated", T2), ("dated", T2))
+    snapshot(T3)
+    periods = table.read().select("k", "valid_from", "valid_to")
+    assert_rows(periods, [("dated", T1, T3), ("undated", None, T3)])
+
+
 def test_an_audited_publish_refuses_duplicates(table, pairs):
     with pytest.raises(CheckError):
         audited_publish(table, pairs(("a", 1), ("a", 2)), primary_key="k")
