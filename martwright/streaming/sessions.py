stream_session_summary: stop reshuffling the whole of each batch

Symptom: Each batch shuffled and wrote out all its session ids for a lookup, even those that could have no stored rows, and shuffled its rows again to store them.
Evidence: At 10x sf0.1: 13,874,536 rows read, 21 Parquet scans, 50 stages, 669 MB shuffled, 59 MB peak task memory.
Fix: Only repeated sessions are looked up, and only if their months hold rows. New rows are written from the tasks that already have them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1511 -> 1301 s, shuffle 6.48 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 14.86 -> 13.93 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 8109 -> 3945 s, shuffle 39.95 -> 30.31 GB, spill 13.51 -> 14.63 GB, read 92.84 -> 87.27 GB, longest task 119 -> 65 s, peak JVM execution memory of a task 470 -> 403 MB; with hot keys, at 1 GB of input CPU 1727 -> 1194 s, shuffle 6.47 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 15.12 -> 13.85 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -24,16 +24,20 @@ def join_sessions(warehouse: Warehouse, channels: DataFrame, times: DataFrame) -
     """Join two streams into a summary without duplicates, whichever side arrives first.
 
     The distinct rows of both sides are kept in one append-only table, by month of arrival. A batch
-    reads the months of its own sessions, pairs their rows, and appends the pairs of which at least
-    one row is new. A stream-stream join could not split a hot session over tasks.
+    reads the months of its repeated sessions, pairs their rows, and appends the pairs of which at
+    least one row is new. A stream-stream join could not split a hot session over tasks.
     """
     sides = stack([channels.where("sessionid IS NOT NULL"), models.timed_events(times)])
-    shown, arrival_month = sides.drop("loaded_on").schema, by_month("loaded_on")
+    shown = sides.drop("loaded_on").schema
+    # A batch arrives within few months, so its rows are written without a shuffle.
+    arrival_month = by_month("loaded_on")._replace(gather=False)
     seen = warehouse.table("raw.distinct_session_rows").create(sides.schema, arrival_month)
     summary = warehouse.table("analytics.distinct_sessions").create(shown)
 
-    def pair(batch: DataFrame, _: DataFrame, months: set[int], batch_id: str) -> None:
-        earlier = seen.read(months).join(key_list(batch, ["sessionid"]), "sessionid", "left_semi")
+    def pair(batch: DataFrame, repeated: DataFrame, months: set[int], batch_id: str) -> None:
+        earlier = seen.read(months)
+        if months & seen.partitions():
+            earlier = earlier.join(key_list(repeated, ["sessionid"]), "sessionid", "left_semi")
         rows = stack([earlier.withColumn("stored", F.lit(True)), batch]).groupBy(*shown.names)
         first_seen = F.expr("count(stored) = 0 AS new"), F.min("loaded_on").alias("loaded_on")
         with cached(rows.agg(*first_seen)) as known:

@@ -11,12 +11,13 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from martwright.operators.merge import key_list
 from martwright.plans.churn.staging import Staged
 from martwright.sinks.table import Table
 from martwright.sources.tables import read_source
 from martwright.streaming import churn, expected_sql, feeds, market, search, sessions
 from martwright.streaming.runner import arrivals
-from tests.comparing import assert_matches_sql, assert_rows, out_of_reach
+from tests.comparing import assert_matches_sql, assert_rows, out_of_reach, rows_of
 from tests.odd_tables import odd_tables, write_rows
 
 CHANNELS, TIMES = "user_session_channel", "session_timestamp"
@@ -141,6 +142,36 @@ def test_history_ignores_nulls_and_copies_and_keeps_the_neighbours_of_a_late_row
     )
 
 
+@pytest.fixture
+def summary_after(warehouse, deliver):
+    return lambda channels, times: sessions.join_sessions(
+        warehouse,
+        deliver(CHANNELS, ["userid", "sessionid", "channel"], channels),
+        deliver(TIMES, ["sessionid", "ts"], times),
+    )
+
+
+def test_the_summary_looks_up_only_sessions_that_can_have_stored_rows(summary_after, monkeypatch):
+    lists = []
+
+    def recorded(rows, keys):
+        lists.append(key_list(rows, keys))
+        return lists[-1]
+
+    monkeypatch.setattr(sessions, "key_list", recorded)
+    summary_after([(1, "waiting", "web"), (2, "whole", "web")], [("whole", JAN)])
+    summary = summary_after([(3, "new", "web")], [("waiting", FEB)])
+    assert_rows(summary, [(1, "waiting", "web", FEB), (2, "whole", "web", JAN)])
+    assert [rows_of(keys) for keys in lists] == [[("waiting",)]]
+
+
+def test_the_summary_ignores_nulls_and_copies_in_any_batch(summary_after):
+    channels = [(1, None, "web"), (2, "a", None), (2, "a", None), (3, "untimed", "web")]
+    summary_after(channels, [])
+    summary = summary_after(channels, [(None, JAN), ("untimed", None), ("a", JAN), ("a", JAN)])
+    assert_rows(summary, [(2, "a", None, JAN)])
+
+
 def test_a_new_bar_touches_only_the_bucket_of_its_symbol(warehouse, tmp_path):
     def run(wave, symbols):
         bar = {"bar_id": wave, "date": date(2025, 1, 1), "close": float(wave)}
